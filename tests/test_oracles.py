@@ -15,3 +15,35 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+from ledgerloom.plans import customers, orders
+
+CASES2 = [
+    (customers.standardize_text, customers.STANDARDIZE_TEXT_SQL),
+    (customers.merge_columns, customers.MERGE_COLUMNS_SQL),
+    (customers.check_email, customers.CHECK_EMAIL_SQL),
+    (customers.check_phone, customers.CHECK_PHONE_SQL),
+    (customers.replace_values, customers.REPLACE_VALUES_SQL),
+    (customers.clean_phone, customers.CLEAN_PHONE_SQL),
+    (customers.validation_report, customers.VALIDATION_REPORT_SQL),
+    (customers.dq_row_score, customers.DQ_ROW_SCORE_SQL),
+    (customers.join_semi, customers.JOIN_SEMI_SQL),
+    (customers.join_left_enrich, customers.JOIN_LEFT_ENRICH_SQL),
+    (customers.top_email_domains, customers.TOP_EMAIL_DOMAINS_SQL),
+    (customers.clean_customers, customers.CLEAN_CUSTOMERS_SQL),
+    (customers.validation_scoring, customers.VALIDATION_SCORING_SQL),
+    (orders.dedupe_orders, orders.DEDUPE_ORDERS_SQL),
+    (orders.check_unique, orders.CHECK_UNIQUE_SQL),
+    (orders.check_foreign_key, orders.CHECK_FOREIGN_KEY_SQL),
+    (orders.validate_orders, orders.VALIDATE_ORDERS_SQL),
+    (orders.dq_uniqueness, orders.DQ_UNIQUENESS_SQL),
+    (orders.summary_stats, orders.SUMMARY_STATS_SQL),
+    (orders.window_closed, orders.WINDOW_CLOSED_SQL),
+    (orders.payment_reconciliation, orders.PAYMENT_RECONCILIATION_SQL),
+    (orders.quality_metrics_report, orders.QUALITY_METRICS_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES2, ids=[c[0].__name__ for c in CASES2])
+def test_matches_duckdb_2(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
