@@ -119,8 +119,8 @@ def fill_directional(df: DataFrame, value: str, keys: Sequence[str], order: Sequ
     """Forward fill (``reverse=False``) or backward fill of ``value`` within ``keys`` groups."""
     name = name or value
     keys = list(keys)
-    d = df.withColumn("_bucket", bucket)
-    grp = [*keys, "_bucket"]
+    d = df.withColumn("_fb", bucket)
+    grp = [*keys, "_fb"]
     sort = [F.col(c).desc_nulls_last() if reverse else F.col(c).asc_nulls_first() for c in order]
     run = Window.partitionBy(*grp).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_vb", F.last(F.col(value), ignorenulls=True).over(run))
@@ -128,11 +128,11 @@ def fill_directional(df: DataFrame, value: str, keys: Sequence[str], order: Sequ
         F.col(value), F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order]))
     )
     summary = d.groupBy(*grp).agg(edge.alias("_edge"))
-    b_sort = F.col("_bucket").desc() if reverse else F.col("_bucket").asc()
+    b_sort = F.col("_fb").desc() if reverse else F.col("_fb").asc()
     earlier = Window.partitionBy(*keys).orderBy(b_sort).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carry", F.last("_edge", ignorenulls=True).over(earlier)).drop("_edge")
     out = d.join(summary, grp, "left").withColumn(name, F.coalesce(F.col("_vb"), F.col("_carry")))
-    return out.drop("_vb", "_carry", "_bucket")
+    return out.drop("_vb", "_carry", "_fb")
 
 
 def interpolate(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str],

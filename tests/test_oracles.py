@@ -47,3 +47,36 @@ CASES2 = [
 @pytest.mark.parametrize("job,sql", CASES2, ids=[c[0].__name__ for c in CASES2])
 def test_matches_duckdb_2(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+from ledgerloom.plans import lines, logistics, reviews, runs, web
+
+CASES3 = [
+    (lines.orders_monthly_transform, lines.ORDERS_MONTHLY_TRANSFORM_SQL),
+    (lines.outliers_iqr, lines.OUTLIERS_IQR_SQL),
+    (lines.bin_numeric, lines.BIN_NUMERIC_SQL),
+    (lines.pivot, lines.PIVOT_SQL),
+    (lines.join_anti, lines.JOIN_ANTI_SQL),
+    (lines.impute_statistic, lines.IMPUTE_STATISTIC_SQL),
+    (lines.insert_if_absent, lines.INSERT_IF_ABSENT_SQL),
+    (logistics.outliers_zscore, logistics.OUTLIERS_ZSCORE_SQL),
+    (logistics.dq_consistency, logistics.DQ_CONSISTENCY_SQL),
+    (logistics.watermark_file_rows, logistics.WATERMARK_FILE_ROWS_SQL),
+    (logistics.delivery_performance, logistics.DELIVERY_PERFORMANCE_SQL),
+    (runs.impute_ffill_bfill, runs.IMPUTE_FFILL_BFILL_SQL),
+    (runs.impute_interpolate, runs.IMPUTE_INTERPOLATE_SQL),
+    (runs.run_log_summary, runs.RUN_LOG_SUMMARY_SQL),
+    (runs.load_throughput_stats, runs.LOAD_THROUGHPUT_STATS_SQL),
+    (reviews.document_find, reviews.DOCUMENT_FIND_SQL),
+    (reviews.filter_nested, reviews.FILTER_NESTED_SQL),
+    (reviews.sort_limit, reviews.SORT_LIMIT_SQL),
+    (web.value_counts, web.VALUE_COUNTS_SQL),
+    (web.document_aggregate, web.DOCUMENT_AGGREGATE_SQL),
+    (web.window_half_open, web.WINDOW_HALF_OPEN_SQL),
+    (web.conversion_funnel, web.CONVERSION_FUNNEL_SQL),
+    (web.web_metrics, web.WEB_METRICS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES3, ids=[c[0].__name__ for c in CASES3])
+def test_matches_duckdb_3(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
