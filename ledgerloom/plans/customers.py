@@ -311,3 +311,44 @@ with r as (
 select n as rows, true schema_valid, dr domain_pass_rate, br business_pass_rate, 0.3 + 0.4 * dr + 0.3 * br score,
   case when dr > 0.8 and br > 0.8 then 'PASSED' else 'FAILED' end status from s
 """
+
+
+def error_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer row with its errors and its state: clean, fixed or quarantined."""
+    from ledgerloom.operators import remediation
+    routed = remediation.remediate(_feed(spark, data_dir))
+    return routed.select("customer_id", "feed_date", "last_updated", "email", "age", "errors", "state")
+
+
+def write_error_remediation(spark: SparkSession, data_dir: str, out_root: str, run_date: str) -> dict:
+    """Route once, then write the clean output, the dated quarantine and the audit log."""
+    from ledgerloom.operators import remediation
+    routed = remediation.remediate(_feed(spark, data_dir))
+    staged = f"{out_root}/_routed/run_date={run_date}"
+    routed.write.mode("overwrite").partitionBy("state").parquet(staged)
+    back = spark.read.parquet(staged)
+    out_cols = [c for c in back.columns if not c.startswith("_")]
+    back.where(F.col("state").isin("clean", "fixed")).select(*out_cols).write.mode("overwrite").parquet(
+        f"{out_root}/clean/run_date={run_date}")
+    back.where(F.col("state") == "quarantined").select(*out_cols).write.mode("overwrite").parquet(
+        f"{out_root}/quarantine/run_date={run_date}")
+    remediation.audit_entries(back, ["customer_id", "feed_date", "last_updated"]).write.mode("overwrite").json(
+        f"{out_root}/audit/run_date={run_date}")
+    return {s["state"]: s["count"] for s in back.groupBy("state").count().collect()}
+
+
+ERROR_REMEDIATION_SQL = f"""
+with m as (select quantile_cont(age, 0.5) med from customer_feed),
+c as (select *, {_EMAIL_OK.format('email')} raw_ok, {_EMAIL_OK.format("lower(" + _S.format('email') + ")")} clean_ok from customer_feed),
+e as (select *, list_sort(list_filter([
+    case when email is not null and contains(email, '@') and not raw_ok and clean_ok then 'email_format' end,
+    case when email is null or not clean_ok then 'email_invalid' end,
+    case when age is null then 'age_missing' end,
+    case when age < 0 or age > 120 then 'age_outlier' end], lambda x: x is not null)) errors from c),
+s as (select *, case when len(errors) = 0 then 'clean'
+  when list_contains(errors, 'email_invalid') or list_contains(errors, 'age_outlier') then 'quarantined' else 'fixed' end state from e)
+select customer_id, feed_date, last_updated,
+  case when state = 'fixed' then lower({_S.format('email')}) else email end email,
+  case when state = 'fixed' then coalesce(age::double, m.med) else age::double end age, errors, state
+from s, m
+"""

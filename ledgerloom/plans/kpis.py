@@ -99,3 +99,99 @@ KPI_TREND_SQL = f"""
 select analytics_date, total_revenue, total_orders, avg_customer_rating
 from ({DAILY_KPIS_SQL}) k where analytics_date >= date '2024-12-02'
 """
+
+
+def daily_kpis_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers, units, top category and product, deliveries, delivery time and success, web traffic."""
+    from ledgerloom.functions import text
+    from ledgerloom.plans.lines import product_categories
+    from ledgerloom.plans.web import daily_web_metrics, unique_events
+
+    vo = load_valid_orders(spark, data_dir).select("order_id", "customer_id", "order_day")
+    spine = reporting.date_spine(vo, "order_day", "analytics_date")
+    first = vo.groupBy("customer_id").agg(F.min("order_day").alias("analytics_date")).groupBy("analytics_date").agg(
+        F.count("*").alias("new_customers"))
+    items = read_table(spark, data_dir, "order_items").dropDuplicates(["item_id"]).select(
+        "order_id", "product_id", "quantity", "total_price")
+    lines = items.join(vo, "order_id", "inner").withColumnRenamed("order_day", "analytics_date")
+    units = lines.groupBy("analytics_date").agg(F.sum("quantity").alias("units_sold"))
+    cats = product_categories(read_table(spark, data_dir, "product_files"))
+    by_cat = lines.join(cats, "product_id", "left").where(F.col("category").isNotNull()).groupBy(
+        "analytics_date", "category").agg(F.sum("total_price").alias("rev"))
+    top_cat = by_cat.where(F.col("rev").isNotNull()).groupBy("analytics_date").agg(
+        F.min_by("category", F.struct((-F.col("rev")).alias("r"), F.col("category").alias("c"))).alias("top_category"))
+    by_prod = lines.groupBy("analytics_date", "product_id").agg(F.sum("quantity").alias("u"))
+    top_prod = by_prod.where(F.col("u").isNotNull()).groupBy("analytics_date").agg(
+        F.min_by("product_id", F.struct((-F.col("u")).alias("u"), F.col("product_id").alias("p"))).cast("string").alias(
+            "top_product"))
+    dl = read_table(spark, data_dir, "deliveries").dropDuplicates(["delivery_id"])
+    dl = dl.withColumn("analytics_date", F.to_date(F.try_to_timestamp(F.col("pickup_time"), F.lit("yyyy-MM-dd HH:mm:ss"))))
+    ok = F.lower(F.col("status")) == "delivered"
+    dur = F.col("delivery_duration_minutes")
+    deliv = dl.groupBy("analytics_date").agg(
+        F.count("*").alias("total_deliveries"),
+        F.avg(F.when(ok & (dur >= 0), dur)).alias("_mins"),
+        F.count_if(ok).alias("_ok"))
+    web = daily_web_metrics(unique_events(read_table(spark, data_dir, "web_events"))).withColumnRenamed(
+        "event_day", "analytics_date").select("analytics_date", "page_views", "unique_visitors",
+                                              F.col("conversion_rate").alias("_conv"))
+    d = spine
+    for part in [first, units, top_cat, top_prod, deliv, web]:
+        d = d.join(part, "analytics_date", "left")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return d.select(
+        "analytics_date", z("new_customers").alias("new_customers"), z("units_sold").alias("units_sold"),
+        "top_category", "top_product", z("total_deliveries").alias("total_deliveries"),
+        F.coalesce(F.round(F.col("_mins"), 0).cast("int"), F.lit(0)).alias("avg_delivery_minutes"),
+        F.coalesce(F.bround(F.col("_ok") * 1.0 / F.col("total_deliveries"), 4).cast("decimal(5,4)"),
+                   F.lit(0).cast("decimal(5,4)")).alias("success_rate"),
+        z("page_views").alias("page_views"), z("unique_visitors").alias("unique_visitors"),
+        F.coalesce(F.col("_conv"), F.lit(0).cast("decimal(5,4)")).alias("conversion_rate"))
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per customer: orders, revenue, reviews and site activity.
+
+    Each activity table is aggregated per customer before the joins, so a hot
+    customer (a scraping account with a tenth of all events) is reduced
+    map-side to one row and the joins are one-to-one.
+    """
+    from ledgerloom.functions import text
+    from ledgerloom.plans.shop import current_customers
+    from ledgerloom.plans.web import unique_events
+
+    cust = current_customers(read_table(spark, data_dir, "customer_feed").select(
+        "customer_id", "feed_date", "last_updated", "email")).select(
+        "customer_id", text.lower_strip(F.col("email")).alias("email"))
+    orders = load_valid_orders(spark, data_dir).groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    fb = read_table(spark, data_dir, "feedback").where(F.col("customer_id").isNotNull())
+    reviews = fb.groupBy("customer_id").agg(
+        F.count("*").alias("reviews"), F.avg(F.when(F.col("rating").between(1, 5), F.col("rating"))).alias("avg_rating"))
+    ev = unique_events(read_table(spark, data_dir, "web_events").select(
+        "event_id", "user_id", "session_id", "event_timestamp")).where(F.col("user_id").isNotNull())
+    events = ev.groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.count("*").alias("events"), F.count_distinct("session_id").alias("sessions"),
+        F.max("event_timestamp").alias("last_seen"))
+    d = cust.join(orders, "customer_id", "left").join(reviews, "customer_id", "left").join(events, "customer_id", "left")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return d.select("customer_id", "email", z("orders"),
+                    F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+                    "first_order", "last_order", z("reviews"), F.col("avg_rating").cast("double"),
+                    z("events"), z("sessions"), "last_seen")
+
+
+CUSTOMER_360_SQL = f"""
+with c as (select customer_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) email from customer_feed
+  qualify row_number() over (partition by customer_id order by feed_date desc, last_updated desc) = 1),
+o as (select customer_id, count(*) orders, sum(total_amount) revenue, min(order_date) first_order, max(order_date) last_order
+  from ({CURRENT_VALID_ORDERS_SQL}) v group by 1),
+r as (select customer_id, count(*) reviews, avg(case when rating between 1 and 5 then rating end) avg_rating
+  from feedback where customer_id is not null group by 1),
+e as (select user_id customer_id, count(*) events, count(distinct session_id) sessions, max(event_timestamp) last_seen
+  from (select * from web_events qualify row_number() over (partition by event_id) = 1) where user_id is not null group by 1)
+select c.customer_id, c.email, coalesce(orders, 0) orders, cast(coalesce(revenue, 0) as decimal(22,2)) revenue, first_order, last_order,
+  coalesce(reviews, 0) reviews, avg_rating, coalesce(events, 0) events, coalesce(sessions, 0) sessions, last_seen
+from c left join o using (customer_id) left join r using (customer_id) left join e using (customer_id)
+"""

@@ -77,3 +77,60 @@ select cast(row_number() over (order by rating desc nulls last, feedback_date de
   feedback_id, rating, feedback_date from feedback
 order by rating desc nulls last, feedback_date desc nulls last, feedback_id limit 10 offset 20
 """
+
+
+# --- sentiment of review comments -----------------------------------------------
+#
+# A naive Bayes log-odds model learned with Spark aggregates: each word's
+# weight is the smoothed log ratio of its frequency in positive and in
+# negative comments.  A comment's score is the squashed mean weight of its
+# words.  Training and scoring are grouped aggregates and one equi-join on the
+# word; distinct comment texts are scored once, so equal texts get equal scores.
+
+WORD_SPLIT = r"(?U)[^\p{L}\p{N}']+"
+
+
+def comment_words(comment):
+    """Distinct lower-case words of a comment."""
+    return F.array_distinct(F.filter(F.split(F.lower(text_strip(comment)), WORD_SPLIT), lambda w: F.length(w) > 1))
+
+
+def text_strip(c):
+    from ledgerloom.functions.text import strip
+    return strip(c)
+
+
+def sentiment_labels(feedback: DataFrame) -> DataFrame:
+    """Labelled comments: positive for ratings of 4.5 and up, negative below 3.5 (ratings 1-5 only)."""
+    r = F.col("rating")
+    return feedback.where(F.col("comment").isNotNull() & r.between(1, 5) & ((r >= 4.5) | (r < 3.5))).select(
+        text_strip(F.col("comment")).alias("text"), (r >= 4.5).cast("int").alias("label"))
+
+
+def train_word_weights(labelled: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Per word: smoothed log-odds of appearing in a positive rather than a negative comment."""
+    docs = labelled.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
+    n_pos, n_neg = max(docs["p"], 1), max(docs["n"], 1)
+    words = labelled.select(F.explode(comment_words(F.col("text"))).alias("word"), "label")
+    counts = words.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("wp"), F.count_if(F.col("label") == 0).alias("wn"))
+    a = F.lit(smoothing)
+    weight = F.log((F.col("wp") + a) / F.lit(n_pos + 2 * smoothing)) - F.log((F.col("wn") + a) / F.lit(n_neg + 2 * smoothing))
+    return counts.select("word", weight.alias("weight"))
+
+
+def score_comments(feedback: DataFrame, weights: DataFrame) -> DataFrame:
+    """Score in [-1, 1] per review with a comment (null without one)."""
+    texts = feedback.where(F.col("comment").isNotNull()).select(text_strip(F.col("comment")).alias("text")).distinct()
+    words = texts.select("text", F.explode_outer(comment_words(F.col("text"))).alias("word"))
+    scored = words.join(weights, "word", "left").groupBy("text").agg(
+        F.coalesce(F.avg("weight"), F.lit(0.0)).alias("_w"))
+    scored = scored.select("text", F.tanh(F.col("_w")).alias("score"))
+    fb = feedback.withColumn("text", text_strip(F.col("comment")))
+    return fb.join(scored, "text", "left").select("feedback_id", F.when(F.col("comment").isNotNull(), F.col("score")).alias("score"))
+
+
+def feedback_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment score of every review comment, learned from the ratings."""
+    fb = _feedback(spark, data_dir)
+    weights = train_word_weights(sentiment_labels(fb))
+    return score_comments(fb, weights)

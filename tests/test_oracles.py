@@ -80,3 +80,50 @@ CASES3 = [
 @pytest.mark.parametrize("job,sql", CASES3, ids=[c[0].__name__ for c in CASES3])
 def test_matches_duckdb_3(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+from ledgerloom.plans import warehouse
+
+CASES4 = [
+    (warehouse.dim_customers, warehouse.DIM_CUSTOMERS_SQL),
+    (warehouse.scd2_change_stats, warehouse.SCD2_CHANGE_STATS_SQL),
+    (warehouse.scd2_history, warehouse.SCD2_HISTORY_SQL),
+    (warehouse.scd2_integrity, warehouse.SCD2_INTEGRITY_SQL),
+    (warehouse.dim_products, warehouse.DIM_PRODUCTS_SQL),
+    (warehouse.dim_date, warehouse.DIM_DATE_SQL),
+    (warehouse.fact_orders, warehouse.FACT_ORDERS_SQL),
+    (warehouse.revenue_by_historic_city, warehouse.REVENUE_BY_HISTORIC_CITY_SQL),
+    (warehouse.top_cities, warehouse.TOP_CITIES_SQL),
+    (warehouse.segment_revenue, warehouse.SEGMENT_REVENUE_SQL),
+    (warehouse.fact_feedback, warehouse.FACT_FEEDBACK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES4, ids=[c[0].__name__ for c in CASES4])
+def test_matches_duckdb_4(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+
+from ledgerloom.plans import api, landing
+
+CASES5 = [
+    (customers.error_remediation, customers.ERROR_REMEDIATION_SQL),
+    (landing.convert_types, landing.CONVERT_TYPES_SQL),
+    (api.multi_source_merge, api.MULTI_SOURCE_MERGE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES5, ids=[c[0].__name__ for c in CASES5])
+def test_matches_duckdb_5(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+
+from ledgerloom.plans import extract
+
+CASES6 = [
+    (extract.watermark_incremental_extract, extract.WATERMARK_INCREMENTAL_EXTRACT_SQL),
+    (extract.payments_current_merge, extract.PAYMENTS_CURRENT_MERGE_SQL),
+    (kpis.customer_360, kpis.CUSTOMER_360_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES6, ids=[c[0].__name__ for c in CASES6])
+def test_matches_duckdb_6(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
