@@ -19,6 +19,8 @@ SCALE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # lets the CSV reader decode legacy code pages such as windows-1251
+    "spark.sql.legacy.javaCharsets": "true",
 }
 
 
