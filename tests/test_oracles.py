@@ -127,3 +127,18 @@ CASES6 = [
 @pytest.mark.parametrize("job,sql", CASES6, ids=[c[0].__name__ for c in CASES6])
 def test_matches_duckdb_6(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+from ledgerloom.plans import relational
+
+CASES7 = [
+    (relational.sql_query, relational.SQL_QUERY_SQL),
+    (relational.count_rows, relational.COUNT_ROWS_SQL),
+    (relational.join_inner, relational.JOIN_INNER_SQL),
+    (relational.aggregate, relational.AGGREGATE_SQL),
+    (relational.filter_predicates, relational.FILTER_PREDICATES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES7, ids=[c[0].__name__ for c in CASES7])
+def test_matches_duckdb_7(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
