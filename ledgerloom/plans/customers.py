@@ -207,7 +207,14 @@ def join_left_enrich(spark: SparkSession, data_dir: str, min_orders: int = 5) ->
 # DuckDB statements of the same results, used by the tests.
 _S = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
 _EMAIL_OK = "coalesce(regexp_full_match({}, '[\\p{{L}}\\p{{N}}_.-]+@[\\p{{L}}\\p{{N}}_.-]+\\.[\\p{{L}}\\p{{N}}_]+'), false)"
-_LATEST_FEED = "select * from customer_feed qualify row_number() over (partition by customer_id order by feed_date desc, last_updated desc) = 1"
+# ties on (feed_date, last_updated) go to the greatest remaining values, as the Spark pick does
+_LATEST_FEED = ("select * from customer_feed qualify row_number() over (partition by customer_id "
+                "order by feed_date desc, last_updated desc, email desc nulls last) = 1")
+_LATEST_FEED_ALL = ("select * from customer_feed qualify row_number() over (partition by customer_id "
+                    "order by feed_date desc, last_updated desc, first_name desc nulls last, last_name desc nulls last, "
+                    "email desc nulls last, phone desc nulls last, city desc nulls last, country desc nulls last, "
+                    "age desc nulls last, gender desc nulls last, customer_segment desc nulls last, "
+                    "registration_date desc nulls last) = 1")
 
 STANDARDIZE_TEXT_SQL = f"""
 select customer_id, feed_date, lower({_S.format('city')}) city_std,
@@ -289,7 +296,7 @@ from g order by customers desc, domain limit 5
 """
 
 CLEAN_CUSTOMERS_SQL = f"""
-with k as ({_LATEST_FEED}),
+with k as ({_LATEST_FEED_ALL}),
 m as (select quantile_cont(age, 0.5) med from k),
 f as (select k.*, coalesce(cast(age as double), m.med) a2 from k, m)
 select customer_id, first_name, last_name, lower({_S.format('email')}) email,

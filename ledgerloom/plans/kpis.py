@@ -184,7 +184,7 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_360_SQL = f"""
 with c as (select customer_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) email from customer_feed
-  qualify row_number() over (partition by customer_id order by feed_date desc, last_updated desc) = 1),
+  qualify row_number() over (partition by customer_id order by feed_date desc, last_updated desc, email desc nulls last) = 1),
 o as (select customer_id, count(*) orders, sum(total_amount) revenue, min(order_date) first_order, max(order_date) last_order
   from ({CURRENT_VALID_ORDERS_SQL}) v group by 1),
 r as (select customer_id, count(*) reviews, avg(case when rating between 1 and 5 then rating end) avg_rating

@@ -239,7 +239,9 @@ def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same results, used by the tests.
-_CUST_ROWS = """(select * from customer_feed qualify row_number() over (partition by customer_id, feed_date order by last_updated desc) = 1)"""
+_CUST_ROWS = """(select * from customer_feed qualify row_number() over (partition by customer_id, feed_date order by last_updated desc,
+  city desc nulls last, country desc nulls last, email desc nulls last, phone desc nulls last, first_name desc nulls last,
+  last_name desc nulls last, customer_segment desc nulls last) = 1)"""
 
 DIM_CUSTOMERS_SQL = f"""
 with r as (select *, lag(feed_date) over w is null first_row,
