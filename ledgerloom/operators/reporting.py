@@ -33,7 +33,8 @@ def daily_order_kpis(valid_orders: DataFrame) -> DataFrame:
         *[F.count_if(F.col("status") == s).alias(f"orders_{s}") for s in ORDER_STATUSES],
         F.count_distinct("customer_id").alias("unique_customers"),
     )
-    spine = date_spine(valid_orders, "order_day", "analytics_date")
+    # the spine comes from the per-day table (one row per active day), not from another pass over orders
+    spine = date_spine(per_day, "analytics_date", "analytics_date")
     d = spine.join(per_day, "analytics_date", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     rev = F.coalesce(F.col("rev"), F.lit(0)).cast("decimal(12,2)")

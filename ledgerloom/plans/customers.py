@@ -359,3 +359,15 @@ select customer_id, feed_date, last_updated,
   case when state = 'fixed' then coalesce(age::double, m.med) else age::double end age, errors, state
 from s, m
 """
+
+
+def write_validation_report(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the validation verdict and the per-rule report as JSON files."""
+    validation_scoring(spark, data_dir).write.mode("overwrite").json(f"{path}/verdict")
+    validation_report(spark, data_dir).write.mode("overwrite").json(f"{path}/rules")
+
+
+def write_clean_customers(spark: SparkSession, data_dir: str, path: str) -> dict:
+    """Write the cleaned customers and return the row counts before and after each step."""
+    clean_customers(spark, data_dir).write.mode("overwrite").parquet(path)
+    return {r["step"]: r["rows"] for r in clean_customers_counts(spark, data_dir).collect()}

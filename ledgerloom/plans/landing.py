@@ -118,3 +118,37 @@ select file_name, line_no, try_cast(try_cast({_fld(0)} as decimal(38,10)) as big
   try_cast({_fld(9)} as int) age, {_fld(10)} city
 from {_CUST_LINES}
 """
+
+
+def load_customer_batches(spark: SparkSession, data_dir: str, staging_path: str, dim_root: str, log_path: str) -> list[dict]:
+    """Operational form of the timestamp dimension load, one landed batch at a time.
+
+    For each customer file in (modified, name) order: overwrite the staging
+    table with the batch, apply it to the current dimension, publish the
+    result as a new snapshot and append rows and duration to the load log.
+    Rerunning the same batches adds no versions.
+    """
+    import datetime as dt
+    from ledgerloom.operators import warehouse
+    batches = customer_csv_batches(_lines(spark, data_dir))
+    order = [tuple(r) for r in batches.select("file_modified", "file_name").distinct()
+             .orderBy("file_modified", "file_name").collect()]
+    log = []
+    validity = scd2.Validity("valid_from", "valid_to", by_day=False)
+    for modified, name in order:
+        started = time.time()
+        batch = batches.where((F.col("file_name") == name) & (F.col("file_modified") == F.lit(modified)))
+        batch.select("customer_id", *SCD_TRACKED).write.mode("overwrite").parquet(staging_path)
+        staged = spark.read.parquet(staging_path)
+        current = warehouse.read_current(spark, dim_root)
+        new_dim, stats = scd2.apply_batch(current, staged, "customer_id", modified, SCD_TRACKED, [], validity,
+                                          null_as_empty=False)
+        warehouse.publish(spark, new_dim, dim_root)
+        s = stats.first()
+        entry = {"batch": name, "batch_time": modified, "rows": staged.count(), "inserted": s["inserted"],
+                 "updated": s["updated"], "duration_seconds": time.time() - started, "loaded_at": dt.datetime.now()}
+        log.append(entry)
+    if log:
+        spark.createDataFrame(log, "batch string, batch_time timestamp_ntz, rows bigint, inserted bigint, updated bigint, "
+                                   "duration_seconds double, loaded_at timestamp_ntz").write.mode("append").parquet(log_path)
+    return log

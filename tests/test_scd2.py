@@ -112,3 +112,25 @@ def test_point_in_time_fact_keys(spark):
     facts = spark.createDataFrame([(100, 1, d9), (101, 1, d10)], "item_id long, customer_id long, d date")
     j = warehouse.as_of_join(facts, dim, "customer_id", "d", "c_").collect()
     assert {r["item_id"]: r["c_effective_date"] for r in j} == {100: dt.date(2024, 1, 1), 101: d10}
+
+
+def test_timestamp_batches_load_equals_replay_and_rerun_adds_nothing(spark, data_root):
+    import tempfile
+    from ledgerloom.operators import warehouse as wh
+    from ledgerloom.plans import landing
+    sf = str(data_root / "sf0.1")
+    root = tempfile.mkdtemp(prefix="tsload-")
+    args = (spark, sf, f"{root}/staging", f"{root}/dim", f"{root}/log")
+    landing.load_customer_batches(*args)
+    first = wh.read_current(spark, f"{root}/dim")
+    cols = ["customer_id", *landing.SCD_TRACKED, "valid_from", "valid_to", "is_current"]
+    want = canon(landing.scd2_timestamp_load(spark, sf).select(*cols).collect())
+    assert canon(first.select(*cols).collect()) == want
+    landing.load_customer_batches(*args)
+    assert canon(wh.read_current(spark, f"{root}/dim").select(*cols).collect()) == want
+    assert spark.read.parquet(f"{root}/log").count() > 0
+
+
+def canon(rows):
+    from tests.oracle import canon_rows
+    return canon_rows(rows)
