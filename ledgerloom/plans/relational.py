@@ -83,3 +83,88 @@ FILTER_PREDICATES_SQL = """
 select * from shop_orders where total_amount between 100 and 5000 and status in ('pending','processing','shipped')
   and payment_method <> 'cash' and order_date >= timestamp '2024-06-01'
 """
+
+
+def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct order lines with the line total scaled to [0, 1] by min-max."""
+    items = read_table(spark, data_dir, "order_items").distinct().withColumn(
+        "total_check", F.col("quantity") * F.col("unit_price"))
+    return transforms.scale_minmax(items, "total_check", "total_check_scaled").select("item_id", "total_check",
+                                                                                      "total_check_scaled")
+
+
+def scale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct order lines with the line total standardised by mean and sample deviation."""
+    items = read_table(spark, data_dir, "order_items").distinct().withColumn(
+        "total_check", F.col("quantity") * F.col("unit_price"))
+    return transforms.scale_zscore(items, "total_check", "total_check_z").select("item_id", "total_check", "total_check_z")
+
+
+def join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current order with the customer version valid on its order date (null when none)."""
+    from ledgerloom.plans.warehouse import as_of_join, dim_customers
+    cur = current_orders(read_table(spark, data_dir, "shop_orders").select(*ORDER_COLUMNS)).select(
+        "order_id", "customer_id", F.to_date("order_date").alias("order_day"))
+    dim = dim_customers(spark, data_dir).select("customer_id", "effective_date", "expiration_date", "city")
+    j = as_of_join(cur, dim, "customer_id", "order_day", "c_")
+    return j.select("order_id", "customer_id", "order_day", F.col("c_effective_date").alias("customer_effective_date"),
+                    F.col("c_city").alias("city_at_order"))
+
+
+def staging_reload(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the landed customer batches one by one through a staging table; returns the load log."""
+    import time
+    from ledgerloom.plans.landing import load_customer_batches
+    from ledgerloom.session import checkpoint_root
+    root = root or f"{checkpoint_root(spark)}/ledgerloom/customer_batches/{time.time_ns()}"
+    load_customer_batches(spark, data_dir, f"{root}/staging", f"{root}/dim", f"{root}/load_log")
+    return spark.read.parquet(f"{root}/load_log").select("batch", "batch_time", "rows", "inserted", "updated")
+
+
+def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality report of the order extract: counts, null cells, whole-row duplicates and an overall score.
+
+    score = mean of cell completeness, 1 - duplicate share and the share of rows passing the order rules.
+    """
+    from ledgerloom.plans.orders import validated_orders
+    o = read_table(spark, data_dir, "shop_orders")
+    cols = o.columns
+    v = validated_orders(o)
+    agg = v.agg(F.count("*").alias("rows"), sum(F.count(F.col(c)) for c in cols).alias("_nn"),
+                F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_d"), F.count_if("is_valid").alias("_v"))
+    n = F.col("rows")
+    comp = F.coalesce(F.try_divide(F.col("_nn").cast("double"), n * len(cols)), F.lit(0.0))
+    dup = F.coalesce(F.try_divide((n - F.col("_d")).cast("double"), n), F.lit(0.0))
+    pr = F.coalesce(F.try_divide(F.col("_v").cast("double"), n), F.lit(0.0))
+    return agg.select(n.cast("bigint").alias("rows"), (n * len(cols) - F.col("_nn")).cast("bigint").alias("null_cells"),
+                      (n - F.col("_d")).cast("bigint").alias("duplicate_rows"), comp.alias("completeness"),
+                      pr.alias("pass_rate"), ((comp + (1 - dup) + pr) / 3).alias("score"))
+
+
+def dq_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass share per order rule, graded GOOD from 0.9 and WARN from 0.7."""
+    from ledgerloom.operators import quality, validation
+    from ledgerloom.plans.orders import order_checks
+    rep = validation.rule_report(read_table(spark, data_dir, "shop_orders"), dict(order_checks()), overall=None)
+    return rep.select("rule", "pass_rate", quality.grade(F.col("pass_rate"), 0.9, 0.7).alias("grade"))
+
+
+SCALE_MINMAX_SQL = """
+with l as (select distinct * from order_items), t as (select item_id, quantity * unit_price total_check from l),
+s as (select min(total_check) lo, max(total_check) hi from t)
+select item_id, total_check, case when hi > lo then (total_check - lo)::double / (hi - lo)::double end total_check_scaled from t, s
+"""
+SCALE_ZSCORE_SQL = """
+with l as (select distinct * from order_items), t as (select item_id, quantity * unit_price total_check from l),
+s as (select avg(total_check::double) m, stddev_samp(total_check::double) sd from t)
+select item_id, total_check, case when sd <> 0 then (total_check::double - m) / sd end total_check_z from t, s
+"""
+DQ_VALIDITY_SQL = """
+with c as (select count(*) n,
+  count(*) filter (where order_id is not null and customer_id is not null and total_amount is not null) a,
+  count(*) filter (where coalesce(total_amount between 0 and 1000000, false)) b,
+  count(*) filter (where coalesce(status in ('pending','processing','shipped','delivered','cancelled'), false)) s from shop_orders),
+r as (select 'missing_field' rule, a / n pass_rate from c union all select 'amount_range', b / n from c
+  union all select 'bad_status', s / n from c)
+select rule, pass_rate, case when pass_rate >= 0.9 then 'GOOD' when pass_rate >= 0.7 then 'WARN' else 'BAD' end grade from r
+"""

@@ -142,3 +142,14 @@ CASES7 = [
 @pytest.mark.parametrize("job,sql", CASES7, ids=[c[0].__name__ for c in CASES7])
 def test_matches_duckdb_7(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES8 = [
+    (relational.scale_minmax, relational.SCALE_MINMAX_SQL),
+    (relational.scale_zscore, relational.SCALE_ZSCORE_SQL),
+    (relational.dq_validity, relational.DQ_VALIDITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES8, ids=[c[0].__name__ for c in CASES8])
+def test_matches_duckdb_8(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
