@@ -86,7 +86,7 @@ def replay(rows: DataFrame, key: str, batch_order: Sequence[str], start: Column,
     opened = c.where(F.col("action") != "unchanged").withColumn(validity.start, start)
     if replace_same_start:
         opened = latest_per_key(opened, [key, validity.start], list(batch_order))
-    w = Window.partitionBy(key).orderBy(F.col(validity.start))
+    w = Window.partitionBy(key).orderBy(F.col(validity.start), *[F.col(c) for c in batch_order])
     nxt = F.lead(validity.start).over(w)
     if validity.by_day:
         end = F.coalesce(F.date_sub(nxt, 1), F.lit(OPEN_END))

@@ -371,3 +371,9 @@ def write_clean_customers(spark: SparkSession, data_dir: str, path: str) -> dict
     """Write the cleaned customers and return the row counts before and after each step."""
     clean_customers(spark, data_dir).write.mode("overwrite").parquet(path)
     return {r["step"]: r["rows"] for r in clean_customers_counts(spark, data_dir).collect()}
+
+CLEAN_CUSTOMERS_COUNTS_SQL = f"""
+select 'input' step, count(*) as rows from customer_feed
+union all select 'dedupe', count(distinct customer_id) from customer_feed
+union all select 'age_range', count(*) from ({CLEAN_CUSTOMERS_SQL})
+"""

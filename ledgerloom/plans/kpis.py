@@ -195,3 +195,38 @@ select c.customer_id, c.email, coalesce(orders, 0) orders, cast(coalesce(revenue
   coalesce(reviews, 0) reviews, avg_rating, coalesce(events, 0) events, coalesce(sessions, 0) sessions, last_seen
 from c left join o using (customer_id) left join r using (customer_id) left join e using (customer_id)
 """
+
+
+DAILY_KPIS_EXTENDED_SQL = f"""
+with v as ({CURRENT_VALID_ORDERS_SQL}),
+spine as (select cast(d as date) as analytics_date from (select min(order_day) lo, max(order_day) hi from v) b,
+  generate_series(b.lo, b.hi, interval 1 day) t(d) where b.lo is not null),
+nc as (select d analytics_date, count(*) new_customers from (select customer_id, min(order_day) d from v group by 1) group by 1),
+i as (select * from order_items qualify row_number() over (partition by item_id) = 1),
+l as (select i.product_id, i.quantity, i.total_price, v.order_day analytics_date from i join v using (order_id)),
+u as (select analytics_date, sum(quantity) units from l group by 1),
+cat as (select product_id, lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) category from product_files
+  qualify row_number() over (partition by product_id order by file_modified desc, file_name desc) = 1),
+bc as (select analytics_date, c.category, sum(total_price) rev from l left join cat c using (product_id)
+  where c.category is not null group by 1, 2),
+tc as (select analytics_date, category top_category from bc where rev is not null
+  qualify row_number() over (partition by analytics_date order by rev desc, category collate "C") = 1),
+bp as (select analytics_date, product_id, sum(quantity) q from l group by 1, 2),
+tp as (select analytics_date, product_id::varchar top_product from bp where q is not null
+  qualify row_number() over (partition by analytics_date order by q desc, product_id) = 1),
+dl as (select * from deliveries qualify row_number() over (partition by delivery_id) = 1),
+de as (select cast(try_strptime(pickup_time, '%Y-%m-%d %H:%M:%S') as date) analytics_date, count(*) n,
+  avg(delivery_duration_minutes) filter (where lower(status) = 'delivered' and delivery_duration_minutes >= 0) mins,
+  count(*) filter (where lower(status) = 'delivered') ok from dl group by 1),
+ev as (select * from web_events qualify row_number() over (partition by event_id) = 1),
+w as (select cast(event_timestamp as date) analytics_date, count(*) filter (where event_type = 'page_view') page_views,
+  count(distinct coalesce('u:' || user_id::varchar, 's:' || session_id)) unique_visitors, count(distinct session_id) sessions,
+  count(distinct case when event_type = 'purchase' then session_id end) ps from ev group by 1)
+select spine.analytics_date, coalesce(new_customers, 0) new_customers, coalesce(units, 0)::bigint units_sold, top_category,
+  top_product, coalesce(n, 0) total_deliveries, coalesce(cast(round(mins) as int), 0) avg_delivery_minutes,
+  coalesce(cast({half_even_ratio_sql('ok * 10000', 'n')} / 10000 as decimal(5,4)), 0) success_rate,
+  coalesce(page_views, 0) page_views, coalesce(unique_visitors, 0) unique_visitors,
+  coalesce(cast({half_even_ratio_sql('ps * 10000', 'sessions')} / 10000 as decimal(5,4)), 0) conversion_rate
+from spine left join nc using (analytics_date) left join u using (analytics_date) left join tc using (analytics_date)
+  left join tp using (analytics_date) left join de using (analytics_date) left join w using (analytics_date)
+"""

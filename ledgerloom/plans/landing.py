@@ -152,3 +152,43 @@ def load_customer_batches(spark: SparkSession, data_dir: str, staging_path: str,
         spark.createDataFrame(log, "batch string, batch_time timestamp_ntz, rows bigint, inserted bigint, updated bigint, "
                                    "duration_seconds double, loaded_at timestamp_ntz").write.mode("append").parquet(log_path)
     return log
+
+CLEAN_SALES_SQL = """
+with l as (select string_split(line, chr(9)) f from file_lines
+  where regexp_matches(file_name, '^landing/sales/[^/]+\\.tsv$') and line_no > 1 and line <> '' and len(string_split(line, chr(9))) = 8),
+r as (select nullif(f[1], '') transaction_id, nullif(f[2], '') customer_name, nullif(f[3], '') product_name,
+  try_cast(nullif(f[4], '') as int) quantity, try_cast(nullif(f[5], '') as double) price,
+  cast(try_strptime(nullif(f[6], ''), '%Y-%m-%d') as date) sale_date, nullif(f[7], '') payment_method, nullif(f[8], '') email from l),
+d as (select distinct * from r),
+g as (select * replace (coalesce(customer_name, 'Guest') as customer_name) from d where sale_date is not null),
+m as (select quantile_cont(price, 0.5) med from g),
+p as (select g.* replace (coalesce(price, m.med) as price) from g, m)
+select transaction_id, customer_name, product_name, quantity, price, sale_date, payment_method, email,
+  cast(round_even(quantity * cast(price as decimal(30,10)), 2) as decimal(18,2)) total,
+  case when price < 100 then 'low' when price < 500 then 'medium' else 'high' end price_band
+from p where price > 0 and sale_date <= date '2024-12-31'
+"""
+
+
+def _f(i):
+    return f"nullif(regexp_replace(f[{i}], '^\\s+|\\s+$', '', 'g'), '')"
+
+
+SCD2_TIMESTAMP_LOAD_SQL = f"""
+with l as (select file_name, file_modified, line_no, string_split(line, ',') f from file_lines
+  where regexp_matches(file_name, '^landing/customers/[^/]+\\.csv$') and line_no > 1 and line <> '' and len(string_split(line, ',')) = 12),
+r as (select file_name, file_modified, line_no, try_cast({_f(1)} as bigint) customer_id,
+  nullif(concat_ws(' ', {_f(2)}, {_f(3)}), '') customer_name, {_f(4)} email, {_f(5)} phone, {_f(11)} city, {_f(12)} country from l),
+b as (select * from r where customer_id is not null
+  qualify row_number() over (partition by customer_id, file_modified, file_name order by line_no desc) = 1),
+c as (select *, lag(file_modified) over w is null first_row,
+  (lag(customer_name) over w is distinct from customer_name) or (lag(email) over w is distinct from email)
+  or (lag(phone) over w is distinct from phone) or (lag(city) over w is distinct from city)
+  or (lag(country) over w is distinct from country) chg
+  from b window w as (partition by customer_id order by file_modified, file_name)),
+v as (select * from c where first_row or chg)
+select customer_id, customer_name, email, phone, city, country, file_modified valid_from,
+  lead(file_modified) over (partition by customer_id order by file_modified, file_name) valid_to,
+  lead(file_modified) over (partition by customer_id order by file_modified, file_name) is null is_current
+from v
+"""

@@ -193,3 +193,25 @@ INSERT_IF_ABSENT_SQL = """
 select product_id, product_name, category, price, file_name first_file from product_files
 qualify row_number() over (partition by product_id order by file_modified, file_name) = 1
 """
+
+INCREMENTAL_DAILY_SUMMARY_SQL = f"""
+with cur as (select * from shop_orders qualify row_number() over (partition by order_id order by updated_at desc) = 1),
+d as (select * from cur where order_date between timestamp '2024-12-31 00:00:00' and timestamp '2024-12-31 23:59:59.999999'),
+t as (select count(*) n, coalesce(sum(total_amount), 0) rev from d),
+w as (select distinct product_id from order_items
+  where created_at between timestamp '2024-12-25 00:00:00' and timestamp '2024-12-31 23:59:59.999999')
+select 'orders' metric, null::varchar category, cast(n as decimal(22,2)) "value" from t
+union all select 'revenue', null, cast(rev as decimal(22,2)) from t
+union all select 'avg_order', null, case when n > 0 then cast(
+  (case when 2 * (cast(rev * 100 as bigint) % n) > n or (2 * (cast(rev * 100 as bigint) % n) = n and (cast(rev * 100 as bigint) // n) % 2 = 1)
+   then cast(rev * 100 as bigint) // n + 1 else cast(rev * 100 as bigint) // n end) / 100 as decimal(22,2)) else 0 end from t
+union all select 'products_7d', c.category, cast(count(distinct w.product_id) as decimal(22,2)) from w left join {_LATEST_CAT} c using (product_id)
+  group by c.category
+"""
+
+SCAN_RECENT_FILES_SQL = """
+with w as (select * from product_files where file_modified > timestamp '2024-12-24 23:59:59' and file_modified <= timestamp '2024-12-31 23:59:59'),
+f as (select distinct file_name, file_modified from w order by file_modified desc, file_name desc limit 3),
+t as (select w.* from w join f using (file_name, file_modified))
+select * from t qualify row_number() over (partition by product_id order by file_modified desc, file_name desc) = 1
+"""

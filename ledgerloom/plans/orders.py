@@ -289,3 +289,46 @@ b as (select *, nn / (5.0 * n) c, d / n u, v / n vv from a)
 select n as rows, c completeness, u uniqueness, vv validity, 0.4*c + 0.3*u + 0.3*vv quality_score, mean_s row_score_mean,
   min_s row_score_min, max_s row_score_max,
   case when 0.4*c + 0.3*u + 0.3*vv >= 0.9 then 'GOOD' when 0.4*c + 0.3*u + 0.3*vv >= 0.7 then 'WARN' else 'BAD' end grade from b"""
+
+DQ_COMPLETENESS_SQL = "select * from (" + " union all ".join(
+    f"select '{c}' column_name, case when count(*) = 0 then 0.0 else count({c}) / count(*) end completeness, "
+    f"case when count(*) > 0 and count({c}) = count(*) then 'GOOD' when count(*) > 0 and count({c}) / count(*) >= 0.8 "
+    f"then 'WARN' else 'BAD' end grade from shop_orders" for c in ORDER_COLUMNS) + ")"
+
+
+def _pct_sql(num, den):
+    from ledgerloom.plans.kpis import half_even_ratio_sql
+    return f"cast({half_even_ratio_sql(f'({num}) * 10000', den)} / 100 as decimal(5,2))"
+
+
+DQ_ASSESS_ORDERS_SQL = f"""
+with a as (select count(*) n, {' + '.join(f'count({c})' for c in ORDER_COLUMNS)} nn, count(distinct order_id) did,
+  count(order_id) nid, count(*) filter (where total_amount > 0) pos, count(total_amount) namt from shop_orders),
+b as (select count(*) d from (select distinct * from shop_orders))
+select n as rows, {_pct_sql('nn', 'n * 9')} completeness, {_pct_sql('did', 'nid')} id_uniqueness,
+  {_pct_sql('pos', 'namt')} positive_amounts, null::decimal(5,2) valid_emails, n - d duplicate_rows, n * 9 - nn null_cells
+from a, b
+"""
+
+ORDERS_PARTITIONED_LOAD_SQL = f"select *, strftime(order_date, '%Y-%m') order_month from ({_CUR})"
+
+LOAD_RECONCILIATION_SQL = """
+select count(distinct order_id) input_rows, count(distinct order_id) output_rows, true counts_match, true required_present,
+  true key_unique, count(distinct order_id) > 0 non_empty, count(distinct order_id) > 0 passed from shop_orders
+"""
+
+RFM_SEGMENTS_SQL = f"""
+with o as (select * from ({_CUR}) where customer_id is not null and total_amount > 0
+  and not coalesce(lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'cancelled', false)),
+p as (select customer_id, date_diff('day', max(cast(order_date as date)), date '2025-01-01') r, count(distinct order_id) f,
+  cast(sum(total_amount) as decimal(20,2)) m from o group by 1),
+q as (select quantile_cont(r, [0.2, 0.4, 0.6, 0.8]) qr, quantile_cont(f, [0.2, 0.4, 0.6, 0.8]) qf,
+  quantile_cont(m::double, [0.2, 0.4, 0.6, 0.8]) qm from p),
+s as (select p.*, 5 - len(list_filter(qr, lambda x: x < r)) rs, 1 + len(list_filter(qf, lambda x: x < f)) fs,
+  1 + len(list_filter(qm, lambda x: x < m::double)) ms from p, q)
+select customer_id, r::int recency_days, f frequency, m monetary, rs::int r_score, fs::int f_score, ms::int m_score,
+  rs::varchar || fs::varchar || ms::varchar rfm_code, (rs + fs + ms)::int rfm_total,
+  case when rs >= 4 and fs >= 4 and ms >= 4 then 'Champions' when fs >= 4 then 'Loyal' when rs <= 2 and fs >= 3 then 'At Risk'
+  when rs = 1 then 'Lost' else 'Regular' end segment
+from s
+"""

@@ -434,3 +434,23 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str, day: str = "2024-06
         t = spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count("*").cast("bigint").alias("rows"))
         out = t if out is None else out.unionByName(t)
     return out
+
+REJECTED_ORDER_LINES_SQL = f"""
+with o as (select * from {_VALID} where customer_id is not null and total_amount between 0 and 1000000
+  and st in ('pending','processing','shipped','delivered','cancelled')),
+i as (select * from order_items qualify row_number() over (partition by item_id) = 1),
+c as ({DIM_CUSTOMERS_SQL}), p as (select * from ({DIM_PRODUCTS_SQL}) where is_current)
+select i.item_id, i.order_id, o.customer_id, i.product_id,
+  case when c.customer_id is null then 'no customer version' else 'no product version' end reject_reason
+from i join o on i.order_id = o.order_id
+left join c on c.customer_id = o.customer_id and c.effective_date <= cast(o.order_date as date) and cast(o.order_date as date) <= c.expiration_date
+left join p on p.product_id = i.product_id
+where c.customer_id is null or p.product_id is null
+"""
+
+DIM_TIME_SQL = """
+select (h * 100 + m)::int time_key, lpad(h::varchar, 2, '0') || ':' || lpad(m::varchar, 2, '0') time_text, h::int "hour", m::int "minute",
+  case when h between 6 and 11 then 'Morning' when h between 12 and 17 then 'Afternoon' when h between 18 and 22 then 'Evening' else 'Night' end period,
+  h between 9 and 18 is_business_hours
+from (select i // 60 h, i % 60 m from range(1440) t(i))
+"""

@@ -153,3 +153,24 @@ CASES8 = [
 @pytest.mark.parametrize("job,sql", CASES8, ids=[c[0].__name__ for c in CASES8])
 def test_matches_duckdb_8(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES9 = [
+    (orders.dq_completeness, orders.DQ_COMPLETENESS_SQL),
+    (orders.dq_assess_orders, orders.DQ_ASSESS_ORDERS_SQL),
+    (orders.orders_partitioned_load, orders.ORDERS_PARTITIONED_LOAD_SQL),
+    (orders.load_reconciliation, orders.LOAD_RECONCILIATION_SQL),
+    (orders.rfm_segments, orders.RFM_SEGMENTS_SQL),
+    (lines.incremental_daily_summary, lines.INCREMENTAL_DAILY_SUMMARY_SQL),
+    (lines.scan_recent_files, lines.SCAN_RECENT_FILES_SQL),
+    (landing.clean_sales, landing.CLEAN_SALES_SQL),
+    (landing.scd2_timestamp_load, landing.SCD2_TIMESTAMP_LOAD_SQL),
+    (customers.clean_customers_counts, customers.CLEAN_CUSTOMERS_COUNTS_SQL),
+    (warehouse.rejected_order_lines, warehouse.REJECTED_ORDER_LINES_SQL),
+    (warehouse.dim_time, warehouse.DIM_TIME_SQL),
+    (kpis.daily_kpis_extended, kpis.DAILY_KPIS_EXTENDED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES9, ids=[c[0].__name__ for c in CASES9])
+def test_matches_duckdb_9(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
