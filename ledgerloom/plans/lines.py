@@ -154,7 +154,7 @@ _LATEST_CAT = """(select product_id, lower(regexp_replace(category, '^\\s+|\\s+$
 
 ORDERS_MONTHLY_TRANSFORM_SQL = """
 select year(created_at)::int order_year, month(created_at)::int order_month, count(order_id) orders,
-  coalesce(sum(quantity), 0)::bigint quantity_sum, cast(avg(unit_price) as decimal(14,6)) price_mean,
+  coalesce(sum(quantity), 0)::bigint quantity_sum, cast(((sum(cast(unit_price * 100 as hugeint)) * 20000 + count(unit_price)) // (2 * count(unit_price))) / 1000000.0 as decimal(14,6)) price_mean,
   cast(coalesce(sum(quantity * unit_price), 0) as decimal(22,2)) total_check_sum
 from (select distinct * from order_items) group by 1, 2
 """

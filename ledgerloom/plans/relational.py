@@ -74,8 +74,9 @@ select i.order_id, i.item_id, i.product_id, i.quantity, i.total_price, o.custome
 from order_items i join (select * from shop_orders qualify row_number() over (partition by order_id order by updated_at desc) = 1) o
 on i.order_id = o.order_id
 """
+# the mean of a decimal is exact in Spark (scale 6, half up), so it is computed on integers here
 AGGREGATE_SQL = """
-select product_id, sum(quantity) quantity_sum, count(quantity) quantity_count, avg(unit_price) unit_price_mean,
+select product_id, sum(quantity) quantity_sum, count(quantity) quantity_count, cast(((sum(cast(unit_price * 100 as hugeint)) * 20000 + count(unit_price)) // (2 * count(unit_price))) / 1000000.0 as decimal(14,6)) unit_price_mean,
   max(unit_price) unit_price_max, min(unit_price) unit_price_min, count(distinct order_id) order_id_nunique
 from order_items where product_id is not null group by 1
 """
