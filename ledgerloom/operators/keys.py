@@ -50,7 +50,7 @@ def dedupe(df: DataFrame, subset: Sequence[str] | None = None, keep: str = "firs
         whole = F.struct(*[F.col(c) for c in df.columns])
         return (
             df.groupBy(*subset)
-            .agg(F.count_distinct(F.to_json(whole)).alias("_v"), F.min(whole).alias("_r"))
+            .agg(F.count_distinct(whole).alias("_v"), F.min(whole).alias("_r"))
             .where(F.col("_v") == 1)
             .select("_r.*")
         )
