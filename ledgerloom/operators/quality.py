@@ -81,19 +81,27 @@ def row_score(columns: Sequence[str], rules: Sequence[Column]) -> Column:
 TOP_VALUE = T.ArrayType(T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.LongType())]))
 
 
-def top_values(df: DataFrame, columns: Sequence[str], k: int = 5, buckets: int = 64) -> DataFrame:
-    """The ``k`` most frequent non-null values per column (count desc, value asc).
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows per (column, non-null value), values as text; one shuffle for all columns with map-side combining.
 
-    Values are counted per (column, value) with map-side combining; the top k
-    is taken first inside hash buckets of the value and then over the at most
-    ``k * buckets`` survivors per column, so no column's values meet in one task.
+    Floating-point ``-0.0`` is folded into ``0.0`` so the text form counts the values Spark groups as equal.
     """
-    if not columns:
-        return df.sparkSession.createDataFrame([], "column_name string, top_values " + TOP_VALUE.simpleString())
+    def as_text(c):
+        t = df.schema[c].dataType
+        v = F.col(c) + F.lit(0.0) if isinstance(t, (T.FloatType, T.DoubleType)) else F.col(c)
+        return v.cast("string")
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+        F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in columns
     ])).alias("_p")).select("_p.*").where(F.col("value").isNotNull())
-    counts = pairs.groupBy("column_name", "value").agg(F.count("*").alias("count"))
+    return pairs.groupBy("column_name", "value").agg(F.count("*").alias("count"))
+
+
+def top_values(counts: DataFrame, k: int = 5, buckets: int = 64) -> DataFrame:
+    """The ``k`` most frequent values per column of a ``value_counts`` table (count desc, value asc).
+
+    The top k is taken first inside hash buckets of the value and then over the
+    at most ``k * buckets`` survivors per column, so no column's values meet in one task.
+    """
     order = [F.col("count").desc(), F.col("value").asc()]
     b = F.abs(F.hash("value")) % buckets
     local = counts.withColumn("_b", b).withColumn(
@@ -108,13 +116,18 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int = 5, buckets: int =
 
 
 def profile(df: DataFrame, approx: bool = False) -> DataFrame:
-    """Per column: non-null, missing, distinct; numeric mean, std, min, max, median; top 5 text values."""
+    """Per column: non-null, missing, distinct; numeric mean, std, min, max, median; top 5 text values.
+
+    Exact distinct counts and the top values come from one (column, value)
+    count table; the numeric statistics from one aggregate.
+    """
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     aggs = [F.count("*").alias("_rows")]
     for i, c in enumerate(df.columns):
-        aggs += [F.count(F.col(c)).alias(f"_n{i}"),
-                 (F.approx_count_distinct(c) if approx else F.count_distinct(F.col(c))).alias(f"_d{i}")]
+        aggs.append(F.count(F.col(c)).alias(f"_n{i}"))
+        if approx:
+            aggs.append(F.approx_count_distinct(c).alias(f"_d{i}"))
         if c in numeric:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"_mean{i}"), F.stddev_samp(x).alias(f"_std{i}"), F.min(x).alias(f"_min{i}"),
@@ -125,16 +138,24 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     items = []
     for i, c in enumerate(df.columns):
         num = c in numeric
-        items.append((c, {
+        cols = {
             "non_null": F.col(f"_n{i}").cast("bigint"),
             "missing": (F.col("_rows") - F.col(f"_n{i}")).cast("bigint"),
-            "distinct": F.col(f"_d{i}").cast("bigint"),
             "mean": F.col(f"_mean{i}") if num else null_d,
             "std": F.col(f"_std{i}") if num else null_d,
             "min": F.col(f"_min{i}") if num else null_d,
             "max": F.col(f"_max{i}") if num else null_d,
             "median": F.col(f"_med{i}").cast("double") if num else null_d,
-        }))
+        }
+        if approx:
+            cols["distinct"] = F.col(f"_d{i}").cast("bigint")
+        items.append((c, cols))
     stats = _long(wide, items, "column_name")
-    tops = top_values(df, strings)
-    return stats.join(tops, "column_name", "left")
+    counts = value_counts(df, df.columns if not approx else sorted(strings))
+    tops = top_values(counts.where(F.col("column_name").isin(*strings)) if strings else counts.limit(0))
+    out = stats
+    if not approx:
+        distinct = counts.groupBy("column_name").agg(F.count("*").cast("bigint").alias("distinct"))
+        out = out.join(distinct, "column_name", "left").withColumn("distinct", F.coalesce("distinct", F.lit(0)).cast("bigint"))
+    out = out.join(tops, "column_name", "left")
+    return out.select("column_name", "non_null", "missing", "distinct", "mean", "std", "min", "max", "median", "top_values")
