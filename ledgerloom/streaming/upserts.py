@@ -62,7 +62,9 @@ def stream_order_kpis(spark: SparkSession, landing: str, schema, target_root: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("order_day", F.to_date("order_date"))
-        rows.write.mode("overwrite").partitionBy("order_day").parquet(f"{landed}/batch_id={batch_id}")
+        # one file per day and batch: the landed table stays free of small files
+        rows.repartition("order_day").write.mode("overwrite").partitionBy("order_day").parquet(
+            f"{landed}/batch_id={batch_id}")
         days = _touched(rows, "order_day")
         if not days:
             return
@@ -97,7 +99,8 @@ def stream_web_metrics(spark: SparkSession, landing: str, schema, target_root: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = unique_events(batch).withColumn("event_day", F.to_date("event_timestamp"))
-        rows.write.mode("overwrite").partitionBy("event_day").parquet(f"{landed}/batch_id={batch_id}")
+        rows.repartition("event_day").write.mode("overwrite").partitionBy("event_day").parquet(
+            f"{landed}/batch_id={batch_id}")
         days = _touched(rows, "event_day")
         if not days:
             return
