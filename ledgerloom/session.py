@@ -53,3 +53,23 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def cluster_settings(shuffle_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict:
+    """Settings for a cluster run whose largest shuffle moves about ``shuffle_bytes``.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` (and
+    at least three per core); adaptive execution coalesces small ones and
+    splits skewed ones at run time.  Scans split files at the same size.
+    """
+    partitions = max(3 * total_cores, -(-shuffle_bytes // partition_bytes))
+    mib = f"{partition_bytes >> 20}m"
+    return {
+        **SCALE_SETTINGS,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": mib,
+        "spark.sql.files.maxPartitionBytes": mib,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * (partition_bytes >> 20)}m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    }
