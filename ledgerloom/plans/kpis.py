@@ -230,3 +230,36 @@ select spine.analytics_date, coalesce(new_customers, 0) new_customers, coalesce(
 from spine left join nc using (analytics_date) left join u using (analytics_date) left join tc using (analytics_date)
   left join tp using (analytics_date) left join de using (analytics_date) left join w using (analytics_date)
 """
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention cohorts: customers by the month of their first valid order, and how many of
+    them order again in each later month.
+
+    Orders are reduced to one row per customer and month before the join, so
+    a very active customer weighs no more than any other.
+    """
+    vo = load_valid_orders(spark, data_dir)
+    active = vo.select("customer_id", F.trunc("order_day", "month").alias("order_month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    j = active.join(first, "customer_id").withColumn(
+        "month_offset", F.months_between("order_month", "cohort_month").cast("int"))
+    g = j.groupBy("cohort_month", "month_offset").agg(F.count("*").alias("active_customers")).join(sizes, "cohort_month")
+    return g.select("cohort_month", "month_offset", F.col("cohort_size").cast("bigint"),
+                    F.col("active_customers").cast("bigint"),
+                    F.bround(F.col("active_customers") * 1.0 / F.col("cohort_size"), 4).cast("decimal(5,4)").alias(
+                        "retention"))
+
+
+CUSTOMER_COHORTS_SQL = f"""
+with v as ({CURRENT_VALID_ORDERS_SQL}),
+a as (select distinct customer_id, date_trunc('month', order_day)::date order_month from v),
+f as (select customer_id, min(order_month) cohort_month from a group by 1),
+s as (select cohort_month, count(*) cohort_size from f group by 1),
+g as (select cohort_month, date_diff('month', cohort_month, order_month)::int month_offset, count(*) active_customers
+  from a join f using (customer_id) group by 1, 2)
+select cohort_month, month_offset, cohort_size, active_customers,
+  cast({half_even_ratio_sql('active_customers * 10000', 'cohort_size')} / 10000 as decimal(5,4)) retention
+from g join s using (cohort_month)
+"""

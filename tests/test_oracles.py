@@ -174,3 +174,10 @@ CASES9 = [
 @pytest.mark.parametrize("job,sql", CASES9, ids=[c[0].__name__ for c in CASES9])
 def test_matches_duckdb_9(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES10 = [(kpis.customer_cohorts, kpis.CUSTOMER_COHORTS_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", CASES10, ids=[c[0].__name__ for c in CASES10])
+def test_matches_duckdb_10(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
