@@ -54,8 +54,8 @@ def assemble_pages(pages: DataFrame, endpoint: str = "/api/v1/users", limit: int
     """
     p = pages.where(F.col("endpoint") == endpoint).dropDuplicates(["request_id", "page_no"])
     good = (F.col("status_code") == 200) & parseable(F.col("body"))
-    recs = body_records(F.col("body"))
-    n = F.coalesce(F.size(recs), F.lit(0))
+    p = p.withColumn("_recs", F.when(good, body_records(F.col("body"))))
+    n = F.coalesce(F.size("_recs"), F.lit(0))
     no_cursor = F.coalesce(F.get_json_object("body", "$.next_cursor"), F.get_json_object("body", "$.next")).isNull()
     style = F.col("pagination")
     p = p.withColumns({"_good": good, "_n": F.when(good, n).otherwise(0)})
@@ -69,7 +69,7 @@ def assemble_pages(pages: DataFrame, endpoint: str = "/api/v1/users", limit: int
     keep = (F.col("_s").isNull() | (F.col("page_no") < F.col("_s.page_no"))
             | ((F.col("page_no") == F.col("_s.page_no")) & (F.col("_s._stop") == 1)))
     kept = j.where(keep & F.col("_good"))
-    ex = kept.select("request_id", "page_no", F.posexplode(body_records(F.col("body"))).alias("position", "r"))
+    ex = kept.select("request_id", "page_no", F.posexplode("_recs").alias("position", "r"))
     return ex.select("request_id", "page_no", F.col("position").cast("int"), F.col("r.id").alias("id"),
                      F.col("r.email").alias("email"))
 
