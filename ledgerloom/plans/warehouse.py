@@ -145,13 +145,18 @@ def as_of_join(facts: DataFrame, dim: DataFrame, key: str, day: str, prefix: str
     return facts.join(d, cond, "left")
 
 
-def order_fact_candidates(orders: DataFrame, items: DataFrame, cust_dim: DataFrame, prod_dim: DataFrame) -> DataFrame:
-    """Order lines of valid current orders with their customer and product versions (null when missing)."""
+def order_fact_candidates(orders: DataFrame, items: DataFrame, cust_dim: DataFrame, prod_dim: DataFrame,
+                          customer_extra: tuple = ()) -> DataFrame:
+    """Order lines of valid current orders with their customer and product versions (null when missing).
+
+    ``customer_extra`` names version columns to carry along (as ``c_<name>``).
+    """
     vo = valid_orders(orders).select("order_id", "customer_id", "order_date", "order_day", "status", "payment_method")
     lines = items.dropDuplicates(["item_id"]).select("item_id", "order_id", "product_id", "quantity", "unit_price",
                                                     "discount_amount", "total_price")
     f = lines.join(vo, "order_id", "inner")
-    f = as_of_join(f, cust_dim.select("customer_id", "effective_date", "expiration_date"), "customer_id", "order_day", "c_")
+    f = as_of_join(f, cust_dim.select("customer_id", "effective_date", "expiration_date", *customer_extra), "customer_id",
+                   "order_day", "c_")
     cur_p = prod_dim.where("is_current").select(F.col("product_id").alias("p_product_id"),
                                                  F.col("effective_date").alias("p_effective_date"))
     f = f.join(cur_p, f["product_id"] == cur_p["p_product_id"], "left")
@@ -165,9 +170,10 @@ FACT_COLUMNS = ["item_id", "order_id", "customer_id", "customer_effective_date",
                 "payment_method"]
 
 
-def order_facts(candidates: DataFrame) -> DataFrame:
+def order_facts(candidates: DataFrame, keep: list | None = None) -> DataFrame:
+    """Fact rows of the lines that have both versions (``keep`` carries extra columns through)."""
     kept = candidates.where(F.col("reject_reason").isNull())
-    return kept.select(
+    return kept.select(*(keep or []),
         "item_id", "order_id", "customer_id", F.col("c_effective_date").alias("customer_effective_date"),
         "product_id", F.col("p_effective_date").alias("product_effective_date"),
         warehouse.date_key(F.col("order_date")).alias("date_key"), warehouse.time_key(F.col("order_date")).alias("time_key"),
@@ -205,10 +211,14 @@ def fact_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- star queries ------------------------------------------------------------
 
 def facts_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fact_orders(spark, data_dir)
-    d = dim_customers(spark, data_dir).select(
-        "customer_id", F.col("effective_date").alias("customer_effective_date"), "city", "customer_segment", "is_current")
-    return f.join(d, ["customer_id", "customer_effective_date"], "inner")
+    """Order facts with the city, segment and current flag of the customer version they carry.
+
+    The version's columns ride along the one as-of join instead of a second join to the dimension.
+    """
+    extra = ("city", "customer_segment", "is_current")
+    cand = order_fact_candidates(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_items"),
+                                 dim_customers(spark, data_dir), dim_products(spark, data_dir), customer_extra=extra)
+    return order_facts(cand, keep=[F.col(f"c_{c}").alias(c) for c in extra])
 
 
 def revenue_by_historic_city(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
