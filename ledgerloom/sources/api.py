@@ -74,8 +74,8 @@ def assemble_pages(pages: DataFrame, endpoint: str = "/api/v1/users", limit: int
                      F.col("r.email").alias("email"))
 
 
-FORECAST = ("struct<city:string,current:struct<temp:double,humidity:double,weather:array<struct<description:string>>>,"
-            "forecast:array<struct<dt:string,temp_min:double,temp_max:double,humidity:double>>>")
+FORECAST = ("city string, current struct<temp:double,humidity:double,weather:array<struct<description:string>>>, "
+            "forecast array<struct<dt:string,temp_min:double,temp_max:double,humidity:double>>")
 
 
 def forecast_summaries(pages: DataFrame, endpoint: str = "/api/v1/forecast") -> DataFrame:
