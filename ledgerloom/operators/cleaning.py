@@ -52,7 +52,9 @@ def impute(df: DataFrame, strategies: Mapping[str, str], approx: bool = False) -
             fill = F.lit(_one_row(df, F.mode(c, True))[0])
         else:
             raise ValueError(f"unknown strategy {how!r} for {column}")
-        df = df.withColumn(column, F.coalesce(c, fill.cast(dtype) if how != "mean" and how != "median" else fill))
+        # constants and modes keep the column's type; means and medians are fractional
+        typed = fill if how in ("mean", "median") else fill.cast(dtype)
+        df = df.withColumn(column, F.coalesce(c, typed))
     return df
 
 

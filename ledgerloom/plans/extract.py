@@ -145,20 +145,6 @@ def normalize_documents(df: DataFrame) -> DataFrame:
     return df.select(*[plain_value(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-# Extended JSON wrappers of the document store and the plain types they carry.
-EXTENDED_JSON_WRAPPERS = {"$oid": "string", "$date": "timestamp", "$numberDecimal": "double", "$binary": "string"}
-
-
-def unwrap_extended(c, kind: str):
-    """Read one Extended JSON wrapper (``{"$oid": ...}`` and the like) from a JSON text column."""
-    v = F.get_json_object(c, f"$.{kind}")
-    if kind == "$binary":
-        return F.coalesce(F.get_json_object(c, "$.$binary.base64"), v)
-    if kind == "$date":
-        return F.coalesce(F.get_json_object(c, "$.$date.$numberLong").cast("bigint").try_cast("string"), v)
-    return v
-
-
 def document_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and payments as plain-valued JSON documents keyed by collection and id."""
     fb = normalize_documents(read_table(spark, data_dir, "feedback"))

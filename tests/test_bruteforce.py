@@ -215,3 +215,15 @@ def test_daily_kpis_extended_consistent_with_daily_kpis(spark, sf001):
         w = web_days.get(d)
         assert r["page_views"] == (w["page_views"] if w else 0)
         assert 0 <= r["success_rate"] <= 1
+
+
+def test_table_describe(spark, sf001):
+    from ledgerloom.plans import extract
+    got = {(r["table_name"], r["column_name"]): r for r in extract.table_describe(spark, sf001).collect()}
+    for t in extract.SOURCE_TABLES:
+        df = pdf(sf001, t)
+        for i, c in enumerate(df.columns):
+            r = got[(t, c)]
+            assert (r["position"], r["null_count"], r["rows"]) == (i + 1, int(df[c].isna().sum()), len(df))
+    assert got[("shop_orders", "total_amount")]["data_type"] == "decimal(10,2)"
+    assert got[("web_events", "metadata")]["data_type"].startswith("struct<browser:string")
