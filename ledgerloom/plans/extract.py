@@ -99,7 +99,7 @@ def describe(df: DataFrame, table_name: str) -> DataFrame:
         F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
         F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"_c{i}").alias("_nn")) for i, f in enumerate(fields)]))
     return agg.select("_rows", rows.alias("c")).select(
-        F.lit(table_name).alias("table_name"), F.col("c.column_name"), F.col("c.position").cast("int"),
+        F.lit(table_name).alias("table_name"), F.col("c.column_name"), F.col("c.position").cast("int").alias("position"),
         F.col("c.data_type"), (F.col("_rows") - F.col("c._nn")).cast("bigint").alias("null_count"),
         F.col("_rows").cast("bigint").alias("rows"))
 
