@@ -169,3 +169,15 @@ def interpolate(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[
         .otherwise(va + (vb - va) * (F.col("_pos") - a) / (b - a))
     )
     return d.withColumn(name, filled).drop("_known", "_prev", "_next", "_pos", "_bucket")
+
+
+def nan_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Floating-point NaN as null, so that counts, means and sorts treat it as missing.
+
+    Apply it after filters on the same columns: a filter on a wrapped column is
+    no longer pushed into the Parquet scan.
+    """
+    from pyspark.sql import types as T
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))
+              and (columns is None or f.name in columns)]
+    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast(df.schema[c].dataType)) for c in floats}) if floats else df

@@ -153,3 +153,10 @@ def test_rule_report_adds_up(spark):
     assert all(r["valid"] + r["invalid"] == 3 for r in rep.values())
     empty = validation.rule_report(df.limit(0), {"x": rules.not_null(F.col("x"))}).collect()
     assert all(r["pass_rate"] == 0.0 for r in empty)
+
+
+def test_nan_becomes_null(spark):
+    df = spark.createDataFrame([(float("nan"), "a"), (1.0, "b"), (None, "c")], "x double, s string")
+    out = cleaning.nan_to_null(df)
+    assert [r["x"] for r in out.collect()] == [None, 1.0, None]
+    assert out.agg(F.avg("x")).first()[0] == 1.0
