@@ -9,8 +9,9 @@ Two forms share the same rules:
   batch rows.  Each key has at most one row per batch, so a window partition
   holds one key's batches, never a hot group of raw rows.
 * ``apply_batch`` adds one batch to an existing dimension, for the daily load:
-  a full outer join of current versions with the batch, classified into
-  insert, close-and-open, same-day replace and unchanged.
+  the batch is left-joined to the current versions of its own keys and
+  classified into insert, close-and-open, same-day replace and unchanged;
+  versions of keys outside the batch pass through untouched.
 
 Tracked values compare null-safely; text columns can treat null as ``''``.
 Validity is by day (a closed version ends the day before the change, the open
@@ -120,27 +121,33 @@ def apply_batch(dim: DataFrame | None, batch: DataFrame, key: str, start_value,
         stats = b.agg(F.count("*").cast("bigint").alias("inserted"), F.lit(0).cast("bigint").alias("updated"),
                       F.lit(0).cast("bigint").alias("unchanged"))
         return opened_from(b), stats
-    cur = dim.where("is_current")
+    cur = dim.where("is_current").select(*out_cols)
     hist = dim.where(~F.col("is_current")).select(*out_cols)
+    # Only current versions of keys in the batch take part in the comparison.  The batch keys are
+    # the small side of a semi and an anti join (broadcast when adaptive execution measures them
+    # small), so the untouched bulk of the dimension is filtered map-side, never shuffled.
+    keys = b.select(key)
+    untouched = cur.join(keys, key, "left_anti")
+    touched = cur.join(keys, key, "left_semi")
     prev = {c: f"_cur_{c}" for c in tracked}
-    cur_r = cur.select(F.col(key), *[F.col(c).alias(f"_cur_{c}") for c in out_cols if c != key])
-    j = b.join(cur_r, key, "full_outer")
-    in_batch = F.coalesce(F.col("_b"), F.lit(False))
+    cur_r = touched.select(F.col(key), *[F.col(c).alias(f"_cur_{c}") for c in out_cols if c != key])
+    j = b.join(cur_r, key, "left")
     cur_start = F.col(f"_cur_{validity.start}")
-    is_new = in_batch & cur_start.isNull()
-    stale = in_batch & (cur_start > start_lit)
-    chg = in_batch & ~is_new & ~stale & changed(j, prev, tracked, null_as_empty)
+    is_new = cur_start.isNull()
+    stale = cur_start > start_lit
+    chg = ~is_new & ~stale & changed(j, prev, tracked, null_as_empty)
     action = (F.when(is_new, "inserted").when(chg & (cur_start == start_lit), "replaced").when(chg, "updated")
-              .when(in_batch, "unchanged").otherwise("absent"))
+              .otherwise("unchanged"))
     j = j.withColumn("_action", action)
     as_current = [F.col(key), *[F.col(f"_cur_{c}").alias(c) for c in out_cols if c != key]]
-    kept = j.where(F.col("_action").isin("unchanged", "absent")).select(*as_current)
+    kept = j.where(F.col("_action") == "unchanged").select(*as_current)
     closed = j.where(F.col("_action") == "updated").select(*as_current).withColumns({
         validity.end: F.date_sub(start_lit, 1) if validity.by_day else start_lit, "is_current": F.lit(False)})
     opened = opened_from(j.where(F.col("_action").isin("inserted", "updated", "replaced")))
-    new_dim = hist.unionByName(kept).unionByName(closed.select(*out_cols)).unionByName(opened)
-    stats = j.where(in_batch).agg(
+    new_dim = (hist.unionByName(untouched).unionByName(kept).unionByName(closed.select(*out_cols))
+               .unionByName(opened))
+    stats = j.agg(
         F.count_if(F.col("_action") == "inserted").cast("bigint").alias("inserted"),
         F.count_if(F.col("_action").isin("updated", "replaced")).cast("bigint").alias("updated"),
-        F.count_if(F.col("_action").isin("unchanged")).cast("bigint").alias("unchanged"))
+        F.count_if(F.col("_action") == "unchanged").cast("bigint").alias("unchanged"))
     return new_dim, stats
