@@ -145,7 +145,8 @@ def load_customer_batches(spark: SparkSession, data_dir: str, staging_path: str,
                                           null_as_empty=False)
         warehouse.publish(spark, new_dim, dim_root)
         s = stats.first()
-        entry = {"batch": name, "batch_time": modified, "rows": staged.count(), "inserted": s["inserted"],
+        rows = s["inserted"] + s["updated"] + s["unchanged"]
+        entry = {"batch": name, "batch_time": modified, "rows": rows, "inserted": s["inserted"],
                  "updated": s["updated"], "duration_seconds": time.time() - started, "loaded_at": dt.datetime.now()}
         log.append(entry)
     if log:
