@@ -193,3 +193,13 @@ select customer_id, customer_name, email, phone, city, country, file_modified va
   lead(file_modified) over (partition by customer_id order by file_modified, file_name) is null is_current
 from v
 """
+
+CLEAN_SALES_SCORE_SQL = f"""
+with c as ({CLEAN_SALES_SQL}),
+a as (select count(*) n, count(transaction_id) + count(customer_name) + count(product_name) + count(quantity) + count(price)
+  + count(sale_date) + count(payment_method) + count(email) + count(total) + count(price_band) nn from c),
+d as (select count(*) d from (select distinct * from c))
+select n as rows, case when n = 0 then 0.0 else nn / (10.0 * n) end completeness, case when n = 0 then 0.0 else d / n end uniqueness,
+  0.4 * (case when n = 0 then 0.0 else nn / (10.0 * n) end) + 0.6 * (case when n = 0 then 0.0 else d / n end) quality_score
+from a, d
+"""

@@ -169,3 +169,29 @@ r as (select 'missing_field' rule, a / n pass_rate from c union all select 'amou
   union all select 'bad_status', s / n from c)
 select rule, pass_rate, case when pass_rate >= 0.9 then 'GOOD' when pass_rate >= 0.7 then 'WARN' else 'BAD' end grade from r
 """
+
+
+def _join_as_of_sql():
+    from ledgerloom.plans.warehouse import DIM_CUSTOMERS_SQL
+    return f"""
+with o as (select order_id, customer_id, cast(order_date as date) order_day from shop_orders
+  qualify row_number() over (partition by order_id order by updated_at desc) = 1)
+select o.order_id, o.customer_id, o.order_day, c.effective_date customer_effective_date, c.city city_at_order
+from o left join ({DIM_CUSTOMERS_SQL}) c on c.customer_id = o.customer_id
+  and c.effective_date <= o.order_day and o.order_day <= c.expiration_date
+"""
+
+
+JOIN_AS_OF_SQL = _join_as_of_sql()
+
+DQ_REPORT_SQL = """
+with a as (select count(*) n, count(order_id) + count(customer_id) + count(order_date) + count(total_amount) + count(status)
+    + count(payment_method) + count(shipping_address) + count(created_at) + count(updated_at) nn,
+  count(*) filter (where order_id is not null and customer_id is not null and total_amount is not null
+    and total_amount between 0 and 1000000 and status in ('pending','processing','shipped','delivered','cancelled')) v
+  from shop_orders),
+d as (select count(*) d from (select distinct * from shop_orders)),
+s as (select n, nn, v, d, case when n = 0 then 0.0 else nn / (9.0 * n) end c, case when n = 0 then 0.0 else (n - d) / n end dup,
+  case when n = 0 then 0.0 else v / n end pr from a, d)
+select n as rows, n * 9 - nn null_cells, n - d duplicate_rows, c completeness, pr pass_rate, (c + (1 - dup) + pr) / 3 score from s
+"""

@@ -134,3 +134,5 @@ def feedback_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     fb = _feedback(spark, data_dir)
     weights = train_word_weights(sentiment_labels(fb))
     return score_comments(fb, weights)
+
+SINK_CSV_SQL = f"select {', '.join(CSV_COLUMNS)} from feedback"

@@ -137,3 +137,5 @@ WEB_METRICS_SQL = f"""with g as (select cast(event_timestamp as date) event_day,
   count(distinct coalesce('u:' || user_id::varchar, 's:' || session_id)) unique_visitors, count(distinct session_id) sessions,
   count(distinct case when event_type = 'purchase' then session_id end) purchase_sessions from {_UNIQ} group by 1)
 select *, cast(case when sessions > 0 then round_even(purchase_sessions / sessions, 4) else 0 end as decimal(5,4)) conversion_rate from g"""
+
+SINK_JSON_SQL = f"""select {', '.join(JSON_COLUMNS)} from web_events where cast(event_timestamp as date) = date '2024-06-15'"""

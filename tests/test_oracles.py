@@ -181,3 +181,16 @@ CASES10 = [(kpis.customer_cohorts, kpis.CUSTOMER_COHORTS_SQL)]
 @pytest.mark.parametrize("job,sql", CASES10, ids=[c[0].__name__ for c in CASES10])
 def test_matches_duckdb_10(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES11 = [
+    (reviews.sink_csv, reviews.SINK_CSV_SQL),
+    (web.sink_json, web.SINK_JSON_SQL),
+    (relational.join_as_of, relational.JOIN_AS_OF_SQL),
+    (relational.dq_report, relational.DQ_REPORT_SQL),
+    (landing.clean_sales_score, landing.CLEAN_SALES_SCORE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES11, ids=[c[0].__name__ for c in CASES11])
+def test_matches_duckdb_11(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
