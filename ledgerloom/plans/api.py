@@ -114,3 +114,42 @@ select 'database' source, n as rows, case when n > 0 then 'success' else 'no_dat
 union all select 'api', n, case when n > 0 then 'success' else 'no_data' end from a
 union all select 'csv', n, case when n > 0 then 'success' else 'no_data' end from c
 """
+
+_USER_RECORDS_SQL = """
+with p as (select request_id, page_no, body from api_pages
+  where endpoint = '/api/v1/users' and status_code = 200 and json_valid(body)),
+r as (select request_id, page_no, case
+    when left(ltrim(body), 1) = '[' then body::json
+    when left(ltrim(body), 1) = '{' and json_exists(body, '$.data') then json_extract(body, '$.data')
+    when left(ltrim(body), 1) = '{' and json_exists(body, '$.items') then json_extract(body, '$.items')
+    when left(ltrim(body), 1) = '{' then json_array(body::json) end arr from p),
+u as (select request_id, page_no, arr, unnest(range(json_array_length(arr)::bigint)) i from r where arr is not null)
+select request_id, page_no, i::int position,
+  (arr ->> ('$[' || i || '].id'))::bigint id, arr ->> ('$[' || i || '].email') email, arr ->> ('$[' || i || '].name') "name",
+  cast(regexp_replace(arr ->> ('$[' || i || '].updated_at'), 'Z$', '') as timestamp) updated_at,
+  (arr ->> ('$[' || i || '].score'))::double score
+from u
+"""
+
+API_PAYLOAD_RECORDS_SQL = _USER_RECORDS_SQL
+
+SPLIT_COLUMN_SQL = f"""
+select request_id, page_no, position,
+  regexp_replace(string_split("name", ' ')[1], '^\\s+|\\s+$', '', 'g') first_name,
+  regexp_replace(string_split("name", ' ')[2], '^\\s+|\\s+$', '', 'g') last_name
+from ({_USER_RECORDS_SQL})
+"""
+
+FORECAST_SUMMARY_SQL = """
+with p as (select * from api_pages where endpoint = '/api/v1/forecast' and status_code = 200 and json_valid(body)
+  and left(ltrim(body), 1) = '{' qualify row_number() over (partition by request_id order by page_no) = 1),
+j as (select request_id, fetched_at, json_transform(body, '{"city": "VARCHAR", "current": {"temp": "DOUBLE",
+  "weather": [{"description": "VARCHAR"}]}, "forecast": [{"temp_min": "DOUBLE", "temp_max": "DOUBLE", "humidity": "DOUBLE"}]}') d
+  from p)
+select request_id, d.city city, fetched_at, d.current.temp current_temp,
+  list_min(list_transform(d.forecast, lambda x: x.temp_min)) forecast_min,
+  list_max(list_transform(d.forecast, lambda x: x.temp_max)) forecast_max,
+  list_avg(list_filter(list_transform(d.forecast, lambda x: x.humidity), lambda h: h is not null)) avg_humidity,
+  d.current.weather[1].description description
+from j
+"""

@@ -194,3 +194,14 @@ CASES11 = [
 @pytest.mark.parametrize("job,sql", CASES11, ids=[c[0].__name__ for c in CASES11])
 def test_matches_duckdb_11(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES12 = [
+    (api.api_payload_records, api.API_PAYLOAD_RECORDS_SQL),
+    (api.split_column, api.SPLIT_COLUMN_SQL),
+    (api.forecast_summary, api.FORECAST_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES12, ids=[c[0].__name__ for c in CASES12])
+def test_matches_duckdb_12(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
