@@ -377,3 +377,15 @@ select 'input' step, count(*) as rows from customer_feed
 union all select 'dedupe', count(distinct customer_id) from customer_feed
 union all select 'age_range', count(*) from ({CLEAN_CUSTOMERS_SQL})
 """
+
+# title case: a letter is upper case at the start or after a non-letter, lower case otherwise
+_TITLE = ("(case when {s} is null then null else array_to_string(list_transform(range(length({s})), lambda i: "
+          "case when i = 0 or not regexp_matches({s}[i], '^\\p{{L}}$') then upper({s}[i + 1]) else lower({s}[i + 1]) end), '') end)")
+
+NORMALIZE_RECORD_SQL = f"""
+with s as (select customer_id, feed_date, last_updated, {_S.format('country')} country, {_S.format('city')} city,
+  {_S.format('email')} email, {_S.format('phone')} phone from customer_feed)
+select customer_id, feed_date, last_updated, upper(country) country, {_TITLE.format(s='city')} city, lower(email) email,
+  nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') phone
+from s
+"""

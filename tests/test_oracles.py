@@ -205,3 +205,10 @@ CASES12 = [
 @pytest.mark.parametrize("job,sql", CASES12, ids=[c[0].__name__ for c in CASES12])
 def test_matches_duckdb_12(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES13 = [(customers.normalize_record, customers.NORMALIZE_RECORD_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", CASES13, ids=[c[0].__name__ for c in CASES13])
+def test_matches_duckdb_13(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
