@@ -81,8 +81,10 @@ def user_merge_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     s = user_sources(spark, data_dir).withColumn("email_key", text.lower_strip(F.col("email")))
     s = s.where(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
     prio = F.when(F.col("source") == "database", 3).when(F.col("source") == "api", 2).otherwise(1)
-    s = s.withColumn("_rank", F.struct(prio.alias("p"), F.col("_order").alias("o")))
-    best = s.groupBy("email_key").agg(F.max_by(F.struct("user_id", "full_name", "source"), F.col("_rank")).alias("b"))
+    # records tied on source and order fall to the greater values, so the pick is deterministic
+    rec = F.struct("user_id", "full_name", "source")
+    s = s.withColumn("_rank", F.struct(prio.alias("p"), F.col("_order").alias("o"), rec.alias("r")))
+    best = s.groupBy("email_key").agg(F.max_by(rec, F.col("_rank")).alias("b"))
     return best.select(F.col("email_key").alias("email"), F.col("b.user_id").alias("user_id"),
                        F.col("b.full_name").alias("full_name"), F.col("b.source").alias("source"))
 
@@ -153,3 +155,23 @@ select request_id, d.city city, fetched_at, d.current.temp current_temp,
   d.current.weather[1].description description
 from j
 """
+
+
+USER_MERGE_PRIORITY_SQL = f"""
+with rec as (select r.*, p.fetched_at from ({_USER_RECORDS_SQL}) r
+  join (select distinct request_id, page_no, fetched_at from api_pages) p using (request_id, page_no)),
+good as (select file_name from file_lines where regexp_matches(file_name, '^landing/users/[^/]+$') and line_no = 1
+  and line = 'user_id,email,full_name'),
+csv as (select try_cast(nullif(f[1], '') as bigint) user_id, nullif(f[2], '') email, nullif(f[3], '') full_name,
+  file_modified t, line_no::bigint a from (select file_name, file_modified, line_no, string_split(line, ',') f from file_lines
+  where file_name in (select file_name from good) and line_no > 1 and line <> '') where len(f) = 3),
+u as (
+  select 'database' source, customer_id user_id, email, concat_ws(' ', first_name, last_name) full_name, 3 p,
+    cast(feed_date as timestamp) t, epoch_us(last_updated) a, 0::bigint b from customer_feed
+  union all select 'api', id, email, "name", 2, fetched_at, page_no::bigint, position::bigint from rec
+  union all select 'csv', user_id, email, full_name, 1, t, a, 0::bigint from csv),
+k as (select *, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) ek from u)
+select ek email, user_id, full_name, source from k where ek is not null and ek <> ''
+qualify row_number() over (partition by ek order by p desc, t desc, a desc, b desc, user_id desc nulls last,
+  full_name desc nulls last, source desc) = 1
+"""

@@ -212,3 +212,10 @@ CASES13 = [(customers.normalize_record, customers.NORMALIZE_RECORD_SQL)]
 @pytest.mark.parametrize("job,sql", CASES13, ids=[c[0].__name__ for c in CASES13])
 def test_matches_duckdb_13(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES14 = [(api.user_merge_priority, api.USER_MERGE_PRIORITY_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", CASES14, ids=[c[0].__name__ for c in CASES14])
+def test_matches_duckdb_14(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
