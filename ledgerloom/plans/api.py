@@ -157,7 +157,8 @@ from j
 """
 
 
-USER_MERGE_PRIORITY_SQL = f"""
+# the three user sources as one relation ``u`` with a priority and an in-source order
+USER_SOURCES_SQL = f"""
 with rec as (select r.*, p.fetched_at from ({_USER_RECORDS_SQL}) r
   join (select distinct request_id, page_no, fetched_at from api_pages) p using (request_id, page_no)),
 good as (select file_name from file_lines where regexp_matches(file_name, '^landing/users/[^/]+$') and line_no = 1
@@ -169,7 +170,9 @@ u as (
   select 'database' source, customer_id user_id, email, concat_ws(' ', first_name, last_name) full_name, 3 p,
     cast(feed_date as timestamp) t, epoch_us(last_updated) a, 0::bigint b from customer_feed
   union all select 'api', id, email, "name", 2, fetched_at, page_no::bigint, position::bigint from rec
-  union all select 'csv', user_id, email, full_name, 1, t, a, 0::bigint from csv),
+  union all select 'csv', user_id, email, full_name, 1, t, a, 0::bigint from csv)"""
+
+USER_MERGE_PRIORITY_SQL = f"""{USER_SOURCES_SQL},
 k as (select *, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) ek from u)
 select ek email, user_id, full_name, source from k where ek is not null and ek <> ''
 qualify row_number() over (partition by ek order by p desc, t desc, a desc, b desc, user_id desc nulls last,

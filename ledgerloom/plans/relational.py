@@ -195,3 +195,11 @@ s as (select n, nn, v, d, case when n = 0 then 0.0 else nn / (9.0 * n) end c, ca
   case when n = 0 then 0.0 else v / n end pr from a, d)
 select n as rows, n * 9 - nn null_cells, n - d duplicate_rows, c completeness, pr pass_rate, (c + (1 - dup) + pr) / 3 score from s
 """
+
+
+def _union_sources_sql():
+    from ledgerloom.plans.api import USER_SOURCES_SQL
+    return USER_SOURCES_SQL + "\nselect source, user_id, email, full_name, timestamp '2025-01-01 00:00:00' extracted_at from u"
+
+
+UNION_SOURCES_SQL = _union_sources_sql()

@@ -219,3 +219,10 @@ CASES14 = [(api.user_merge_priority, api.USER_MERGE_PRIORITY_SQL)]
 @pytest.mark.parametrize("job,sql", CASES14, ids=[c[0].__name__ for c in CASES14])
 def test_matches_duckdb_14(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES15 = [(relational.union_sources, relational.UNION_SOURCES_SQL), (api.user_merge_priority, api.USER_MERGE_PRIORITY_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", CASES15, ids=[c[0].__name__ for c in CASES15])
+def test_matches_duckdb_15(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
