@@ -389,3 +389,29 @@ select customer_id, feed_date, last_updated, upper(country) country, {_TITLE.for
   nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') phone
 from s
 """
+
+
+def _profile_sql() -> str:
+    numeric = ["customer_id", "age"]
+    text_cols = ["first_name", "last_name", "email", "phone", "city", "country", "gender", "customer_segment"]
+    vals = " union all ".join(f"select '{c}' c, {c}::varchar v from customer_feed" for c in FEED_COLUMNS)
+    stats = " union all ".join(
+        f"select '{c}' c, avg({c}::double) mean, stddev_samp({c}::double) std, min({c}::double) mn, max({c}::double) mx, "
+        f"quantile_cont({c}::double, 0.5) med from customer_feed" for c in numeric)
+    nn = " union all ".join(f"select '{c}' c, count({c}) non_null from customer_feed" for c in FEED_COLUMNS)
+    in_text = ", ".join(f"'{c}'" for c in text_cols)
+    return f"""
+with n as (select count(*) n from customer_feed),
+nn as ({nn}),
+cnt as (select c, v, count(*) k from ({vals}) where v is not null group by 1, 2),
+d as (select c, count(*) dist from cnt group by 1),
+top as (select c, list(struct_pack("value" := v, "count" := k) order by k desc, v)[1:5] top_values from cnt
+  where c in ({in_text}) group by 1),
+s as ({stats})
+select nn.c column_name, non_null, n - non_null missing, coalesce(dist, 0) "distinct", s.mean, s.std, s.mn "min", s.mx "max",
+  s.med median, top.top_values
+from nn cross join n left join d using (c) left join s using (c) left join top using (c)
+"""
+
+
+DQ_PROFILE_SQL = _profile_sql()

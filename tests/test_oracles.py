@@ -226,3 +226,10 @@ CASES15 = [(relational.union_sources, relational.UNION_SOURCES_SQL), (api.user_m
 @pytest.mark.parametrize("job,sql", CASES15, ids=[c[0].__name__ for c in CASES15])
 def test_matches_duckdb_15(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES16 = [(customers.dq_profile, customers.DQ_PROFILE_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", CASES16, ids=[c[0].__name__ for c in CASES16])
+def test_matches_duckdb_16(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
