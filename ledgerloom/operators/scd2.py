@@ -42,8 +42,8 @@ class Validity:
     by_day: bool = True  # False: end = next start, open end is null
 
 
-def _norm(df: DataFrame, c: str, null_as_empty: bool) -> Column:
-    col = F.col(c)
+def _as_compared(df: DataFrame, c: str, col: Column, null_as_empty: bool) -> Column:
+    """A tracked value as compared: with ``null_as_empty`` a null text equals ``''``."""
     if null_as_empty and df.schema[c].dataType.simpleString() == "string":
         return F.coalesce(col, F.lit(""))
     return col
@@ -53,8 +53,8 @@ def changed(df: DataFrame, prev: dict[str, str], tracked: Sequence[str], null_as
     """Any tracked value differs from its ``prev`` column (null-safe)."""
     cond = F.lit(False)
     for c in tracked:
-        a = _norm(df, c, null_as_empty)
-        b = F.coalesce(F.col(prev[c]), F.lit("")) if null_as_empty and df.schema[c].dataType.simpleString() == "string" else F.col(prev[c])
+        a = _as_compared(df, c, F.col(c), null_as_empty)
+        b = _as_compared(df, c, F.col(prev[c]), null_as_empty)
         cond = cond | ~a.eqNullSafe(b)
     return cond
 
