@@ -1,9 +1,9 @@
 """Warehouse loading: calendar dimensions, snapshots, upserts, partitioned loads, reconciliation.
 
 Plain Parquet has no ``MERGE``.  Tables that change are published as
-snapshots: each load writes a complete new version folder and only then
-records it as current (``publish``), so readers never see a half-written
-table and a failed load leaves the previous version in place.  Fact tables
+snapshots: each load writes a complete new version folder, which becomes
+current once Spark commits it (``publish``), so readers never see a
+half-written table and a failed load leaves the previous version in place.  Fact tables
 use dynamic partition overwrite, so reloading a day or month replaces exactly
 that partition.
 """
@@ -77,37 +77,30 @@ def _fs(spark: SparkSession, path: str):
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Folder of the published version of a snapshot table, or None."""
-    fs, p = _fs(spark, table_root.rstrip("/") + "/_CURRENT")
-    if not fs.exists(p):
+    """Folder of the published version of a snapshot table, or None.
+
+    Versions are folders ``v<nanoseconds>``; a version is published once Spark
+    has committed it (its ``_SUCCESS`` marker exists), and the newest published
+    one is current.  Half-written versions are never read, and nothing is deleted.
+    """
+    fs, root = _fs(spark, table_root.rstrip("/"))
+    if not fs.exists(root):
         return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{table_root.rstrip('/')}/{name}" if name else None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith("v") and name[1:].isdigit():
+            _, marker = _fs(spark, f"{table_root.rstrip('/')}/{name}/_SUCCESS")
+            if fs.exists(marker):
+                return f"{table_root.rstrip('/')}/{name}"
+    return None
 
 
 def publish(spark: SparkSession, df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new version of a snapshot table and make it current.
-
-    The pointer is written to a temporary name and renamed over, which is
-    atomic on HDFS-like file systems.
-    """
-    root = table_root.rstrip("/")
-    name = f"v{time.time_ns()}"
-    df.write.mode("errorifexists").parquet(f"{root}/{name}")
-    fs, tmp = _fs(spark, f"{root}/_CURRENT.{name}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(name.encode()))
-    out.close()
-    _, cur = _fs(spark, f"{root}/_CURRENT")
-    if fs.exists(cur):
-        fs.delete(cur, False)
-    fs.rename(tmp, cur)
-    return f"{root}/{name}"
+    """Write ``df`` as a new version of a snapshot table; it becomes current when the write commits
+    (Hadoop's default ``_SUCCESS`` marker must stay enabled)."""
+    path = f"{table_root.rstrip('/')}/v{time.time_ns():020d}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def read_current(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame | None:
