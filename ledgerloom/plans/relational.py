@@ -203,3 +203,66 @@ def _union_sources_sql():
 
 
 UNION_SOURCES_SQL = _union_sources_sql()
+
+
+def dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with exact copies removed (whole-row distinct)."""
+    from ledgerloom.operators.keys import dedupe as drop_copies
+    return drop_copies(read_table(spark, data_dir, "order_items"))
+
+
+def filter_range(spark: SparkSession, data_dir: str, low: float = 100, high: float = 1000) -> DataFrame:
+    """Order lines with ``low <= unit_price <= high``; a null price is dropped."""
+    from ledgerloom.operators.cleaning import filter_range as between
+    return between(read_table(spark, data_dir, "order_items"), "unit_price", low, high)
+
+
+def impute_drop_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows without a price dropped, then a missing category set to ``unknown``."""
+    from ledgerloom.operators.cleaning import impute
+    p = read_table(spark, data_dir, "product_files").select("file_name", "product_id", "price", "category")
+    return impute(p, {"price": "drop", "category": "constant:unknown"})
+
+
+def calculated_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with derived columns: line amount, year and month, and a large-line flag."""
+    items = read_table(spark, data_dir, "order_items")
+    amount = F.col("quantity") * F.col("unit_price")
+    return items.select("item_id", amount.alias("line_amount"), F.year("created_at").alias("year"),
+                        F.month("created_at").alias("month"), (amount > 1000).alias("is_large"))
+
+
+def _order_rule(spark, data_dir, rule):
+    o = read_table(spark, data_dir, "shop_orders")
+    return o.select("order_id", "updated_at", rule.alias("passes"))
+
+
+def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order row: is the amount within [0, 1,000,000]?  A null amount fails."""
+    from ledgerloom.functions.rules import in_range
+    return _order_rule(spark, data_dir, in_range(F.col("total_amount"), 0, 1_000_000))
+
+
+def check_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order row: is the status exactly one of the known statuses?  A null status fails."""
+    from ledgerloom.functions.rules import ORDER_STATUSES, allowed
+    return _order_rule(spark, data_dir, allowed(F.col("status"), ORDER_STATUSES))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order row: are the order, customer and amount all present?"""
+    from ledgerloom.functions.rules import not_null
+    return _order_rule(spark, data_dir, not_null(F.col("order_id"), F.col("customer_id"), F.col("total_amount")))
+
+
+DEDUPE_SQL = "select distinct * from order_items"
+FILTER_RANGE_SQL = "select * from order_items where unit_price >= 100 and unit_price <= 1000"
+IMPUTE_DROP_CONSTANT_SQL = """select file_name, product_id, price, coalesce(category, 'unknown') category
+from product_files where price is not null"""
+CALCULATED_COLUMN_SQL = """select item_id, quantity * unit_price line_amount, year(created_at)::int "year", month(created_at)::int "month",
+  quantity * unit_price > 1000 is_large from order_items"""
+CHECK_RANGE_SQL = "select order_id, updated_at, coalesce(total_amount between 0 and 1000000, false) passes from shop_orders"
+CHECK_ALLOWED_SQL = """select order_id, updated_at, coalesce(status in ('pending','processing','shipped','delivered','cancelled'), false)
+  passes from shop_orders"""
+CHECK_NOT_NULL_SQL = """select order_id, updated_at, order_id is not null and customer_id is not null and total_amount is not null passes
+from shop_orders"""

@@ -233,3 +233,18 @@ CASES16 = [(customers.dq_profile, customers.DQ_PROFILE_SQL)]
 @pytest.mark.parametrize("job,sql", CASES16, ids=[c[0].__name__ for c in CASES16])
 def test_matches_duckdb_16(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES17 = [
+    (relational.dedupe, relational.DEDUPE_SQL),
+    (relational.filter_range, relational.FILTER_RANGE_SQL),
+    (relational.impute_drop_constant, relational.IMPUTE_DROP_CONSTANT_SQL),
+    (relational.calculated_column, relational.CALCULATED_COLUMN_SQL),
+    (relational.check_range, relational.CHECK_RANGE_SQL),
+    (relational.check_allowed, relational.CHECK_ALLOWED_SQL),
+    (relational.check_not_null, relational.CHECK_NOT_NULL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES17, ids=[c[0].__name__ for c in CASES17])
+def test_matches_duckdb_17(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
