@@ -332,3 +332,16 @@ select customer_id, r::int recency_days, f frequency, m monetary, rs::int r_scor
   when rs = 1 then 'Lost' else 'Regular' end segment
 from s
 """
+
+CHECK_SCHEMA_SQL = """
+with a as (select column_name, case lower(data_type) when 'varchar' then 'string' when 'integer' then 'int'
+    when 'timestamp' then 'timestamp_ntz' else lower(data_type) end actual
+  from information_schema.columns where table_name = 'shop_orders'),
+e as (select * from (values ('order_id', 'bigint', true), ('customer_id', 'int', true), ('order_date', 'timestamp', true),
+  ('total_amount', 'double', true), ('status', 'string', true), ('discount', null, true)) v(column_name, expected, required))
+select e.column_name, 'error' severity, e.expected, null::varchar actual from e left join a using (column_name)
+  where a.column_name is null and e.required
+union all
+select e.column_name, 'warning', e.expected, a.actual from e join a using (column_name)
+  where e.expected is not null and not (e.expected = a.actual or (e.expected = 'timestamp' and a.actual in ('timestamp', 'timestamp_ntz')))
+"""

@@ -248,3 +248,10 @@ CASES17 = [
 @pytest.mark.parametrize("job,sql", CASES17, ids=[c[0].__name__ for c in CASES17])
 def test_matches_duckdb_17(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+CASES18 = [(orders.check_schema, orders.CHECK_SCHEMA_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", CASES18, ids=[c[0].__name__ for c in CASES18])
+def test_matches_duckdb_18(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
