@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import warehouse as wh
 from ledgerloom.plans import customers, extract
-from tests.oracle import canon_rows
 
 
 def test_merge_increments_publish_and_rerun(spark):
