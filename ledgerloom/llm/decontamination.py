@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.hashing import text_blocks, words
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Words between the last of a document and the first of the next, so that no match spans both.
 APART = 1 << 10
 SEGMENT = "doc_ids binary, first_words binary, terms binary, first_postings binary, positions binary"
@@ -141,7 +141,8 @@ def search_pass(segments: DataFrame, held: list[tuple[int, np.ndarray]], slop: i
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):
+                row = {name: column[k].as_buffer() for name, column in zip(batch.schema.names, batch.columns)}
                 ids, n_words, hits = search_segment(row, windows, slop)
                 n_hit, items, spans = np.zeros(len(ids), np.int64), [[] for _ in ids], [[] for _ in ids]
                 hits = hits[:, np.lexsort((hits[1], hits[0]))]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, packing, token_counts
+from ledgerloom.llm import decontamination, packing, shards, token_counts
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -34,3 +34,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sixteen shards of nearly equal bytes."""
+    placed = shards.shard_documents(read_table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
