@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, packing, shards, token_counts
+from ledgerloom.llm import decontamination, hamming, packing, shards, token_counts
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -41,3 +41,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = shards.shard_documents(read_table(spark, data_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors nearest by sign code to every hundredth vector, itself included."""
+    codes = stored(read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), hamming.sign_code("embedding").alias("code")), "codes")
+    return hamming.nearest_codes(codes, codes.filter("id % 100 = 0"), k=10)
