@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, hamming, packing, shards, token_counts
+from ledgerloom.llm import decontamination, hamming, packing, repeats, shards, token_counts
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -47,3 +47,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors nearest by sign code to every hundredth vector, itself included."""
     codes = stored(read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), hamming.sign_code("embedding").alias("code")), "codes")
     return hamming.nearest_codes(codes, codes.filter("id % 100 = 0"), k=10)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how much of it is 100-byte strings that occur earlier, and a digest of the rest."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.length)
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
