@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, hamming, packing, repeats, shards, token_counts
+from ledgerloom.llm import decontamination, hamming, packing, personal_data, quality, repeats, shards, token_counts
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -55,3 +55,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.length)
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the spans under fixed rules, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    kinds = F.transform(F.filter("spans", lambda s: s.base), lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.BASE]
+    base = personal_data.written(F.filter("spans", lambda s: s.base))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), personal_data.written(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality.score_documents(docs, quality.train(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

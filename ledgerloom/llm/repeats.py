@@ -32,7 +32,7 @@ from ledgerloom.llm.hashing import BYTE, STEP, U, mix, text_blocks
 from ledgerloom.llm.storage import stored
 
 LENGTH, PREFIX = 100, 32
-BLOCK_BYTES, PART_BYTES = 2 << 20, 8 << 20
+BLOCK_BYTES, PART_BYTES = 1 << 20, 8 << 20
 ENTRY = np.dtype([("bucket", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("n", "<u4")])
 OPEN = np.dtype([("bucket", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u4")])
@@ -53,7 +53,8 @@ def string_names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     names = BYTE[data]
     by_size = {}
     for size in (1, 2, 4, 8, 16, 32):
-        by_size[size] = names
+        if size in (4, 32):
+            by_size[size] = names
         names = refine(names, names[size:])
     whole = mix(refine(refine(names[:n], by_size[32][64:64 + n]), by_size[4][96:96 + n]))
     prefixes = least = mix(by_size[32])
@@ -126,7 +127,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for ids, data, bounds in text_blocks(batches, BLOCK_BYTES):
             first, later = settle(runs_of(ids.to_numpy(zero_copy_only=False), data, bounds))
             out = [(p, None, e.tobytes()) for p, e in dealt(first, first["bucket"] % U(parts))]
-            out.append((len(out) % parts, spans_of(later).tobytes(), None))
+            out.append((int(ids[0].as_py()) % parts, spans_of(later).tobytes(), None))
             yield pa.RecordBatch.from_pydict(rows(PACKED, *zip(*out)))
 
     def by_run(table: pa.Table) -> pa.Table:
