@@ -110,7 +110,7 @@ def held_out(id_col: str) -> F.Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, sample_bytes: int = 24 << 20, id_col: str = "doc_id",
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, sample_bytes: int = 16 << 20, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "quality") -> PassageAttention | None:
     """Fit on at most ``sample`` labelled documents and ``sample_bytes`` of their text, none of them held out.
 
@@ -119,17 +119,27 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, sample_bytes:
     labelled = labels.filter(~held_out(id_col) & F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).cast("int").alias("label"))
     chosen = F.broadcast(labelled.orderBy(F.xxhash64(id_col), "label").limit(sample))
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")).join(chosen, id_col).select("text", "label", F.xxhash64(id_col).alias("order"))
-    texts, label, held = [], [], 0
+    texts, label, features, used = [], [], [], 0
     for r in rows.orderBy("order", "label").toLocalIterator():
-        if texts and held + len(r["text"]) > sample_bytes:
+        if label and used + len(r["text"]) > sample_bytes:
             continue
         texts.append(bytes(r["text"]))
         label.append(r["label"])
-        held += len(texts[-1])
-    if not texts:
+        used += len(texts[-1])
+        if sum(map(len, texts)) > BLOCK_BYTES:  # only the features of the sample are held together
+            features.append(text_passages(texts))
+            texts = []
+    if not label:
         return None
-    x, first = passages(np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])])
-    return PassageAttention().fit(x, first, np.array(label, np.float32))
+    if texts:
+        features.append(text_passages(texts))
+    x = np.concatenate([x for x, _ in features])
+    many = np.concatenate([np.diff(first) for _, first in features])
+    return PassageAttention().fit(x, np.r_[0, np.cumsum(many)], np.array(label, np.float32))
+
+
+def text_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return passages(np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])])
 
 
 def score_documents(docs: DataFrame, model: PassageAttention | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

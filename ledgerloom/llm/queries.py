@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, hamming, packing, personal_data, quality, repeats, shards, token_counts
+from ledgerloom.llm import decontamination, hamming, near_duplicates, packing, personal_data, quality, repeats, shards, token_counts
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = quality.score_documents(docs, quality.train(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
