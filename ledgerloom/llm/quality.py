@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,13 +143,28 @@ def text_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return passages(np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])])
 
 
+def block_scores(model: PassageAttention | None, ids: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return model.score(*passages(data, bounds)) if model else np.full(len(ids), 0.5)
+
+
 def score_documents(docs: DataFrame, model: PassageAttention | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row its id and ``score`` between 0 and 1; 0.5 without a classifier."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, bounds in text_blocks(batches, BLOCK_BYTES):
-            score = model.score(*passages(data, bounds)) if model else np.full(len(ids), 0.5)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(score)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(block_scores(model, ids, data, bounds))], ["doc_id", "score"])
 
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     return docs.select(F.col(id_col).cast("long"), text).mapInArrow(scored, "doc_id long, score double")
+
+
+def with_score(docs: DataFrame, model: PassageAttention | None, column: str = "score", text_col: str = "text") -> DataFrame:
+    """``docs`` with the score of each row's text in a new column."""
+
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for held in texts:
+            batch = pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held, pa.binary())], ["row", "text"])
+            yield pd.Series(np.concatenate([block_scores(model, ids, data, bounds) for ids, data, bounds in text_blocks([batch], BLOCK_BYTES)] or [np.zeros(0)]))
+
+    return docs.withColumn(column, score(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))

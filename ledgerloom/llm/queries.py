@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, hamming, near_duplicates, packing, personal_data, quality, repeats, shards, token_counts
+from ledgerloom.llm import decontamination, hamming, main_text, near_duplicates, packing, personal_data, quality, repeats, shards, token_counts
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -76,3 +76,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every crawled page."""
+    found = main_text.extract_main_text(read_table(spark, data_dir, "pages"), column="main")
+    return found.select("page_id", "url", F.col("main").alias("text"), F.length("main").cast("long").alias("n_chars"))
