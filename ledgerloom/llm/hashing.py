@@ -41,7 +41,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def text_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Blocks of whole texts of about ``limit`` bytes: ids, the texts' bytes end to end, and their bounds.
 
-    The first two columns hold ids and binary texts without nulls.  A longer text forms a block alone.
+    The first two columns hold ids and texts; a null is an empty text.  A longer text forms a block alone.
     """
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)

@@ -32,7 +32,7 @@ WORDS, SIMILARITY = 5, 0.8
 COORDINATES, BAND = 96, 4
 #: With so many darts about one set in eight lacks a coordinate and is thrown again at twice the rank.
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 ROUNDS = 4
 #: Chances of at most 0, 1, 2, ... darts in a cell of unit area.
 POISSON = np.cumsum(np.exp(-1) / np.cumprod(np.r_[1.0, np.arange(1, 16)]))

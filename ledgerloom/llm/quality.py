@@ -15,16 +15,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerloom.llm.hashing import text_blocks
 
 PASSAGE = 512
 PAIRS = 256
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 HIDDEN, ATTENTION = 24, 12
 #: Classes of bytes: 0 letters in lower case, 1 capitals, 2 digits, 3 white space, 4 other ASCII, 5 parts of other characters.
 CLASS = np.full(256, 4, np.int64)
@@ -160,11 +160,12 @@ def score_documents(docs: DataFrame, model: PassageAttention | None, id_col: str
 
 def with_score(docs: DataFrame, model: PassageAttention | None, column: str = "score", text_col: str = "text") -> DataFrame:
     """``docs`` with the score of each row's text in a new column."""
+    names = [*docs.columns, column]
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for held in texts:
-            batch = pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held, pa.binary())], ["row", "text"])
-            yield pd.Series(np.concatenate([block_scores(model, ids, data, bounds) for ids, data, bounds in text_blocks([batch], BLOCK_BYTES)] or [np.zeros(0)]))
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column(names.index(text_col))], ["row", "text"])
+            scores = [block_scores(model, *block) for block in text_blocks([texts], BLOCK_BYTES)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], names)
 
-    return docs.withColumn(column, score(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
+    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(column, DoubleType())]))

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-LOCAL: dict[str, str] = {}
+from ledgerloom.session import checkpoint_root
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; where that is unset (local runs), one made for this process."""
-    return (spark.conf.get("spark.checkpoint.dir", None) or LOCAL.setdefault("dir", tempfile.mkdtemp(prefix="ledgerloom-"))).rstrip("/")
+#: Small row groups let tables of large binary values be read in small portions.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps neither repeat it nor depend on lost executors."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
