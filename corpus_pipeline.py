@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, near_duplicates, packing, personal_data, quality
 from ledgerloom.llm.queries import tokenizer_file
-from ledgerloom.llm.storage import shared_folder, stored
+from ledgerloom.llm.storage import stored
+from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import read_table
 
 #: Documents below this score are rejected.
@@ -70,7 +71,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``; each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         path = f"{folder}/{name}"
         stage(spark, docs, sf_dir).write.parquet(path)
