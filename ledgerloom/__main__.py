@@ -12,12 +12,21 @@ from __future__ import annotations
 
 import argparse
 import importlib
+from collections.abc import Callable
+from typing import get_type_hints
 
 from pyspark.sql import SparkSession
 
 from ledgerloom.session import SCALE_SETTINGS, local_session
 
 
+def typed_params(job: Callable, params: dict[str, str]) -> dict:
+    """Text parameters converted to the types that the job's signature declares."""
+    hints = get_type_hints(job)
+    convert = {int: int, float: float, bool: lambda v: v.strip().lower() in ("true", "yes", "1")}
+    return {name: convert.get(hints.get(name), str)(value) for name, value in params.items()}
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="ledgerloom", description="Run one ledgerloom job.")
     ap.add_argument("job", help="module.function below ledgerloom.plans, for example kpis.daily_kpis")
@@ -31,7 +40,7 @@ def main(argv=None) -> None:
 
     module, func = a.job.rsplit(".", 1)
     job = getattr(importlib.import_module(f"ledgerloom.plans.{module}"), func)
-    params = dict(p.split("=", 1) for p in a.param)
+    params = typed_params(job, dict(p.split("=", 1) for p in a.param))
     if a.local:
         spark = local_session()
     else:

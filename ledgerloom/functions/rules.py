@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Email shape: word characters, dots or dashes, an @, a domain with a dot.
-EMAIL_PATTERN = r"^[\w.-]+@[\w.-]+\.\w+$"
+# Email shape: letters, digits, underscores, dots or dashes, an @, a domain with a dot.
+EMAIL_PATTERN = r"^[\p{L}\p{N}_.-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]+$"
 # Russian mobile number: +7 and ten digits.
 PHONE_PATTERN = r"^\+7\d{10}$"
 # Order statuses the shop database knows.

@@ -103,7 +103,7 @@ def top_values(counts: DataFrame, k: int = 5, buckets: int = 64) -> DataFrame:
     at most ``k * buckets`` survivors per column, so no column's values meet in one task.
     """
     order = [F.col("count").desc(), F.col("value").asc()]
-    b = F.abs(F.hash("value")) % buckets
+    b = F.pmod(F.hash("value"), F.lit(buckets))
     local = counts.withColumn("_b", b).withColumn(
         "_r", F.row_number().over(Window.partitionBy("column_name", "_b").orderBy(*order))
     ).where(F.col("_r") <= k)

@@ -7,7 +7,7 @@ unfixable error) -- so the three outputs add up to the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules, text
@@ -51,11 +51,15 @@ def remediate(df: DataFrame) -> DataFrame:
 
 
 def audit_entries(routed: DataFrame, id_cols: list[str]) -> DataFrame:
-    """One entry per fixed or quarantined row, listing the fixes that really changed a value."""
+    """One entry per fixed or quarantined row, listing the fixes that really changed a value.
+
+    ``position`` counts rows that are alike in every column, so that entries of copies can be told apart.
+    """
+    alike = Window.partitionBy(*[c for c in routed.columns if c != "errors"]).orderBy(F.lit(1))
     fixes = F.array_compact(F.array(
         F.when(~F.col("email").eqNullSafe(F.col("_email_before")), F.lit("email_normalized")),
         F.when(~F.col("age").eqNullSafe(F.col("_age_before")), F.lit("age_imputed")),
     ))
     return routed.where(F.col("state") != "clean").select(
-        *id_cols, "errors", fixes.alias("fixes_applied"),
+        *id_cols, F.row_number().over(alike).alias("position"), "errors", fixes.alias("fixes_applied"),
         F.when(F.col("state") == "fixed", "fixed").otherwise("quarantined").alias("outcome"))

@@ -25,8 +25,11 @@ def round_even(c, scale: int, type_: str):
     return F.bround(c, scale).cast(type_)
 
 
-def daily_order_kpis(valid_orders: DataFrame) -> DataFrame:
-    """Order KPIs per ``order_day`` over validated current orders (see ``plans.shop.valid_orders``)."""
+def daily_order_kpis(valid_orders: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Order KPIs per ``order_day`` over validated current orders (see ``plans.shop.valid_orders``).
+
+    ``days`` lists the days to report (``analytics_date``), by default all from the first to the last with orders.
+    """
     per_day = valid_orders.groupBy(F.col("order_day").alias("analytics_date")).agg(
         F.count("*").alias("n"),
         F.sum("total_amount").alias("rev"),
@@ -34,7 +37,7 @@ def daily_order_kpis(valid_orders: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("unique_customers"),
     )
     # the spine comes from the per-day table (one row per active day), not from another pass over orders
-    spine = date_spine(per_day, "analytics_date", "analytics_date")
+    spine = date_spine(per_day, "analytics_date", "analytics_date") if days is None else days
     d = spine.join(per_day, "analytics_date", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     rev = F.coalesce(F.col("rev"), F.lit(0)).cast("decimal(12,2)")
@@ -62,9 +65,9 @@ def daily_ratings(feedback: DataFrame) -> DataFrame:
     )
 
 
-def daily_kpis(valid_orders: DataFrame, feedback: DataFrame) -> DataFrame:
+def daily_kpis(valid_orders: DataFrame, feedback: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Order KPIs per day plus the day's mean customer rating (0 when none)."""
-    kpis = daily_order_kpis(valid_orders)
+    kpis = daily_order_kpis(valid_orders, days)
     rating = daily_ratings(feedback)
     return kpis.join(rating, "analytics_date", "left").select(
         *kpis.columns,

@@ -4,14 +4,15 @@ Plain Parquet has no ``MERGE``.  Tables that change are published as
 snapshots: each load writes a complete new version folder, which becomes
 current once Spark commits it (``publish``), so readers never see a
 half-written table and a failed load leaves the previous version in place.  Fact tables
-use dynamic partition overwrite, so reloading a day or month replaces exactly
-that partition.
+are partitioned; reloading a day or month replaces exactly that partition, also when
+the new result has no rows for it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -139,13 +140,24 @@ def insert_if_absent(existing: DataFrame | None, incoming: DataFrame, keys: list
 
 # --- loads -------------------------------------------------------------------
 
+def replace_partition(df: DataFrame, target: str, partition_col: str, value: str) -> None:
+    """Make ``df`` the whole content of one partition, even when it is empty."""
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={value}")
+
+
 def partitioned_append(spark: SparkSession, df: DataFrame, target: str, partition_col: str, table_name: str,
-                       load_log: str) -> dict:
-    """Write ``df`` partitioned by ``partition_col`` (touched partitions replaced) and log throughput."""
+                       load_log: str, reloaded: Sequence = ()) -> dict:
+    """Write ``df`` partitioned by ``partition_col`` (touched partitions replaced) and log throughput.
+
+    ``reloaded`` names the partitions this load stands for: those without a row in ``df`` become empty.
+    """
     obs = Observation(f"load_{table_name}_{time.time_ns()}")
     started = time.time()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(partition_col).parquet(target)
+    written = df.hint("rebalance", partition_col).observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(partition_col).cast("string")).alias("partitions"))
+    written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target)
+    for value in sorted({str(v) for v in reloaded} - set(obs.get["partitions"])):
+        replace_partition(df.limit(0), target, partition_col, value)
     took = max(time.time() - started, 1e-6)
     rows = obs.get["rows"]
     entry = {"table_name": table_name, "records_loaded": int(rows), "load_duration_seconds": float(took),

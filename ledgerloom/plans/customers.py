@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import rules, text
 from ledgerloom.operators import cleaning, quality, validation
 from ledgerloom.plans.shop import current_customers
+from ledgerloom.sources.incremental import on_day
 from ledgerloom.sources.tables import read_table
 
 FEED_COLUMNS = [
@@ -187,7 +188,7 @@ def top_email_domains(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def join_semi(spark: SparkSession, data_dir: str, day: str = "2024-06-15") -> DataFrame:
     """Customer rows referenced by the day's orders (any version), each once."""
     orders = read_table(spark, data_dir, "shop_orders")
-    keys = orders.where(F.to_date("order_date") == F.lit(day).cast("date")).select("customer_id").where(
+    keys = orders.where(on_day("order_date", day)).select("customer_id").where(
         F.col("customer_id").isNotNull())
     f = _feed(spark, data_dir)
     return f.join(keys, "customer_id", "left_semi").select("customer_id", "feed_date", "email", "city")
@@ -332,7 +333,7 @@ def write_error_remediation(spark: SparkSession, data_dir: str, out_root: str, r
     from ledgerloom.operators import remediation
     routed = remediation.remediate(_feed(spark, data_dir))
     staged = f"{out_root}/_routed/run_date={run_date}"
-    routed.write.mode("overwrite").partitionBy("state").parquet(staged)
+    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("state").parquet(staged)
     back = spark.read.parquet(staged)
     out_cols = [c for c in back.columns if not c.startswith("_")]
     back.where(F.col("state").isin("clean", "fixed")).select(*out_cols).write.mode("overwrite").parquet(

@@ -39,10 +39,11 @@ def run_increment(spark: SparkSession, source: DataFrame, marks: MarkStore, sour
     mark = marks.get(source_name)
     taken = extract_since_mark(visible_before(source, run_date), column, mark)
     path = f"{target_root.rstrip('/')}/run_date={run_date.isoformat()}"
-    stats = taken.agg(F.count("*").alias("n"), F.max(column).alias("m")).first()
-    if stats["n"] == 0:
+    if taken.isEmpty():
         return 0
     taken.write.mode("overwrite").parquet(path)
+    # from the written rows: more may have reached the source meanwhile
+    stats = spark.read.parquet(path).agg(F.count("*").alias("n"), F.max(column).alias("m")).first()
     marks.set(source_name, stats["m"], run_date)
     return int(stats["n"])
 

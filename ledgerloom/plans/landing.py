@@ -111,11 +111,11 @@ def _fld(i):
 
 
 CONVERT_TYPES_SQL = f"""
-select file_name, line_no, try_cast(try_cast({_fld(0)} as decimal(38,10)) as bigint) customer_id, {_fld(3)} email,
+select file_name, line_no, case when regexp_full_match({_fld(0)}, '[+-]?[0-9]+([.]0+)?') then try_cast(try_cast({_fld(0)} as decimal(38,10)) as bigint) end customer_id, {_fld(3)} email,
   coalesce(try_strptime({_fld(5)}, '%Y-%m-%d'), try_strptime({_fld(5)}, '%d/%m/%Y'), try_strptime({_fld(5)}, '%d.%m.%Y'), try_strptime({_fld(5)}, '%Y/%m/%d'))::date registration_date,
   coalesce(try_strptime({_fld(6)}, '%Y-%m-%d'), try_strptime({_fld(6)}, '%d/%m/%Y'), try_strptime({_fld(6)}, '%d.%m.%Y'), try_strptime({_fld(6)}, '%Y/%m/%d'))::date last_purchase_date,
-  try_cast(try_cast({_fld(7)} as decimal(38,10)) as int) total_purchases, try_cast({_fld(8)} as decimal(12,2)) total_amount_spent,
-  try_cast({_fld(9)} as int) age, {_fld(10)} city
+  case when regexp_full_match({_fld(7)}, '[+-]?[0-9]+([.]0+)?') then try_cast(try_cast({_fld(7)} as decimal(38,10)) as int) end total_purchases, try_cast({_fld(8)} as decimal(12,2)) total_amount_spent,
+  case when regexp_full_match({_fld(9)}, '[+-]?[0-9]+([.]0+)?') then try_cast(try_cast({_fld(9)} as decimal(38,10)) as int) end age, {_fld(10)} city
 from {_CUST_LINES}
 """
 

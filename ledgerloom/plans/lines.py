@@ -69,7 +69,8 @@ def orders_monthly_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_orders_monthly(spark: SparkSession, data_dir: str, lines_path: str, monthly_path: str) -> None:
     """Write the enriched line table and the monthly table."""
     lines = enriched_lines(_items(spark, data_dir))
-    lines.write.mode("overwrite").partitionBy("order_year", "order_month").parquet(lines_path)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "order_year", "order_month").parquet(lines_path)
     monthly_totals(spark.read.parquet(lines_path)).write.mode("overwrite").parquet(monthly_path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import rules, text
 from ledgerloom.operators import quality, validation
 from ledgerloom.operators.keys import dedupe
-from ledgerloom.plans.shop import ORDER_COLUMNS, current_orders
+from ledgerloom.plans.shop import ORDER_COLUMNS, RULE_COLUMNS, current_orders
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import read_table
 
@@ -143,7 +143,7 @@ def quality_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total, mean, range, upper median and population deviation of current order amounts."""
-    x = current_orders(_orders(spark, data_dir).select(*ORDER_COLUMNS)).select("total_amount").where(
+    x = current_orders(_orders(spark, data_dir).select("order_id", "total_amount", "updated_at")).select("total_amount").where(
         F.col("total_amount").isNotNull())
     upper_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_amount DESC)")
     return x.agg(
@@ -167,7 +167,7 @@ def window_closed(spark: SparkSession, data_dir: str, start: str = "2024-03-01 0
 
 def rfm_segments(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01") -> DataFrame:
     """Recency, frequency and monetary quintile scores and a segment per customer."""
-    o = current_orders(_orders(spark, data_dir).select(*ORDER_COLUMNS)).where(
+    o = current_orders(_orders(spark, data_dir).select(*RULE_COLUMNS)).where(
         F.col("customer_id").isNotNull() & (F.col("total_amount") > 0)
         & ~rules.ok(text.lower_strip(F.col("status")) == "cancelled"))
     per = o.groupBy("customer_id").agg(
@@ -178,11 +178,10 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01")
     qs = [0.2, 0.4, 0.6, 0.8]
     cuts = per.agg(F.percentile("recency_days", qs).alias("r"), F.percentile("frequency", qs).alias("f"),
                    F.percentile(F.col("monetary").cast("double"), qs).alias("m")).first()
-    if cuts["r"] is None:
-        return per.select("customer_id").withColumn("x", F.lit(1)).where("false").drop("x")
+    cuts = {name: cuts[name] or [] for name in ("r", "f", "m")}  # without customers there is nothing to score
 
     def below(c, points):
-        return sum((F.lit(float(p)) < F.col(c).cast("double")).cast("int") for p in points)
+        return sum(((F.lit(float(p)) < F.col(c).cast("double")).cast("int") for p in points), F.lit(0))
 
     s = per.withColumns({
         "r_score": (5 - below("recency_days", cuts["r"])).cast("int"),
@@ -201,7 +200,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01")
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals against what the latest payment versions collected."""
     from ledgerloom.operators.keys import latest_per_key
-    o = current_orders(_orders(spark, data_dir).select(*ORDER_COLUMNS)).select("order_id", "total_amount")
+    o = current_orders(_orders(spark, data_dir).select("order_id", "total_amount", "updated_at"))
     p = latest_per_key(read_table(spark, data_dir, "payments"), ["payment_id"], ["updated_at"])
     paid = p.where(F.lower(F.col("status")) == "completed").groupBy("order_id").agg(F.sum("amount").alias("_paid"))
     j = o.join(paid, "order_id", "left")
@@ -214,7 +213,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 90th percentile of order amounts per month (rank error about 1/accuracy)."""
-    o = current_orders(_orders(spark, data_dir).select(*ORDER_COLUMNS)).where(F.col("total_amount") > 0)
+    o = current_orders(_orders(spark, data_dir).select(*RULE_COLUMNS)).where(F.col("total_amount") > 0)
     q = o.groupBy(F.date_format("order_date", "yyyy-MM").alias("month")).agg(
         F.percentile_approx("total_amount", [0.25, 0.5, 0.75, 0.9], accuracy).alias("q"))
     return q.select("month", *[F.col("q")[i].cast("decimal(10,2)").alias(n) for i, n in

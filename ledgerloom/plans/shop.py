@@ -20,6 +20,10 @@ ORDER_COLUMNS = [
 ]
 
 
+#: What the order rules and the daily figures read; long address texts stay in the scan.
+RULE_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status", "payment_method", "updated_at"]
+
+
 def current_orders(orders: DataFrame) -> DataFrame:
     """Latest version of every order (exact copies collapse to one row)."""
     return latest_per_key(orders, ["order_id"], ["updated_at"])
@@ -31,7 +35,7 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     Valid means a customer is set, ``0 <= total_amount <= 1,000,000`` and the
     status is a known one.  Adds ``order_day``.
     """
-    cur = current_orders(orders.select(*ORDER_COLUMNS)).withColumn("status", text.lower_strip(F.col("status")))
+    cur = current_orders(orders.select(*RULE_COLUMNS)).withColumn("status", text.lower_strip(F.col("status")))
     return cur.where(
         F.col("customer_id").isNotNull()
         & F.col("total_amount").between(0, 1_000_000)

@@ -14,6 +14,7 @@ from ledgerloom.operators import reporting, scd2, warehouse
 from ledgerloom.operators.keys import latest_per_key
 from ledgerloom.plans.shop import valid_orders
 from ledgerloom.session import checkpoint_root
+from ledgerloom.sources.incremental import on_day
 from ledgerloom.sources.tables import read_table
 
 CUSTOMER_TRACKED = ["city", "country", "email", "phone"]
@@ -228,7 +229,7 @@ def revenue_by_historic_city(spark: SparkSession, data_dir: str, year: int = 202
     return f.groupBy("city").agg(
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
-        F.bround(F.avg("total_amount"), 2).cast("decimal(12,2)").alias("avg_line_amount"))
+        F.bround(F.sum("total_amount") / F.count("total_amount"), 2).cast("decimal(12,2)").alias("avg_line_amount"))
 
 
 def top_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -395,7 +396,7 @@ def load_business_day(spark: SparkSession, data_dir: str, warehouse_root: str, d
 
     prod_root = f"{root}/dim_products"
     pcur = warehouse.read_current(spark, prod_root)
-    day_files = files.where(F.to_date("file_modified") == F.lit(d))
+    day_files = files.where(on_day("file_modified", d))
     if pcur is None:
         pcur = product_dimension(files.where(F.to_date("file_modified") < F.lit(d)))
     prod_cols = ["product_id", "product_name", "category", "price", "subcategory", "cost", "effective_date",
@@ -415,21 +416,19 @@ def load_business_day(spark: SparkSession, data_dir: str, warehouse_root: str, d
     kpi_root = f"{root}/daily_business_analytics"
     orders = read_table(spark, data_dir, "shop_orders")
     vo = valid_orders(orders)
+    this_day = spark.range(1).select(F.lit(d).alias("analytics_date"))
     day_kpis = reporting.daily_kpis(vo.where(F.col("order_day") == F.lit(d)),
-                                    read_table(spark, data_dir, "feedback"))
+                                    read_table(spark, data_dir, "feedback"), days=this_day)
     kpis = warehouse.upsert(warehouse.read_current(spark, kpi_root), day_kpis, ["analytics_date"],
                             refreshed_at=dt.datetime.now())
     kpi_path = warehouse.publish(spark, kpis, kpi_root)
 
-    cand = order_fact_candidates(orders.where(F.to_date("order_date") == F.lit(d)),
+    cand = order_fact_candidates(orders.where(on_day("order_date", d)),
                                  read_table(spark, data_dir, "order_items"),
                                  spark.read.parquet(cust_path), spark.read.parquet(prod_path))
-    facts = order_facts(cand).withColumn("order_date", F.lit(d))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    facts.write.mode("overwrite").partitionBy("order_date").parquet(f"{root}/fact_orders")
-    cand.where(F.col("reject_reason").isNotNull()).withColumn("order_date", F.lit(d)).select(
-        "item_id", "order_id", "customer_id", "product_id", "reject_reason", "order_date").write.mode(
-        "overwrite").partitionBy("order_date").parquet(f"{root}/fact_orders_rejected")
+    warehouse.replace_partition(order_facts(cand), f"{root}/fact_orders", "order_date", day)
+    rejected = cand.where(F.col("reject_reason").isNotNull()).select("item_id", "order_id", "customer_id", "product_id", "reject_reason")
+    warehouse.replace_partition(rejected, f"{root}/fact_orders_rejected", "order_date", day)
     return {"dim_customers": cust_path, "dim_products": prod_path, "daily_business_analytics": kpi_path,
             "fact_orders": f"{root}/fact_orders"}
 

@@ -9,6 +9,7 @@ cluster deployment can reuse them through ``spark-defaults.conf``.
 from __future__ import annotations
 
 import tempfile
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -41,16 +42,18 @@ def local_session(app: str = "ledgerloom", cores: str = "*", partitions: int = 8
     return spark
 
 
+@lru_cache(maxsize=1)
+def _own_root() -> str:
+    return tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names a shared file system folder and is used as
-    is.  Only when it is unset (local runs and tests) a fresh folder is made.
+    is.  Only when it is unset (local runs and tests) one is made for this process.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _own_root()
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -23,9 +23,10 @@ def body_records(body: Column, record_schema: str = USER_RECORD) -> Column:
     as_array = F.from_json(body, f"array<{record_schema}>")
     wrapped = F.from_json(body, f"struct<data:array<{record_schema}>,items:array<{record_schema}>>")
     single = F.array(F.from_json(body, record_schema))
-    has_list = F.get_json_object(body, "$.data").isNotNull() | F.get_json_object(body, "$.items").isNotNull()
+    holds = lambda name: F.try_variant_get(F.try_parse_json(body), f"$.{name}", "array<variant>").isNotNull()
     return (F.when(lead == "[", as_array)
-            .when((lead == "{") & has_list, F.coalesce(wrapped["data"], wrapped["items"]))
+            .when((lead == "{") & holds("data"), wrapped["data"])
+            .when((lead == "{") & holds("items"), wrapped["items"])
             .when(lead == "{", single))
 
 

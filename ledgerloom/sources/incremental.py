@@ -6,9 +6,10 @@ into the Parquet scan (``PushedFilters``) and skips row groups by statistics.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,13 @@ def _ts(value, dtype: T.DataType):
     return lit.cast(dtype.simpleString()) if isinstance(value, str) else lit
 
 
+def on_day(column: str, day: dt.date | str) -> Column:
+    """Whether a timestamp lies on ``day``, as a range that reaches the scan."""
+    start = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    return (F.col(column) >= F.lit(dt.datetime.combine(start, dt.time()))) & (
+        F.col(column) < F.lit(dt.datetime.combine(start + dt.timedelta(days=1), dt.time())))
+
+
 def closed_window(df: DataFrame, column: str, start, end) -> DataFrame:
     """``start <= column <= end``."""
     t = df.schema[column].dataType

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import reporting, warehouse
-from ledgerloom.plans.shop import ORDER_COLUMNS, valid_orders
+from ledgerloom.plans.shop import RULE_COLUMNS, valid_orders
 from ledgerloom.plans.web import daily_web_metrics, unique_events
 
 
@@ -45,13 +45,13 @@ ORDER_KPI_COLUMNS = ["analytics_date", "total_orders", "total_revenue", "avg_ord
 
 def order_kpis_for_days(landed_rows: DataFrame, days: DataFrame) -> DataFrame:
     """Order KPIs of the given days from the landed order versions (zero rows for days left empty)."""
-    vo = valid_orders(landed_rows.select(*ORDER_COLUMNS))
-    k = reporting.daily_order_kpis(vo)
-    j = days.join(k, "analytics_date", "left")
-    z = lambda c, t: F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c)
-    return j.select("analytics_date", z("total_orders", "bigint"), z("total_revenue", "decimal(12,2)"),
-                    z("avg_order_value", "decimal(10,2)"),
-                    *[z(c, "bigint") for c in ORDER_KPI_COLUMNS[4:]])
+    return reporting.daily_order_kpis(valid_orders(landed_rows), days).select(*ORDER_KPI_COLUMNS)
+
+
+def versions_for_days(landed: DataFrame, days: list) -> DataFrame:
+    """All versions of the orders that have one on these days: a later version may lie on another day."""
+    known = landed.where(F.col("order_day").isin(days)).select("order_id").distinct()
+    return landed.join(known, "order_id", "left_semi")
 
 
 def stream_order_kpis(spark: SparkSession, landing: str, schema, target_root: str, checkpoint: str,
@@ -62,14 +62,16 @@ def stream_order_kpis(spark: SparkSession, landing: str, schema, target_root: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("order_day", F.to_date("order_date"))
-        # one file per day and batch: the landed table stays free of small files
-        rows.repartition("order_day").write.mode("overwrite").partitionBy("order_day").parquet(
+        # few files per day and batch, and a large day is written by several tasks
+        rows.hint("rebalance", "order_day").write.mode("overwrite").partitionBy("order_day").parquet(
             f"{landed}/batch_id={batch_id}")
-        days = _touched(rows, "order_day")
-        if not days:
+        if rows.isEmpty():
             return
+        versions = spark.read.parquet(landed).select(*RULE_COLUMNS, "order_day")
+        # the days of earlier versions, too: an order may have moved away from them
+        days = _touched(versions.join(rows.select("order_id").distinct(), "order_id", "left_semi"), "order_day")
         day_df = spark.createDataFrame([(d,) for d in days], "analytics_date date")
-        fresh = order_kpis_for_days(_landed_days(spark, landed, "order_day", days), day_df)
+        fresh = order_kpis_for_days(versions_for_days(versions, days), day_df)
         kpis = warehouse.upsert(warehouse.read_current(spark, kpi_root), fresh, ["analytics_date"],
                                 refreshed_at=dt.datetime.now())
         warehouse.publish(spark, kpis, kpi_root)
@@ -99,7 +101,7 @@ def stream_web_metrics(spark: SparkSession, landing: str, schema, target_root: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = unique_events(batch).withColumn("event_day", F.to_date("event_timestamp"))
-        rows.repartition("event_day").write.mode("overwrite").partitionBy("event_day").parquet(
+        rows.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(
             f"{landed}/batch_id={batch_id}")
         days = _touched(rows, "event_day")
         if not days:
