@@ -29,3 +29,20 @@ def test_exact_dedupe_across_restarts(spark):
 
 def test_bounded_dedupe_within_delay(spark):
     assert _run(spark, bounded=True) == ["e1", "e2", "e3"]
+
+
+def test_an_order_that_changes_day_counts_once(spark, tmp_path):
+    import datetime as dt
+
+    from ledgerloom.streaming import upserts
+
+    schema = "order_id long, customer_id long, order_date timestamp_ntz, total_amount double, status string, payment_method string, updated_at timestamp_ntz"
+    landing, target = tmp_path / "landing", str(tmp_path / "out")
+    versions = [(1, 7, dt.datetime(2024, 1, 1), 5.0, "pending", "card", dt.datetime(2024, 1, 1)),
+                (1, 7, dt.datetime(2024, 1, 3), 5.0, "shipped", "card", dt.datetime(2024, 1, 3))]
+    for row in versions:
+        df = spark.createDataFrame([row], schema)
+        df.write.mode("append").parquet(str(landing))
+        upserts.stream_order_kpis(spark, str(landing), df.schema, target, str(tmp_path / "checkpoint"))
+    got = upserts.current_order_kpis(spark, target).where("total_orders > 0").collect()
+    assert [(r["analytics_date"], r["total_orders"]) for r in got] == [(dt.date(2024, 1, 3), 1)]
