@@ -87,3 +87,8 @@ def map_values(c: Column, mapping: dict) -> Column:
         return c
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     return F.coalesce(F.try_element_at(lookup, c), c)
+
+
+def clock_time(c: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss``, with a space or a ``T`` in the middle, as a timestamp; other text gives null."""
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"), c.try_cast("timestamp_ntz"))

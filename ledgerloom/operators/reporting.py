@@ -25,6 +25,12 @@ def round_even(c, scale: int, type_: str):
     return F.bround(c, scale).cast(type_)
 
 
+def share(part, whole, scale: int = 4):
+    """``part / whole`` of two counts, rounded half-even; null when ``whole`` is 0."""
+    ratio = part.cast("decimal(20,0)") / F.nullif(whole, F.lit(0)).cast("decimal(20,0)")
+    return round_even(ratio, scale, f"decimal({scale + 1},{scale})")
+
+
 def daily_order_kpis(valid_orders: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Order KPIs per ``order_day`` over validated current orders (see ``plans.shop.valid_orders``).
 

@@ -4,6 +4,8 @@ raw staging and document normalisation."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from pyspark.sql import types as T
 from ledgerloom.operators import warehouse
 from ledgerloom.operators.keys import latest_per_key
 from ledgerloom.sources import sinks
-from ledgerloom.sources.incremental import MarkStore, extract_since_mark
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.incremental import MarkStore, closed_window, extract_since_mark
+from ledgerloom.sources.tables import read_table, scan
 
 SOURCE_TABLES = ["customer_feed", "shop_orders", "order_items", "product_files", "deliveries", "feedback", "payments",
                  "web_events", "api_pages", "file_lines", "task_runs"]
@@ -169,3 +171,25 @@ PAYMENTS_CURRENT_MERGE_SQL = f"""
 select * exclude (run_date) from ({WATERMARK_INCREMENTAL_EXTRACT_SQL})
 qualify row_number() over (partition by payment_id order by updated_at desc) = 1
 """
+
+
+def scan_table(spark: SparkSession, data_dir: str, table: str = "payments",
+               columns: Sequence[str] = ("payment_id", "order_id", "amount", "status", "updated_at", "discount"),
+               time_column: str = "updated_at", start: str = "2024-06-01 00:00:00", end: str = "2024-06-30 23:59:59.999999",
+               condition: str = "amount >= 1000", order_by: Sequence[str] = ("updated_at", "payment_id"),
+               limit: int | None = None) -> DataFrame:
+    """Large payment versions of one month, by column list, time window, condition and order.
+
+    Column names that the table lacks are logged as a warning and left out.
+    """
+    rows = closed_window(read_table(spark, data_dir, table), time_column, start, end)
+    found, missing = scan(rows, columns, F.expr(condition), order_by, limit)
+    if missing:
+        logging.getLogger(__name__).warning("%s has no columns %s", table, ", ".join(missing))
+    return found
+
+
+SCAN_TABLE_SQL = """
+select payment_id, order_id, amount, status, updated_at from payments
+where updated_at between timestamp '2024-06-01 00:00:00' and timestamp '2024-06-30 23:59:59.999999' and amount >= 1000
+"""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import reporting
-from ledgerloom.plans.shop import load_valid_orders
+from ledgerloom.plans.shop import RULE_COLUMNS, load_valid_orders, passing_order_rules
 from ledgerloom.sources.tables import read_table
 
 
@@ -263,3 +263,48 @@ select cohort_month, month_offset, cohort_size, active_customers,
   cast({half_even_ratio_sql('active_customers * 10000', 'cohort_size')} / 10000 as decimal(5,4)) retention
 from g join s using (cohort_month)
 """
+
+
+def restated_kpis(orders: DataFrame, published_at: str = "9 hours") -> DataFrame:
+    """First published and final orders and revenue per day.
+
+    The figures of a day are published ``published_at`` into the next day.  A version of an order stands
+    in them when it was written before that moment and the order's next version was not; it stands in the
+    final figures when no version follows.  So one pass over each order's versions gives both.
+    """
+    versions = orders.select(*RULE_COLUMNS).dropDuplicates(["order_id", "updated_at"])
+    following = F.lead("updated_at").over(Window.partitionBy("order_id").orderBy("updated_at"))
+    rows = passing_order_rules(versions.withColumn("_next", following))
+    moment = F.date_add("order_day", 1).cast("timestamp_ntz") + F.expr(f"interval {published_at}")
+    first = (F.col("updated_at") < moment) & (F.col("_next").isNull() | (F.col("_next") >= moment))
+    rows = rows.withColumns({"_first": first, "_final": F.col("_next").isNull()}).where("_first or _final")
+    revenue = lambda flag: F.coalesce(F.sum(F.when(F.col(flag), F.col("total_amount"))), F.lit(0)).cast("decimal(22,2)")
+    days = rows.groupBy(F.col("order_day").alias("analytics_date")).agg(
+        F.count_if("_first").alias("first_orders"), F.count_if("_final").alias("final_orders"),
+        revenue("_first").alias("first_revenue"), revenue("_final").alias("final_revenue"))
+    return days.select(
+        "analytics_date", "first_orders", "final_orders", (F.col("final_orders") - F.col("first_orders")).alias("orders_change"),
+        "first_revenue", "final_revenue", (F.col("final_revenue") - F.col("first_revenue")).cast("decimal(22,2)").alias("revenue_change"))
+
+
+def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's orders and revenue moved between the next morning and now."""
+    return restated_kpis(read_table(spark, data_dir, "shop_orders"))
+
+
+KPI_RESTATEMENT_SQL = """
+with r as (select distinct order_id, customer_id, order_date, total_amount, updated_at,
+    lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) st, cast(order_date as date) d from shop_orders),
+seen as (select distinct d, cast(d as timestamp) + interval 33 hour cut from r),
+early as (select seen.d analytics_date, r.* from seen join r on r.updated_at < seen.cut and r.order_id in (select order_id from r q where q.d = seen.d)
+  qualify row_number() over (partition by seen.d, r.order_id order by r.updated_at desc) = 1),
+late as (select * from r qualify row_number() over (partition by order_id order by updated_at desc) = 1),
+a as (select d analytics_date, count(*) n, sum(total_amount) s from early where d = analytics_date and customer_id is not null
+  and total_amount between 0 and 1000000 and st in ('pending','processing','shipped','delivered','cancelled') group by 1),
+b as (select d analytics_date, count(*) n, sum(total_amount) s from late where customer_id is not null
+  and total_amount between 0 and 1000000 and st in ('pending','processing','shipped','delivered','cancelled') group by 1)
+select analytics_date, coalesce(a.n, 0) first_orders, coalesce(b.n, 0) final_orders, coalesce(b.n, 0) - coalesce(a.n, 0) orders_change,
+  cast(coalesce(a.s, 0) as decimal(22,2)) first_revenue, cast(coalesce(b.s, 0) as decimal(22,2)) final_revenue,
+  cast(coalesce(b.s, 0) - coalesce(a.s, 0) as decimal(22,2)) revenue_change
+from a full join b using (analytics_date)
+"""

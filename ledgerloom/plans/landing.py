@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning, quality, scd2, transforms
+from ledgerloom.operators.keys import latest_per_key
+from ledgerloom.plans.warehouse import version_integrity
 from ledgerloom.sources import lines as landed
 from ledgerloom.sources.tables import read_table
 
@@ -79,18 +81,17 @@ SCD_TRACKED = ["customer_name", "email", "phone", "city", "country"]
 
 
 def customer_csv_batches(lines: DataFrame) -> DataFrame:
-    """One row per customer and landed file: the last line of that customer in the file."""
+    """One row per customer and batch: the customer's last line in the last file.  Files landed at one time are one batch."""
     rows = customer_csv_rows(lines).withColumn("customer_id", F.col("customer_id").try_cast("bigint")).where(
         F.col("customer_id").isNotNull())
     rows = rows.withColumn("customer_name", F.nullif(F.concat_ws(" ", "first_name", "last_name"), F.lit("")))
-    w = ["customer_id", "file_modified", "file_name"]
-    from ledgerloom.operators.keys import latest_per_key
-    return latest_per_key(rows.select(*w, "line_no", *SCD_TRACKED), w, ["line_no"])
+    return latest_per_key(rows.select("customer_id", "file_modified", "file_name", "line_no", *SCD_TRACKED),
+                          ["customer_id", "file_modified"], ["file_name", "line_no"])
 
 
 def scd2_timestamp_dimension(lines: DataFrame) -> DataFrame:
     """Customer versions with timestamp validity after all landed batches."""
-    v = scd2.replay(customer_csv_batches(lines), "customer_id", ["file_modified", "file_name"], F.col("file_modified"),
+    v = scd2.replay(customer_csv_batches(lines), "customer_id", ["file_modified"], F.col("file_modified"),
                     SCD_TRACKED, scd2.Validity("valid_from", "valid_to", by_day=False), null_as_empty=False)
     return v.select("customer_id", *SCD_TRACKED, "valid_from", "valid_to", "is_current")
 
@@ -100,6 +101,16 @@ def scd2_timestamp_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2_timestamp_dimension(_lines(spark, data_dir))
 
 
+def timestamp_integrity(dim: DataFrame) -> DataFrame:
+    """Versions, current versions and overlaps per customer of any dimension with timestamp validity."""
+    return version_integrity(dim, "customer_id", F.col("valid_from"), F.col("valid_to"))
+
+
+def scd2_timestamp_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integrity of the customer dimension from the landed batches."""
+    return timestamp_integrity(scd2_timestamp_load(spark, data_dir))
+
+
 # DuckDB statements of the same results, used by the tests.
 _CUST_LINES = """(select file_name, file_modified, line_no, string_split(line, ',') f from file_lines
   where starts_with(file_name, 'landing/customers/') and ends_with(file_name, '.csv') and line_no > 1 and line <> ''
@@ -123,7 +134,7 @@ from {_CUST_LINES}
 def load_customer_batches(spark: SparkSession, data_dir: str, staging_path: str, dim_root: str, log_path: str) -> list[dict]:
     """Operational form of the timestamp dimension load, one landed batch at a time.
 
-    For each customer file in (modified, name) order: overwrite the staging
+    For each batch in the order of its time: overwrite the staging
     table with the batch, apply it to the current dimension, publish the
     result as a new snapshot and append rows and duration to the load log.
     Rerunning the same batches adds no versions.
@@ -131,13 +142,13 @@ def load_customer_batches(spark: SparkSession, data_dir: str, staging_path: str,
     import datetime as dt
     from ledgerloom.operators import warehouse
     batches = customer_csv_batches(_lines(spark, data_dir))
-    order = [tuple(r) for r in batches.select("file_modified", "file_name").distinct()
-             .orderBy("file_modified", "file_name").collect()]
+    order = batches.groupBy("file_modified").agg(F.array_join(F.array_sort(F.collect_set("file_name")), ",").alias("files")).orderBy(
+        "file_modified").collect()
     log = []
     validity = scd2.Validity("valid_from", "valid_to", by_day=False)
-    for modified, name in order:
+    for modified, names in order:
         started = time.time()
-        batch = batches.where((F.col("file_name") == name) & (F.col("file_modified") == F.lit(modified)))
+        batch = batches.where(F.col("file_modified") == F.lit(modified))
         batch.select("customer_id", *SCD_TRACKED).write.mode("overwrite").parquet(staging_path)
         staged = spark.read.parquet(staging_path)
         current = warehouse.read_current(spark, dim_root)
@@ -146,7 +157,7 @@ def load_customer_batches(spark: SparkSession, data_dir: str, staging_path: str,
         warehouse.publish(spark, new_dim, dim_root)
         s = stats.first()
         rows = s["inserted"] + s["updated"] + s["unchanged"]
-        entry = {"batch": name, "batch_time": modified, "rows": rows, "inserted": s["inserted"],
+        entry = {"batch": names, "batch_time": modified, "rows": rows, "inserted": s["inserted"],
                  "updated": s["updated"], "duration_seconds": time.time() - started, "loaded_at": dt.datetime.now()}
         log.append(entry)
     if log:
@@ -181,16 +192,16 @@ with l as (select file_name, file_modified, line_no, string_split(line, ',') f f
 r as (select file_name, file_modified, line_no, try_cast({_f(1)} as bigint) customer_id,
   nullif(concat_ws(' ', {_f(2)}, {_f(3)}), '') customer_name, {_f(4)} email, {_f(5)} phone, {_f(11)} city, {_f(12)} country from l),
 b as (select * from r where customer_id is not null
-  qualify row_number() over (partition by customer_id, file_modified, file_name order by line_no desc) = 1),
+  qualify row_number() over (partition by customer_id, file_modified order by file_name desc, line_no desc) = 1),
 c as (select *, lag(file_modified) over w is null first_row,
   (lag(customer_name) over w is distinct from customer_name) or (lag(email) over w is distinct from email)
   or (lag(phone) over w is distinct from phone) or (lag(city) over w is distinct from city)
   or (lag(country) over w is distinct from country) chg
-  from b window w as (partition by customer_id order by file_modified, file_name)),
+  from b window w as (partition by customer_id order by file_modified)),
 v as (select * from c where first_row or chg)
 select customer_id, customer_name, email, phone, city, country, file_modified valid_from,
-  lead(file_modified) over (partition by customer_id order by file_modified, file_name) valid_to,
-  lead(file_modified) over (partition by customer_id order by file_modified, file_name) is null is_current
+  lead(file_modified) over (partition by customer_id order by file_modified) valid_to,
+  lead(file_modified) over (partition by customer_id order by file_modified) is null is_current
 from v
 """
 
@@ -203,3 +214,12 @@ select n as rows, case when n = 0 then 0.0 else nn / (10.0 * n) end completeness
   0.4 * (case when n = 0 then 0.0 else nn / (10.0 * n) end) + 0.6 * (case when n = 0 then 0.0 else d / n end) quality_score
 from a, d
 """
+
+SCD2_TIMESTAMP_INTEGRITY_SQL = f"""
+with d as (select *, row_number() over () i from ({SCD2_TIMESTAMP_LOAD_SQL})),
+o as (select a.customer_id, count(*) n from d a join d b on a.customer_id = b.customer_id and a.i < b.i
+  and a.valid_from < coalesce(b.valid_to, timestamp '9999-12-31') and b.valid_from < coalesce(a.valid_to, timestamp '9999-12-31') group by 1)
+select customer_id, count(*) versions, count(*) filter (where is_current) current_versions, coalesce(max(o.n), 0) "overlaps",
+  count(*) filter (where is_current) = 1 and coalesce(max(o.n), 0) = 0 ok
+from d left join o using (customer_id) group by customer_id
+"""

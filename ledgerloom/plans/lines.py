@@ -110,9 +110,12 @@ def impute_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute(p, {"price": "median", "cost": "mean", "category": "mode"})
 
 
-def scan_recent_files(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31 23:59:59", days: int = 7,
-                      limit: int = 3) -> DataFrame:
-    """Rows of the newest ``limit`` product files changed in the last ``days``; newest file wins per product."""
+def scan_recent_files(spark: SparkSession, data_dir: str, as_of: str | None = None, days: int = 7,
+                      limit: int = 5) -> DataFrame:
+    """Rows of the newest ``limit`` product files changed in the last ``days``; newest file wins per product.
+
+    Without ``as_of`` the days end with the newest file.
+    """
     from ledgerloom.sources.files import recent_files_rows
     return recent_files_rows(read_table(spark, data_dir, "product_files"), as_of, days, limit)
 
@@ -211,8 +214,9 @@ union all select 'products_7d', c.category, cast(count(distinct w.product_id) as
 """
 
 SCAN_RECENT_FILES_SQL = """
-with w as (select * from product_files where file_modified > timestamp '2024-12-24 23:59:59' and file_modified <= timestamp '2024-12-31 23:59:59'),
-f as (select distinct file_name, file_modified from w order by file_modified desc, file_name desc limit 3),
+with m as (select max(file_modified) t from product_files),
+w as (select p.* from product_files p, m where file_modified > m.t - interval 7 day),
+f as (select distinct file_name, file_modified from w order by file_modified desc, file_name desc limit 5),
 t as (select w.* from w join f using (file_name, file_modified))
 select * from t qualify row_number() over (partition by product_id order by file_modified desc, file_name desc) = 1
 """

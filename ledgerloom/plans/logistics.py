@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
-from ledgerloom.operators import cleaning, quality
+from ledgerloom.operators import cleaning, quality, reporting, warehouse
+from ledgerloom.operators.keys import latest_per_key
 from ledgerloom.sources.incremental import rows_after_mark
 from ledgerloom.sources.tables import read_table
 
@@ -78,3 +79,43 @@ select courier_id, "month", count(*) deliveries, count(*) filter (where ok) deli
   avg(dur) filter (where ok and dur >= 0) avg_minutes
 from e group by 1, 2
 """
+
+
+def courier_days(deliveries: DataFrame, windows: DataFrame) -> DataFrame:
+    """Deliveries per courier and pickup day, and how many came after the time promised last."""
+    promises = latest_per_key(windows.select("order_id", "promised_at", "promised_until"), ["order_id"], ["promised_at"])
+    d = deliveries.select("delivery_id", "order_id", "courier_id", "pickup_time", "delivery_time", "status").dropDuplicates(["delivery_id"])
+    d = d.join(promises.select("order_id", "promised_until"), "order_id", "left").select(
+        "courier_id", F.to_date(text.clock_time(F.col("pickup_time"))).alias("day"),
+        (text.lower_strip(F.col("status")) == "delivered").alias("_ok"),
+        text.clock_time(F.col("delivery_time")).alias("_at"), "promised_until")
+    timed = F.col("_ok") & F.col("_at").isNotNull() & F.col("promised_until").isNotNull()
+    g = d.groupBy("courier_id", "day").agg(
+        F.count("*").alias("deliveries"), F.count_if("_ok").alias("delivered"), F.count_if(timed).alias("timed"),
+        F.count_if(timed & (F.col("_at") > F.col("promised_until"))).alias("late"))
+    return g.withColumn("late_share", reporting.share(F.col("late"), F.col("timed")))
+
+
+def courier_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per courier and day with the share that came later than promised."""
+    return courier_days(_deliveries(spark, data_dir), read_table(spark, data_dir, "delivery_windows"))
+
+
+def write_courier_daily_load(spark: SparkSession, data_dir: str, target: str, day: str) -> None:
+    """Load one day into the table at ``target``; what the table held for that day is replaced."""
+    of_day = _deliveries(spark, data_dir).where(F.col("pickup_time").startswith(day))
+    rows = courier_days(of_day, read_table(spark, data_dir, "delivery_windows")).where(F.col("day") == F.lit(day).cast("date"))
+    warehouse.replace_partition(rows, target, "day", day)
+
+
+_CLOCK = "case when regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') then try_cast({0} as timestamp) end"
+
+COURIER_DAILY_LOAD_SQL = f"""
+with d as (select distinct delivery_id, order_id, courier_id, cast({_CLOCK.format('pickup_time')} as date) "day", {_CLOCK.format('delivery_time')} arrived,
+    lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'delivered' ok from deliveries),
+w as (select order_id, arg_max(promised_until, promised_at) due from delivery_windows group by 1),
+g as (select courier_id, "day", count(*) deliveries, count(*) filter (where ok) delivered,
+    count(*) filter (where ok and arrived is not null and due is not null) timed, count(*) filter (where ok and arrived > due) late
+  from d left join w using (order_id) group by 1, 2)
+select *, case when timed > 0 then cast(round_even(cast(late as decimal(18,8)) / timed, 4) as decimal(5,4)) end late_share from g
+"""

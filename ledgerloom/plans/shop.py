@@ -35,8 +35,12 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     Valid means a customer is set, ``0 <= total_amount <= 1,000,000`` and the
     status is a known one.  Adds ``order_day``.
     """
-    cur = current_orders(orders.select(*RULE_COLUMNS)).withColumn("status", text.lower_strip(F.col("status")))
-    return cur.where(
+    return passing_order_rules(current_orders(orders.select(*RULE_COLUMNS)))
+
+
+def passing_order_rules(versions: DataFrame) -> DataFrame:
+    """Order rows that pass the order rules, with a clean status and ``order_day``."""
+    return versions.withColumn("status", text.lower_strip(F.col("status"))).where(
         F.col("customer_id").isNotNull()
         & F.col("total_amount").between(0, 1_000_000)
         & F.col("status").isin(rules.ORDER_STATUSES)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
@@ -63,30 +63,35 @@ def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("is_current"), "Current").otherwise("Historical").alias("label"))
 
 
-def interval_overlaps(dim: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Per key: pairs of versions whose closed day intervals share a day, counted without forming pairs.
+def interval_overlaps(dim: DataFrame, key: str, start: Column, end: Column) -> DataFrame:
+    """Per key: pairs of versions that share an instant, counted without forming pairs.
 
-    A sweep over start and end events: each version overlaps the versions
-    still open when it starts.
+    A version lasts from ``start`` up to, but not including, ``end`` (null: without end).  A sweep over
+    start and end events: each version overlaps the versions still open when it starts.
     """
-    ev = dim.select(F.col(key), F.col(start).alias("_t"), F.lit(1).alias("_kind"), F.lit(1).alias("_d")).unionByName(
-        dim.select(F.col(key), F.date_add(F.col(end), 1).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_d")))
+    lasting = dim.where(end.isNull() | (end > start))
+    ev = lasting.select(F.col(key), start.alias("_t"), F.lit(1).alias("_kind"), F.lit(1).alias("_d")).unionByName(
+        lasting.where(end.isNotNull()).select(F.col(key), end.alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_d")))
     w = Window.partitionBy(key).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, -1)
     active = F.coalesce(F.sum("_d").over(w), F.lit(0))
     return ev.withColumn("_active", active).where(F.col("_kind") == 1).groupBy(key).agg(
         F.sum("_active").cast("bigint").alias("overlaps"))
 
 
-def scd2_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions, current versions and overlapping intervals per customer; ok when exactly one is current."""
-    d = dim_customers(spark, data_dir)
-    counts = d.groupBy("customer_id").agg(F.count("*").cast("bigint").alias("versions"),
-                                          F.count_if("is_current").cast("bigint").alias("current_versions"))
-    ov = interval_overlaps(d, "customer_id", "effective_date", "expiration_date")
-    j = counts.join(ov, "customer_id", "left").withColumn("overlaps", F.coalesce("overlaps", F.lit(0)).cast("bigint"))
+def version_integrity(dim: DataFrame, key: str, start: Column, end: Column) -> DataFrame:
+    """Versions, current versions and overlapping intervals per key; ok when one is current and none overlap."""
+    counts = dim.groupBy(key).agg(F.count("*").cast("bigint").alias("versions"),
+                                  F.count_if("is_current").cast("bigint").alias("current_versions"))
+    j = counts.join(interval_overlaps(dim, key, start, end), key, "left").withColumn(
+        "overlaps", F.coalesce("overlaps", F.lit(0)).cast("bigint"))
     return j.withColumn("ok", (F.col("current_versions") == 1) & (F.col("overlaps") == 0))
 
 
+def scd2_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integrity of the customer dimension, whose versions include their last day."""
+    return version_integrity(dim_customers(spark, data_dir), "customer_id", F.col("effective_date"), F.date_add("expiration_date", 1))
+
+
 # --- product dimension -------------------------------------------------------
 
 def product_batches(files: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import reporting, warehouse
+from ledgerloom.operators.keys import latest_per_key
 from ledgerloom.plans.shop import RULE_COLUMNS, valid_orders
 from ledgerloom.plans.web import daily_web_metrics, unique_events
 
@@ -93,6 +94,25 @@ def current_order_kpis(spark: SparkSession, target_root: str) -> DataFrame:
                     z("avg_order_value", "decimal(10,2)"), *[z(c, "bigint") for c in ORDER_KPI_COLUMNS[4:]])
 
 
+def stream_current_rows(spark: SparkSession, landing: str, schema, target_root: str, checkpoint: str, keys: list[str],
+                        version: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep one row per key, its newest ``version``, current from a stream of row versions.
+
+    Each batch is reduced to one row per key, merged with the table and published as a new snapshot.  An older
+    or repeated version changes nothing, so neither batching nor replays matter.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        incoming = latest_per_key(batch, keys, [version])
+        warehouse.publish(spark, warehouse.merge_newer(warehouse.read_current(spark, target_root), incoming, keys, version), target_root)
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _run(spark, reader.parquet(landing), handle, checkpoint)
+
+
 def stream_web_metrics(spark: SparkSession, landing: str, schema, target_root: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep daily page views, visitors and conversion current from the site event stream."""
