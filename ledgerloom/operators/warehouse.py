@@ -145,6 +145,24 @@ def replace_partition(df: DataFrame, target: str, partition_col: str, value: str
     df.drop(partition_col).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={value}")
 
 
+def partition_values(spark: SparkSession, target: str, partition_col: str) -> list[str]:
+    """Values of the partitions that a partitioned table has."""
+    fs, root = _fs(spark, target.rstrip("/"))
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{partition_col}="))
+
+
+def replace_partitions(df: DataFrame, target: str, partition_col: str, values: Sequence[str]) -> None:
+    """Make ``df`` the whole content of the partitions ``values``; those it has no rows for become empty."""
+    spark = df.sparkSession
+    started_with = set(partition_values(spark, target, partition_col)) & set(values)
+    seen = Observation(f"partitions_{time.time_ns()}")
+    df.hint("rebalance", partition_col).observe(seen, F.collect_set(F.col(partition_col).cast("string")).alias("values")).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target)
+    for value in sorted(started_with - set(seen.get["values"])):
+        replace_partition(df.limit(0), target, partition_col, value)
+
+
 def partitioned_append(spark: SparkSession, df: DataFrame, target: str, partition_col: str, table_name: str,
                        load_log: str, reloaded: Sequence = ()) -> dict:
     """Write ``df`` partitioned by ``partition_col`` (touched partitions replaced) and log throughput.

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +16,6 @@ from ledgerloom.operators import transforms
 from ledgerloom.sources import api, lines as landed
 from ledgerloom.sources.tables import read_table
 
-SOURCES = ["database", "api", "csv"]
-
-
 def api_payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user record in the landed user API responses, whatever the body shape."""
     return api.user_records(read_table(spark, data_dir, "api_pages")).select(
@@ -36,41 +39,66 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.forecast_summaries(read_table(spark, data_dir, "api_pages"))
 
 
-def user_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User records of all three sources in one frame, tagged with ``source`` and an in-source order."""
-    feed = read_table(spark, data_dir, "customer_feed")
-    db = feed.select(F.lit("database").alias("source"), F.col("customer_id").alias("user_id"), "email",
-                     F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
-                     F.struct(F.col("feed_date").cast("timestamp_ntz").alias("t"),
-                              F.unix_micros(F.col("last_updated").cast("timestamp")).alias("a"),
-                              F.lit(0).cast("bigint").alias("b")).alias("_order"))
-    rec = api.user_records(read_table(spark, data_dir, "api_pages"))
-    ap = rec.select(F.lit("api").alias("source"), F.col("id").alias("user_id"), "email", F.col("name").alias("full_name"),
-                    F.struct(F.col("fetched_at").alias("t"), F.col("page_no").cast("bigint").alias("a"),
-                             F.col("position").cast("bigint").alias("b")).alias("_order"))
+def database_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "customer_feed").select(
+        F.col("customer_id").alias("user_id"), "email", F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
+        F.struct(F.col("feed_date").cast("timestamp_ntz").alias("t"), F.unix_micros(F.col("last_updated").cast("timestamp")).alias("a"),
+                 F.lit(0).cast("bigint").alias("b")).alias("_order"))
+
+
+def api_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.user_records(read_table(spark, data_dir, "api_pages")).select(
+        F.col("id").alias("user_id"), "email", F.col("name").alias("full_name"),
+        F.struct(F.col("fetched_at").alias("t"), F.col("page_no").cast("bigint").alias("a"),
+                 F.col("position").cast("bigint").alias("b")).alias("_order"))
+
+
+def csv_users(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = landed.in_folder(read_table(spark, data_dir, "file_lines"), "landing/users")
     good_files = lines.where((F.col("line_no") == 1) & (F.col("line") == "user_id,email,full_name")).select("file_name")
     csv = landed.data_lines(lines.join(good_files, "file_name", "left_semi"), ",", 3)
-    cs = landed.named_fields(csv, ["user_id", "email", "full_name"], clean=False).select(
-        F.lit("csv").alias("source"), F.col("user_id").try_cast("bigint").alias("user_id"), "email", "full_name",
+    return landed.named_fields(csv, ["user_id", "email", "full_name"], clean=False).select(
+        F.col("user_id").try_cast("bigint").alias("user_id"), "email", "full_name",
         F.struct(F.col("file_modified").alias("t"), F.col("line_no").cast("bigint").alias("a"),
                  F.lit(0).cast("bigint").alias("b")).alias("_order"))
-    return db.unionByName(ap).unionByName(cs)
 
 
-def merged_user_records(spark: SparkSession, data_dir: str, extracted_at) -> DataFrame:
+#: Where user records come from; each reader gives the same columns and an in-source order.
+USER_SOURCES = {"database": database_users, "api": api_users, "csv": csv_users}
+
+
+def user_sources(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(USER_SOURCES)) -> DataFrame:
+    """User records of the named sources in one frame, tagged with ``source`` and an in-source order."""
+    parts = [USER_SOURCES[n](spark, data_dir).withColumn("source", F.lit(n)) for n in names]
+    return reduce(DataFrame.unionByName, parts).select("source", "user_id", "email", "full_name", "_order")
+
+
+def merged_user_records(spark: SparkSession, data_dir: str, extracted_at, names: Sequence[str] = tuple(USER_SOURCES)) -> DataFrame:
     """The merged user records with ``source`` and ``extracted_at``."""
-    return user_sources(spark, data_dir).drop("_order").withColumn(
+    return user_sources(spark, data_dir, names).drop("_order").withColumn(
         "extracted_at", F.lit(extracted_at).cast("timestamp_ntz"))
 
 
 def multi_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and status per user source, including sources that returned nothing."""
-    counts = user_sources(spark, data_dir).groupBy("source").agg(F.count("*").alias("n"))
-    names = spark.createDataFrame([(s,) for s in SOURCES], "source string")
-    j = names.join(counts, "source", "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    return j.select("source", n.alias("rows"), F.when(n > 0, "success").otherwise("no_data").alias("status"))
+    """Rows and status per user source, including sources that returned nothing or cannot be read."""
+    found = []
+    for name, read in USER_SOURCES.items():
+        try:
+            n = read(spark, data_dir).count()
+            found.append((name, n, "success" if n else "no_data"))
+        except (PySparkException, Py4JJavaError) as e:  # one broken source must not hide the others
+            logging.getLogger(__name__).warning("source %s cannot be read: %s", name, e)
+            found.append((name, 0, "error"))
+    return spark.createDataFrame(found, "source string, rows bigint, status string")
+
+
+def write_merged_users(spark: SparkSession, data_dir: str, target: str, extracted_at) -> DataFrame:
+    """Write the records of all readable sources to ``target``; returns rows and status per source."""
+    report = multi_source_merge(spark, data_dir)
+    names = [r["source"] for r in report.collect() if r["status"] == "success"]
+    if names:
+        merged_user_records(spark, data_dir, extracted_at, names).write.mode("overwrite").parquet(target)
+    return report
 
 
 def user_merge_priority(spark: SparkSession, data_dir: str) -> DataFrame:
