@@ -3,9 +3,8 @@
 Column statistics (mean, median, mode, quartiles, deviation) are one aggregate
 over the whole input; its single result row comes back to the driver as
 literals, so the filtering pass is a plain projection that keeps whole-stage
-code generation.  Exact ``median``/``percentile`` keep one counter per distinct
-value in their buffers, which is bounded by the value domain rather than the
-row count; ``approx=True`` switches to ``percentile_approx`` sketches.
+code generation.  Exact medians and quartiles come from ``quantiles``, which needs
+a second pass; ``approx=True`` takes them from ``percentile_approx`` sketches.
 """
 
 from __future__ import annotations
@@ -16,14 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
+from ledgerloom.operators.quantiles import exact_quantiles
 
 
 def _one_row(df: DataFrame, *aggs: Column):
     return df.agg(*aggs).first()
 
 
-def _quantile(c: str, q, approx: bool):
-    return F.percentile_approx(c, q, 10000) if approx else F.percentile(c, q)
+def _quantiles(df: DataFrame, c: str, q: list[float], approx: bool) -> list[float] | None:
+    return _one_row(df, F.percentile_approx(c, q, 10000))[0] if approx else exact_quantiles(df, {c: q})[c]
 
 
 def impute(df: DataFrame, strategies: Mapping[str, str], approx: bool = False) -> DataFrame:
@@ -47,7 +47,7 @@ def impute(df: DataFrame, strategies: Mapping[str, str], approx: bool = False) -
         elif how == "mean":
             fill = F.lit(_one_row(df, F.avg(c))[0])
         elif how == "median":
-            fill = F.lit(_one_row(df, F.median(c) if not approx else F.percentile_approx(c, 0.5, 10000))[0])
+            fill = F.lit((_quantiles(df, column, [0.5], approx) or [None])[0]).cast("double")
         elif how == "mode":
             fill = F.lit(_one_row(df, F.mode(c, True))[0])
         else:
@@ -60,7 +60,7 @@ def impute(df: DataFrame, strategies: Mapping[str, str], approx: bool = False) -
 
 def outliers_iqr(df: DataFrame, column: str, k: float = 1.5, approx: bool = False) -> DataFrame:
     """Keep rows inside ``[Q1 - k*IQR, Q3 + k*IQR]`` (interpolated quartiles); nulls are dropped."""
-    q = _one_row(df, _quantile(column, [0.25, 0.75], approx).alias("q"))["q"]
+    q = _quantiles(df, column, [0.25, 0.75], approx)
     if q is None:
         return df.where(F.lit(False))
     q1, q3 = float(q[0]), float(q[1])

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.operators.quantiles import exact_quantiles
+
 
 def _long(wide: DataFrame, items: Sequence[tuple[str, dict[str, Column]]], name: str) -> DataFrame:
     arr = F.array(*[F.struct(F.lit(k).alias(name), *[v.alias(f) for f, v in cols.items()]) for k, cols in items])
@@ -124,6 +126,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
     strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     aggs = [F.count("*").alias("_rows")]
+    medians = {} if approx else exact_quantiles(df, {c: [0.5] for c in df.columns if c in numeric})
     for i, c in enumerate(df.columns):
         aggs.append(F.count(F.col(c)).alias(f"_n{i}"))
         if approx:
@@ -132,7 +135,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"_mean{i}"), F.stddev_samp(x).alias(f"_std{i}"), F.min(x).alias(f"_min{i}"),
                      F.max(x).alias(f"_max{i}"),
-                     (F.percentile_approx(x, 0.5, 10000) if approx else F.median(x)).alias(f"_med{i}")]
+                     (F.percentile_approx(x, 0.5, 10000) if approx else F.lit((medians[c] or [None])[0])).alias(f"_med{i}")]
     wide = df.agg(*aggs)
     null_d = F.lit(None).cast("double")
     items = []

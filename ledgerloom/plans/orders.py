@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import rules, text
 from ledgerloom.operators import quality, validation
 from ledgerloom.operators.keys import dedupe
+from ledgerloom.operators.quantiles import exact_quantiles, values_at
 from ledgerloom.plans.shop import ORDER_COLUMNS, RULE_COLUMNS, current_orders
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import read_table
@@ -145,7 +146,8 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total, mean, range, upper median and population deviation of current order amounts."""
     x = current_orders(_orders(spark, data_dir).select("order_id", "total_amount", "updated_at")).select("total_amount").where(
         F.col("total_amount").isNotNull())
-    upper_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_amount DESC)")
+    middle = values_at(x, {"total_amount": [0.5]}, lambda q, n: [n // 2])[1]["total_amount"].values()
+    upper_median = F.lit(next(iter(middle), None)).cast("double")
     return x.agg(
         F.count("*").alias("n"),
         F.sum("total_amount").cast("decimal(20,2)").alias("total"),
@@ -176,9 +178,9 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01")
         F.sum("total_amount").cast("decimal(20,2)").alias("monetary"),
     )
     qs = [0.2, 0.4, 0.6, 0.8]
-    cuts = per.agg(F.percentile("recency_days", qs).alias("r"), F.percentile("frequency", qs).alias("f"),
-                   F.percentile(F.col("monetary").cast("double"), qs).alias("m")).first()
-    cuts = {name: cuts[name] or [] for name in ("r", "f", "m")}  # without customers there is nothing to score
+    found = exact_quantiles(per, {"recency_days": qs, "frequency": qs, "monetary": qs})
+    # without customers there is nothing to score
+    cuts = {name[0]: points or [] for name, points in found.items()}
 
     def below(c, points):
         return sum(((F.lit(float(p)) < F.col(c).cast("double")).cast("int") for p in points), F.lit(0))
