@@ -9,8 +9,12 @@ and a signature costs the same for short and long texts.
 
 Signatures are cut into bands.  Texts that share a band are compared with the most
 central text of that band, exactly, by their sets; those that fail go on with the next centre.
-Links of at least ``similarity`` are joined to classes.  No step pairs all members of a group: identical
-sets count once, and every text is compared with few centres.
+Links of at least ``similarity`` are joined to classes.  Identical sets count once.
+
+A text may be like only an outlying member of a band, and a band of unlike texts outlasts the centres.  So
+wherever a band still holds several classes, its texts are compared across classes too.  Two similar sets must
+share one of their rarest runs, and early enough for the rest to suffice; only such texts are paired, and never
+two of the same class.
 
 Null and empty texts are exact copies of each other; texts without words are equal only if
 their characters are.  A text of fewer than five words is a single run.  Repeated rows belong to one class.
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.hashing import STEP, U, mix, runs, text_blocks, words
@@ -162,6 +166,25 @@ def links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return found
 
 
+def links_across(members: DataFrame, sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """All links between different classes among the texts of bands that hold several classes."""
+    placed = members.join(classes, "doc_id", "left").select("key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    several = F.min("class_id") < F.max("class_id")
+    mixed = placed.groupBy("key").agg(several.alias("mixed")).filter("mixed")
+    texts = placed.join(mixed, "key", "left_semi").select("doc_id", "class_id").distinct()
+    elements = stored(texts.join(sets, "doc_id").select("doc_id", "class_id", F.size("runs").alias("n"), F.explode("runs").alias("run")), "elements")
+    spread = elements.groupBy("run").agg(F.count("*").alias("texts"), several.alias("mixed"))
+    rarest = Window.partitionBy("doc_id").orderBy("texts", "run")
+    needed = F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1
+    rare = stored(elements.join(spread, "run").withColumn("nth", F.row_number().over(rarest)).filter(F.col("mixed") & (F.col("nth") <= needed))
+                  .select("run", "doc_id", "class_id", "n", "nth"), "rare")
+    a, b = rare.alias("a"), rare.alias("b")
+    alike = (F.col("a.run") == F.col("b.run")) & (F.col("a.class_id") < F.col("b.class_id")) \
+        & (1 + F.least(F.col("a.n") - F.col("a.nth"), F.col("b.n") - F.col("b.nth")) >= (F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9)
+    pairs = stored(a.join(b, alike).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), "pairs")
+    return stored(similar_pairs(pairs, sets, similarity).filter("linked").select("a", "b"), "links")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Every linked ``doc_id`` with the least one it is connected to, by alternating stars."""
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
@@ -189,6 +212,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     asked = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).join(members.select("doc_id").distinct(), "doc_id")
     sets = stored(word_runs(asked).dropDuplicates(["doc_id"]), "sets")
-    classes = components(links(members, sets, similarity))
+    found = links(members, sets, similarity)
+    classes = components(found)
+    more = links_across(members, sets, classes, similarity)
+    if not more.isEmpty():
+        classes = components(found.unionByName(more))
     firsts = distinct.select("same", "first").join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
     return signed.select("doc_id", "same").join(firsts.select("same", F.coalesce("class_id", "first").alias("class_id")), "same").select("doc_id", "class_id")

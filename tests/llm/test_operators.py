@@ -162,6 +162,23 @@ def test_near_duplicates_equal_brute_force(spark, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_links_across_classes_are_complete(spark):
+    r = random.Random(8)
+    sets = {}
+    for k in range(90):
+        base = sets[r.randrange(k)] if k % 9 else frozenset(r.sample(range(400), r.randint(1, 60)))
+        sets[k] = base ^ frozenset(r.sample(range(400), r.randint(0, 1 + len(base) // 8)))
+    sets = {k: v for k, v in sets.items() if v}
+    class_of = {k: k - k % 2 if k - k % 2 in sets else k for k in sets}
+    expected = {(a, b) for a in sets for b in sets if class_of[a] < class_of[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(expected) > 20
+    members = spark.createDataFrame([(1, k) for k in sets], "key long, doc_id long")
+    runs = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "doc_id long, runs array<int>")
+    classes = spark.createDataFrame([(k, c) for k, c in class_of.items() if k % 2], "doc_id long, class_id long")
+    got = near_duplicates.links_across(members, runs, classes, 0.8).collect()
+    assert {(x["a"], x["b"]) for x in got} == expected and len(got) == len(expected)
+
+
 def test_signatures_estimate_weighted_similarity():
     r = np.random.default_rng(1)
     element = r.integers(1, 1 << 62, 300).astype(np.uint64)
