@@ -22,6 +22,11 @@ def _long(wide: DataFrame, items: Sequence[tuple[str, dict[str, Column]]], name:
     return wide.select(F.explode(arr).alias("_x")).select("_x.*")
 
 
+def copies_where(cond: Column, n: str = "_n") -> Column:
+    """Rows meeting ``cond`` in a table of distinct rows with their number of copies ``n``; 0 for an empty table."""
+    return F.coalesce(F.sum(F.when(cond, F.col(n)).otherwise(0)), F.lit(0))
+
+
 def grade(score: Column, good: float, warn: float) -> Column:
     return F.when(score >= good, "GOOD").when(score >= warn, "WARN").otherwise("BAD")
 

@@ -12,6 +12,9 @@ Two forms share the same rules:
   the batch is left-joined to the current versions of its own keys and
   classified into insert, close-and-open, same-day replace and unchanged;
   versions of keys outside the batch pass through untouched.
+* ``apply_batches`` adds all batches of one day at once: it replays them on top
+  of the current versions of their keys, so the dimension is read equally often
+  for one batch and for many.
 
 Tracked values compare null-safely; text columns can treat null as ``''``.
 Validity is by day (a closed version ends the day before the change, the open
@@ -151,3 +154,24 @@ def apply_batch(dim: DataFrame | None, batch: DataFrame, key: str, start_value,
         F.count_if(F.col("_action").isin("updated", "replaced")).cast("bigint").alias("updated"),
         F.count_if(F.col("_action") == "unchanged").cast("bigint").alias("unchanged"))
     return new_dim, stats
+
+
+def apply_batches(dim: DataFrame, batches: DataFrame, key: str, batch_order: Sequence[str], start_value, tracked: Sequence[str],
+                  carried: Sequence[str], validity: Validity = Validity(), null_as_empty: bool = True) -> DataFrame:
+    """The dimension after applying ``batches`` (one row per key and batch) in order, all from ``start_value``.
+
+    Gives what ``apply_batch`` gives batch by batch.
+    """
+    start_lit = F.lit(start_value)
+    cols = [key, *tracked, *[c for c in carried if c not in tracked]]
+    out_cols = [*cols, validity.start, validity.end, "is_current"]
+    cur = dim.where("is_current")
+    new = batches.join(cur.where(F.col(validity.start) > start_lit).select(key), key, "left_anti")
+    keys = new.select(key).distinct()
+    # without a batch of its own, the current version sorts before the new rows of its key
+    before = cur.join(keys, key, "left_semi").select(
+        *cols, validity.start, *[F.lit(None).cast(batches.schema[c].dataType).alias(c) for c in batch_order])
+    rows = before.unionByName(new.select(*cols, start_lit.alias(validity.start), *batch_order))
+    versions = replay(rows, key, batch_order, F.col(validity.start), tracked, validity, null_as_empty, replace_same_start=True)
+    return (dim.where(~F.col("is_current")).select(*out_cols)
+            .unionByName(cur.join(keys, key, "left_anti").select(*out_cols)).unionByName(versions.select(*out_cols)))

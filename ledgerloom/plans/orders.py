@@ -92,15 +92,16 @@ def dq_assess_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order quality on a 0-100 scale with duplicate and null counts."""
     o = _orders(spark, data_dir)
     cols = o.columns
-    nonnull = sum(F.count(F.col(c)) for c in cols)
-    agg = o.agg(
-        F.count("*").alias("rows"),
-        nonnull.alias("_nn"),
+    # identical rows are grouped first, so that only one distinct count is left
+    copies = o.groupBy(*cols).agg(F.count("*").alias("_n"))
+    agg = copies.agg(
+        quality.copies_where(F.lit(True)).alias("rows"),
+        sum(quality.copies_where(F.col(c).isNotNull()) for c in cols).alias("_nn"),
         F.count_distinct("order_id").alias("_did"),
-        F.count("order_id").alias("_nid"),
-        F.count_if(F.col("total_amount") > 0).alias("_pos"),
-        F.count("total_amount").alias("_namt"),
-        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_drows"),
+        quality.copies_where(F.col("order_id").isNotNull()).alias("_nid"),
+        quality.copies_where(F.col("total_amount") > 0).alias("_pos"),
+        quality.copies_where(F.col("total_amount").isNotNull()).alias("_namt"),
+        F.count("*").alias("_drows"),
     )
     return agg.select(
         F.col("rows").cast("bigint"),

@@ -127,12 +127,13 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     score = mean of cell completeness, 1 - duplicate share and the share of rows passing the order rules.
     """
+    from ledgerloom.operators.quality import copies_where
     from ledgerloom.plans.orders import validated_orders
     o = read_table(spark, data_dir, "shop_orders")
     cols = o.columns
-    v = validated_orders(o)
-    agg = v.agg(F.count("*").alias("rows"), sum(F.count(F.col(c)) for c in cols).alias("_nn"),
-                F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_d"), F.count_if("is_valid").alias("_v"))
+    v = validated_orders(o.groupBy(*cols).agg(F.count("*").alias("_n")))
+    agg = v.agg(copies_where(F.lit(True)).alias("rows"), sum(copies_where(F.col(c).isNotNull()) for c in cols).alias("_nn"),
+                F.count("*").alias("_d"), copies_where(F.col("is_valid")).alias("_v"))
     n = F.col("rows")
     comp = F.coalesce(F.try_divide(F.col("_nn").cast("double"), n * len(cols)), F.lit(0.0))
     dup = F.coalesce(F.try_divide((n - F.col("_d")).cast("double"), n), F.lit(0.0))

@@ -407,13 +407,8 @@ def load_business_day(spark: SparkSession, data_dir: str, warehouse_root: str, d
     prod_cols = ["product_id", "product_name", "category", "price", "subcategory", "cost", "effective_date",
                  "expiration_date", "is_current"]
     pdim = pcur.select(*prod_cols).withColumn("price", F.col("price").cast("double"))
-    # the day's files, in load order (a handful of names)
-    names = [r["file_name"] for r in day_files.select("file_modified", "file_name").distinct()
-             .orderBy("file_modified", "file_name").collect()]
-    for name in names:
-        fb = product_batches(day_files.where(F.col("file_name") == name))
-        pdim, _ = scd2.apply_batch(pdim, fb, "product_id", d, ["product_name", "category", "price"],
-                                   ["subcategory", "cost"])
+    pdim = scd2.apply_batches(pdim, product_batches(day_files), "product_id", ["file_modified", "file_name"], d,
+                              ["product_name", "category", "price"], ["subcategory", "cost"])
     pdim = pdim.withColumns({"price": F.bround(F.col("price").cast("decimal(20,6)"), 2).cast("decimal(10,2)"),
                              "cost": F.col("cost").cast("decimal(10,2)")})
     prod_path = warehouse.publish(spark, _with_product_key(pdim), prod_root)

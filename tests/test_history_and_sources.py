@@ -78,3 +78,13 @@ def test_archives_give_rows_and_damaged_ones_are_reported(spark, tmp_path):
     assert sorted(r["archive"] for r in problems.collect()) == ["d.zip", "e.zip"]
     first = landed_files.archive_rows(spark, str(tmp_path))[0].where("archive = 'a.zip'").orderBy("line_no").collect()
     assert [r["record"] for r in first] == [{"id": "1", "city": "Омск", "_4": "x"}, {"id": "2"}]
+
+
+def test_malformed_json_documents_are_reported(spark, tmp_path):
+    from ledgerloom.sources import files
+    (tmp_path / "good.json").write_text('[{"id": 1, "place": {"city": "Oslo"}}, {"id": 2}]')
+    (tmp_path / "cut.json").write_text('{"id": 3, "place": {"ci')  # made up: a document cut short
+    schema = "id long, place struct<city: string>"
+    assert {r["id"] for r in files.read_json_documents(spark, str(tmp_path), schema).collect()} == {1, 2}
+    bad = files.malformed_json_documents(spark, str(tmp_path), schema).collect()
+    assert [(r["file_name"], r["document"]) for r in bad] == [("cut.json", '{"id": 3, "place": {"ci')]

@@ -2,6 +2,7 @@
 against the replay, and the invariants a dimension must keep."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -134,3 +135,21 @@ def test_timestamp_batches_load_equals_replay_and_rerun_adds_nothing(spark, data
 def canon(rows):
     from tests.oracle import canon_rows
     return canon_rows(rows)
+
+
+def test_batches_of_a_day_together_equal_one_by_one(spark):
+    # made-up: prices go up, back and up again within the day; some keys are new, missing or of a later version
+    r = random.Random(4)
+    day = dt.date(2024, 3, 10)
+    schema = "k long, name string, price double, note string, no int"
+    row = lambda k, no: (k, r.choice(["a", None, ""]), r.choice([1.0, 2.0, None]), r.choice("xyz"), no)
+    dim = None
+    for start, keys in [(dt.date(2024, 3, 1), range(30)), (dt.date(2024, 3, 5), range(10, 20)), (day, range(5)), (dt.date(2024, 3, 12), range(25, 30))]:
+        dim, _ = scd2.apply_batch(dim, spark.createDataFrame([row(k, 0) for k in keys], schema), "k", start, ["name", "price"], ["note"])
+    dim = spark.createDataFrame(dim.collect(), dim.schema)
+    batches = spark.createDataFrame([row(k, no) for no in range(3) for k in range(40) if r.random() < 0.6], schema)
+    together = scd2.apply_batches(dim, batches, "k", ["no"], day, ["name", "price"], ["note"])
+    for no in range(3):
+        dim, _ = scd2.apply_batch(dim, batches.where(F.col("no") == no), "k", day, ["name", "price"], ["note"])
+        dim = spark.createDataFrame(dim.collect(), dim.schema)
+    assert canon(together.select(*dim.columns).collect()) == canon(dim.collect())
