@@ -88,3 +88,17 @@ def test_malformed_json_documents_are_reported(spark, tmp_path):
     assert {r["id"] for r in files.read_json_documents(spark, str(tmp_path), schema).collect()} == {1, 2}
     bad = files.malformed_json_documents(spark, str(tmp_path), schema).collect()
     assert [(r["file_name"], r["document"]) for r in bad] == [("cut.json", '{"id": 3, "place": {"ci')]
+
+
+def test_csv_files_of_two_encodings(spark, tmp_path):
+    from ledgerloom.sources import files
+    # made-up catalog rows; the header and the first rows of the second file are plain ASCII
+    (tmp_path / "a.csv").write_bytes('id;name;price\n1;Чай;2.5\n\n2;"Tea; green";x\n'.encode("utf-8"))
+    (tmp_path / "b.csv").write_bytes('id;name;price\r\n3;Tea;\r\n4;Кофе;7\r\n'.encode("cp1251"))
+    (tmp_path / "c.csv").write_bytes(b"id;name;price\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        got = files.scan_csv(spark, str(tmp_path), "id int, name string, price double", sep=";").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {tuple(r) for r in got} == {(1, "Чай", 2.5), (2, "Tea; green", None), (3, "Tea", None), (4, "Кофе", 7.0)} and len(got) == 4
