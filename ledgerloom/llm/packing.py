@@ -87,7 +87,7 @@ def pack_block(lengths: list[int], windows: tuple[int, ...] = WINDOWS) -> list[t
     for size, shorter in zip(windows, (*windows[1:], 0)):
         while left and left[-1][0] > shorter:
             if size < longest and sum(n for n, _, _ in left[-size - 1:]) < size:
-                break  # too little is left to fill a short window: the rest shares a long one
+                break
             n, d, start = left.pop()
             pieces, gap = [(d, start, n)], size - n
             while gap and left:
@@ -101,6 +101,8 @@ def pack_block(lengths: list[int], windows: tuple[int, ...] = WINDOWS) -> list[t
                 pieces.append((d, start, n))
                 gap -= n
             packed.append((size if not gap else longest, pieces))
+        if left and left[-1][0] > shorter:
+            break  # too little is left to fill a short window: the rest shares a long one
     room = 0
     for n, d, start in reversed(left):
         while n:

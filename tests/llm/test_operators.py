@@ -79,6 +79,22 @@ def test_packed_windows_have_gaps_only_at_the_end(seed):
     windows = packing.pack_block(lengths)
     assert sum(n for _, pieces in windows for _, _, n in pieces) == sum(lengths)
     assert sum(size > sum(n for _, _, n in pieces) for size, pieces in windows) <= 1
+    assert_cut_without_overlap(lengths, windows)
+
+
+def assert_cut_without_overlap(lengths, windows):
+    """Windows hold no more than their size, and their pieces cover each document exactly once."""
+    assert all(sum(n for _, _, n in pieces) <= size for size, pieces in windows)
+    ends = [0] * len(lengths)
+    for d, start, n in sorted(piece for _, pieces in windows for piece in pieces):
+        assert start == ends[d] and n > 0
+        ends[d] += n
+    assert ends == lengths
+
+
+@pytest.mark.parametrize("lengths", [[600, 100], [300, 50], [2048, 700, 200, 100], [600, 300], [1024, 1023, 1]])
+def test_a_rest_too_small_for_its_window_is_packed_whole(lengths):
+    assert_cut_without_overlap(lengths, packing.pack_block(lengths))
 
 
 def test_repeats_equal_brute_force(odd_docs, no_docs, texts):
