@@ -6,7 +6,7 @@ stop words decide between text and boilerplate, or leave a short block open.  Th
 gives open blocks the label of their nearest decided neighbours; between neighbours that
 disagree, the nearer one counts, and a heading follows what comes after it.  Regions that the page itself
 declares as navigation, header, footer, sidebar, notice, advert, form or comments are boilerplate
-whatever their words say, and inside a declared article open blocks are text.
+whatever their words say.  All else inside a declared article is text, captions and links included.
 
 Null and empty pages, and pages without any text, give an empty text.  Character references are decoded,
 white space inside a block becomes one space, and blocks are joined by one space.  Every
@@ -38,27 +38,42 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-BOILERPLATE = frozenset("nav footer aside form button select option menu dialog head title figcaption".split())
+BOILERPLATE = frozenset("nav footer aside form button select option menu dialog head title".split())
 ARTICLE = frozenset("article main".split())
-#: Parts of class, id and role names by which pages declare such regions.
-DECLARED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?:^|[\s"'=_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|"""
-                      r"""nav\w*|menu|breadcrumbs?|sidebar|widget|related|share|social|comments?|replies|respond|disqus|footer|header|subscribe|newsletter|login|search)(?=[\s"'>_-]|$)""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:(?:class|id|role)|(aria-label))\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names of regions with text of others, articles inside them included, and of parts of a page's frame, which may surround its article.
+FOREIGN = "ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|related|comments?|replies|respond|disqus"
+FRAME = ("banner|cookies?|consent|notice|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|share|social|footer|header|"
+         "subscribe|newsletter|login|search")
+#: Words that may stand beside them in a name; with any other word it names something else, as in ``has-sidebar`` or ``related-work``.
+BESIDE = "site|page|main|top|list|links?|items?|box|bar|block|area|section|container|wrapper|posts|articles|form|buttons?|slot|unit"
+FOREIGN_NAME, FRAME_NAME = (re.compile(rf"(?:(?:{FRAME}|{BESIDE})[\s_-]+)*(?:{n})(?:[\s_-]+(?:{FOREIGN}|{FRAME}|{BESIDE}|[0-9]+))*", re.I) for n in (FOREIGN, FRAME))
 WORD = re.compile(r"\w+")
 SPACE = re.compile(r"\s+")
 #: Block rules: characters of a short and of a long block, and the limits of link and stop-word density.
 SHORT, LONG, MOST_LINKED, FEW_STOPS, MANY_STOPS = 70, 200, 0.33, 0.08, 0.2
 
 
+def declared(attributes: str) -> tuple[bool, bool]:
+    """Whether an element's names declare a region with text of others, and a part of the page's frame."""
+    names = []
+    for label, *values in NAMES.findall(attributes):
+        value = "".join(values).strip()
+        names += [value] if label else value.split()
+    return any(map(FOREIGN_NAME.fullmatch, names)), any(map(FRAME_NAME.fullmatch, names))
+
+
 def page_blocks(html: str) -> list[tuple[str, int, bool, bool, bool]]:
     """Blocks of text: the text, its characters inside links, and whether it lies in boilerplate, an article or a heading."""
     blocks, text, linked = [], [], 0
-    open_: list[tuple[str, bool, bool]] = []  # element, boilerplate, article
+    open_: list[tuple[str, bool, bool, bool]] = []  # element, boilerplate, frame, article
     links, heading, at = 0, False, 0
 
     def close() -> None:
         nonlocal text, linked
         if text and (block := SPACE.sub(" ", unescape("".join(text))).strip()):
-            blocks.append((block, linked, bool(open_ and open_[-1][1]), bool(open_ and open_[-1][2]), heading))
+            _, boilerplate, frame, article = open_[-1] if open_ else ("", False, False, False)
+            blocks.append((block, linked, boilerplate or frame, article, heading))
         text, linked = [], 0
 
     for m in TAG.finditer(html):
@@ -75,18 +90,24 @@ def page_blocks(html: str) -> list[tuple[str, int, bool, bool, bool]]:
             links = 0 if m[2] else 1
         if name in HEADING:
             heading = not m[2]
-        if name in VOID or name in INLINE and not DECLARED.search(m[4]):
+        above = open_[-1] if open_ else ("", False, False, False)
+        article = above[3] or name in ARTICLE
+        foreign = frame = False
+        if m[4] and not m[2] and name not in ("html", "body", *ARTICLE) and not (article and (name in HEADING or heading and name in INLINE)):
+            foreign, frame = declared(m[4])
+        if name in VOID:
             continue
+        if name in INLINE:
+            if not (foreign or frame or above[0] == name):
+                continue
+            close()  # a named part of a line is a block of its own
         if m[2]:
             if any(name == o[0] for o in open_):
                 while open_.pop()[0] != name:
                     pass
         elif name != "p":  # paragraphs are often left open
-            above = open_[-1] if open_ else ("", False, False)
-            article = above[2] or name in ARTICLE
             site_header = name == "header" and not article
-            declared = name not in ("html", "body", *ARTICLE) and bool(DECLARED.search(m[4]))
-            open_.append((name, above[1] or name in BOILERPLATE or site_header or declared, article))
+            open_.append((name, above[1] or name in BOILERPLATE or site_header or foreign, name not in ARTICLE and (above[2] or frame), article))
     text.append(html[at:])
     close()
     return blocks
@@ -95,7 +116,9 @@ def page_blocks(html: str) -> list[tuple[str, int, bool, bool, bool]]:
 def first_pass(block: tuple[str, int, bool, bool, bool]) -> bool | None:
     """Whether a block is text; None for a short one that its own words can't decide."""
     text, linked, boilerplate, article, _ = block
-    if boilerplate or linked > MOST_LINKED * len(text):
+    if boilerplate or article:
+        return not boilerplate
+    if linked > MOST_LINKED * len(text):
         return False
     if len(text) < SHORT:
         return None
@@ -103,7 +126,7 @@ def first_pass(block: tuple[str, int, bool, bool, bool]) -> bool | None:
     stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if stops >= MANY_STOPS or len(text) > LONG and stops >= FEW_STOPS:
         return True
-    return None if article or len(text) <= LONG else False
+    return None if len(text) <= LONG else False
 
 
 def main_text(html: str | None) -> str:
@@ -124,7 +147,7 @@ def main_text(html: str | None) -> str:
     for k, (text, _, _, article, heading) in enumerate(blocks):
         keep = decided[k]
         if has_article:
-            keep = article and keep is not False
+            keep = article and keep
         elif keep is None:
             (b, near_b), (a, near_a) = before[k], after[k]
             keep = a if heading or near_a < near_b else b if near_b < near_a else a or b

@@ -310,6 +310,19 @@ def test_main_text_of_pages(spark):
     assert got[3] == got[4] == got[6] == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="layout has-sidebar"><article><p>One.</p></article></div>', "One."),
+    ('<div class="sidebar"><article><p>One.</p></article><p>Two.</p></div>', "One."),
+    ('<article><h2 id="related-work">Related work</h2><p>One.</p><h2 id="search">Search</h2></article>', "Related work One. Search"),
+    ('<article><figure><img src="a"><figcaption>A caption.</figcaption></figure><p><a href="/">All of it linked</a></p></article>', "A caption. All of it linked"),
+    ('<article><p>One <span class="ad">buy <span>this</span> now</span> two.</p><div class="ad">Buy.</div><p>Three.</p></article>', "One two. Three."),
+    ('<article><p>One.</p></article><div id="comments"><article class="comment"><p>Two.</p></article></div>', "One."),
+    ('<article><p>One.</p><div class="ad-slot">Buy.</div><div class="related-posts">Two.</div></article>', "One."),
+])
+def test_a_declared_article_loses_only_declared_regions(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_digest_of_kept_bytes_is_stable(odd_docs):
     digest = lambda: {r["doc_id"]: hashlib.sha256(r["kept"]).hexdigest() for r in repeats.remove_repeats(odd_docs.repartition(7)).collect()}
     assert digest() == digest()
