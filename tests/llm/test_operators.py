@@ -244,6 +244,15 @@ def test_labelers_agree_on_credentials_and_redaction_hides_them(spark):
     assert hidden[50] == rows[50][1]
 
 
+def test_credentials_of_any_length_are_hidden(spark):
+    key = "9a8b7c6d5e4f3a2b1c0d9e8f"  # made up, like the long ones
+    keys = {k: f"{key}{k}" for k in range(40)} | {40: key * 9, 41: key * 3000, 42: "Abcdefgh" * 9 + key}
+    rows = [(k, f"log in with token = {t} today") for k, t in keys.items()] + [(k, f"see commit {key}{k} for it") for k in range(50, 90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"]] for r in personal_data.find_personal_data(docs).collect()}
+    assert {k: spans[k] for k in keys} == {k: [(20, 20 + len(t))] for k, t in keys.items()}
+
+
 def test_quality_is_learned_from_labels(spark, odd_docs, no_docs):
     r = random.Random(2)
     rows, labels = [], []
