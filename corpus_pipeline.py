@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order.  Each takes the session, the documents its predecessor kept and the
 folder of the source tables, and returns what it keeps; its result is written and read again before
 the next one.  All but the last return the columns of the documents they were given.
-Rows without text are kept by every step that has no reason to reject them.
+Rows without text are kept by every step that has no reason to reject them.  Decisions reach their row by a
+key of its own, so that documents without an id, or with the id of another, are treated like all others.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ from ledgerloom.sources.tables import read_table
 
 #: Documents below this score are rejected.
 LEAST_QUALITY = 0.3
+ROW = "corpus_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key per row, stored so that every later read sees the same keys."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,22 +38,28 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of least id of each class of near-duplicates."""
-    classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.filter("class_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document of least id of each class of near-duplicates; one without an id only if no other has one."""
+    rows = with_row_keys(docs)
+    classes = near_duplicates.near_duplicates(rows, id_col=ROW).withColumnRenamed("doc_id", ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    members = stored(classes.join(rows.select(ROW, "doc_id"), ROW), "classes")
+    kept = members.groupBy("class_id").agg(F.min(order)[ROW].alias(ROW))
+    return rows.join(members.join(kept, ROW, "left_anti").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that repeat ten consecutive words of a benchmark item."""
-    segments = stored(decontamination.index_segments(docs), "postings")
+    rows = with_row_keys(docs)
+    segments = stored(decontamination.index_segments(rows, id_col=ROW), "postings")
     hits = decontamination.find_phrases(segments, read_table(spark, data_dir, "benchmark"))
-    return docs.join(hits.filter("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(hits.filter("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by a sign; lengths are counted anew."""
-    found = personal_data.find_personal_data(docs).filter(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    both = docs.join(found.select("doc_id", F.col("spans").alias("private_spans")), "doc_id", "left")
+    rows = with_row_keys(docs)
+    found = personal_data.find_personal_data(rows, id_col=ROW).filter(F.size("spans") > 0)
+    both = rows.join(found.select(F.col("doc_id").alias(ROW), F.col("spans").alias("private_spans")), ROW, "left")
     text = F.when(F.col("private_spans").isNull(), F.col("text")).otherwise(personal_data.redact(F.col("text"), F.col("private_spans")))
     hidden = both.withColumn("text", text)
     if "n_chars" in docs.columns:
