@@ -30,9 +30,19 @@ FOUND = "query_id long, neighbor_id long, distance int"
 
 
 def sign_code(vector: str) -> Column:
-    """The signs of the first 64 components as the bits of a long; null for a null or empty vector."""
+    """64 signs as the bits of a long: those of the components, or of 64 fixed random projections of a longer vector.
+
+    Null for a null or empty vector.
+    """
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    bits = F.transform(F.slice(vector, 1, 64), lambda x, i: F.when(x > 0, F.call_function("shiftleft", one, i)).otherwise(zero))
+
+    def projection(i: Column) -> Column:
+        """Sum of all components, each with the sign that bit ``i`` of its position's hash gives it."""
+        signed = F.transform(vector, lambda x, j: F.coalesce(F.when(F.getbit(F.xxhash64(j), i) == 1, x).otherwise(-x).cast("double"), F.lit(0.0)))
+        return F.aggregate(signed, F.lit(0.0), lambda a, x: a + x)
+
+    values = F.when(F.size(vector) > 64, F.transform(F.sequence(F.lit(0), F.lit(63)), projection)).otherwise(F.col(vector).cast("array<double>"))
+    bits = F.transform(values, lambda x, i: F.when(x > 0, F.call_function("shiftleft", one, i)).otherwise(zero))
     return F.when(F.size(vector) > 0, F.aggregate(bits, zero, lambda a, b: a.bitwiseOR(b)))
 
 

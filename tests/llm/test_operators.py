@@ -299,6 +299,17 @@ def test_nearest_codes_equal_brute_force(spark):
     assert hamming.nearest_codes(codes.limit(0), codes, 7).count() == 0
 
 
+def test_codes_of_long_vectors_depend_on_all_components(spark):
+    r = np.random.default_rng(6)
+    a = r.normal(size=200)
+    rest = np.r_[a[:64], r.normal(size=136)]
+    vectors = [a, a + r.normal(size=200) / 20, rest, -a]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, v array<float>")
+    code = [x["code"] for x in table.select("id", hamming.sign_code("v").alias("code")).orderBy("id").collect()]
+    apart = [((c ^ code[0]) & (1 << 64) - 1).bit_count() for c in code]
+    assert apart[0] == 0 and apart[1] < 8 < apart[2] < 40 and apart[3] == 64
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body>{header}<nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies and that is the way it is for you.</div>{open}<h1>A  title</h1>
 <p>The first of the paragraphs is long enough to have many of the words that are in all of the texts &amp; so it is kept.</p><p>Short.
