@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, hamming, main_text, near_duplicates, packing, personal_data, quality, repeats, shards, token_counts
+from ledgerloom.llm import decontamination, hamming, main_text, near_duplicates, packing, personal_data, quality, repeats, secrets, shards, token_counts
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -82,3 +82,12 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every crawled page."""
     found = main_text.extract_main_text(read_table(spark, data_dir, "pages"), column="main")
     return found.select("page_id", "url", F.col("main").alias("text"), F.length("main").cast("long").alias("n_chars"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts per general kind, a digest of the spans of those, and all spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    general = [r.kind for r in secrets.GENERAL]
+    counts = [F.size(secrets.of_kinds(F.col("spans"), [k])).cast("long").alias(f"n_{k}") for k in general]
+    base = personal_data.written(secrets.of_kinds(F.col("spans"), general))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), personal_data.written(F.col("spans")).alias("spans"))
