@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, hamming, main_text, near_duplicates, packing, personal_data, quality, repeats, secrets, shards, token_counts
+from ledgerloom.llm import decontamination, hamming, main_text, near_duplicates, packing, personal_data, quality, repeats, secrets, shards, token_counts, whitening
 from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
@@ -91,3 +91,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(secrets.of_kinds(F.col("spans"), [k])).cast("long").alias(f"n_{k}") for k in general]
     base = personal_data.written(secrets.of_kinds(F.col("spans"), general))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), personal_data.written(F.col("spans")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four leading principal components, each scaled to unit variance."""
+    rows, found = whitening.whiten(read_table(spark, data_dir, "embeddings"), wanted=4)
+    n, share, error = (found.rows, (found.variances / found.total_variance).tolist(), found.identity_error) if found else (0, [], 0.0)
+    shares = F.array(*map(F.lit, share)).cast("array<double>")
+    return rows.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
