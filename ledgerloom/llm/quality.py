@@ -107,8 +107,8 @@ class PassageAttention:
 
 
 def held_out(id_col: str) -> F.Column:
-    """One document in five, by checksum of its id, is never learned from."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+    """One document in five, by checksum of its id, is never learned from; nor is one without an id."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, sample_bytes: int = 16 << 20, id_col: str = "doc_id",

@@ -13,6 +13,7 @@ import pytest
 
 from ledgerloom.llm import (decontamination, hamming, main_text, near_duplicates, packing, personal_data, quality, repeats,
                             shards, token_counts)
+from ledgerloom.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, part string"
 
@@ -144,13 +145,23 @@ def test_proximity_matches_allow_words_between(spark):
     assert found(0) == {3} and found(1) == {1, 3}
 
 
-def test_many_phrase_passes_equal_one(spark, odd_docs, texts, monkeypatch):
+def test_many_phrase_passes_equal_one(spark, odd_docs, texts):
     table = spark.createDataFrame([(k, texts[k]) for k in (3, 5, 41, 42)], "item_id long, text string")
     segments = decontamination.index_segments(odd_docs)
     key = lambda df: sorted((r["doc_id"], r["n_words"], r["n_hit"], tuple(sorted(r["items"]))) for r in df.collect())
     once = key(decontamination.find_phrases(segments, table))
-    monkeypatch.setattr(decontamination, "PASS_WINDOWS", 30)
-    assert key(decontamination.find_phrases(segments, table)) == once
+    assert key(decontamination.find_phrases(segments, table, part_windows=30)) == once
+
+
+def test_phrases_in_rows_without_an_id_or_with_that_of_another(spark):
+    one, two = (" ".join(f"{w}{k}" for k in range(12)) for w in ("a", "b"))
+    docs = spark.createDataFrame([(None, one), (2**60 + 1, two), (5, one), (5, f"{two} end"), (5, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(2**60 + 1, one), (None, two)], "item_id long, text string")
+    segments = stored(decontamination.index_segments(docs), "postings")
+    for part_windows in (1000, 2):
+        found = decontamination.find_phrases(segments, items, part_windows=part_windows).collect()
+        assert sorted(((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found), key=str) == sorted([
+            (None, 12, 12, [2**60 + 1]), (2**60 + 1, 12, 12, [None]), (5, 12, 12, [2**60 + 1]), (5, 13, 12, [None]), (5, 1, 0, [])], key=str)
 
 
 def test_near_duplicates_equal_brute_force(spark, no_docs):
