@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,14 +81,23 @@ def churn_quality(examples: DataFrame) -> float | None:
     held = examples.where(fold == 0)
     if model is None or held.select("label").distinct().count() < 2:
         return None
-    return BinaryClassificationEvaluator().evaluate(model.transform(held))
+    scored = held.join(score_churn(held, model), "customer_id")
+    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
 
 
 def score_churn(history: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Chance in [0, 1] that each customer stops buying; 0.5 for all without a model."""
+    """Chance in [0, 1] that each customer stops buying; 0.5 for all without a model.
+
+    The fitted coefficients are applied as an expression, so that tasks need nothing of the model itself.
+    """
     if model is None:
         return history.select("customer_id", F.lit(0.5).alias("score"))
-    return model.transform(history).select("customer_id", vector_to_array("probability")[1].alias("score"))
+    _, scaler, regression = model.stages
+    odds = F.lit(float(regression.intercept))
+    for name, mean, spread, weight in zip(FEATURES, scaler.mean, scaler.std, regression.coefficients):
+        if spread > 0:
+            odds = odds + (F.col(name) - float(mean)) * float(weight / spread)
+    return history.select("customer_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 def churn_score(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01", model_path: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ Rows built here are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.reporting import share
@@ -89,6 +90,13 @@ def test_churn_scores_ignore_later_orders_and_copies(spark, sf001, tmp_path):
     assert all(abs(full[r[0]] - r[1]) < 1e-6 for r in saved.collect())
 
 
+def test_churn_scores_after_an_observed_load(spark, sf0001):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 5}
+    assert retention.churn_score(spark, sf0001).count() > 0
+
+
 def test_churn_model_ranks_customers_it_has_not_seen(spark, data_root):
     days = retention.purchase_days(shop.load_valid_orders(spark, str(data_root / "sf0.1")))
     assert retention.churn_quality(retention.churn_examples(days, dt.date(2024, 10, 1))) > 0.6
