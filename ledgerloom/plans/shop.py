@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules, text
@@ -40,11 +40,13 @@ def valid_orders(orders: DataFrame) -> DataFrame:
 
 def passing_order_rules(versions: DataFrame) -> DataFrame:
     """Order rows that pass the order rules, with a clean status and ``order_day``."""
-    return versions.withColumn("status", text.lower_strip(F.col("status"))).where(
-        F.col("customer_id").isNotNull()
-        & F.col("total_amount").between(0, 1_000_000)
-        & F.col("status").isin(rules.ORDER_STATUSES)
-    ).withColumn("order_day", F.to_date("order_date"))
+    clean = versions.withColumn("status", text.lower_strip(F.col("status")))
+    return clean.where(keeps_order_rules()).withColumn("order_day", F.to_date("order_date"))
+
+
+def keeps_order_rules() -> Column:
+    """Whether an order row with a clean status keeps the order rules; null counts as no."""
+    return F.col("customer_id").isNotNull() & F.col("total_amount").between(0, 1_000_000) & F.col("status").isin(rules.ORDER_STATUSES)
 
 
 def current_customers(feed: DataFrame) -> DataFrame:

@@ -1,28 +1,35 @@
-"""Streaming upserts of daily metrics with ``foreachBatch``.
+"""Tables kept current from streams of row versions and events.
 
-Exact distinct counts cannot be kept in a streaming aggregate, and a late
-version of an order must move it between days, so each micro-batch is
-handled in three steps:
+Order figures need the version of each order that counted before, to take it off its day when a later
+one arrives.  That version is kept as keyed streaming state, so a micro-batch looks up only the orders that it holds.  It
+yields changes, which are
 
-1. land the batch under its batch id, partitioned by day (a replayed batch
-   overwrites its own folder, so landing is idempotent);
-2. recompute the days the batch touched from everything landed for those
-   days (partition pruning keeps this to the touched days);
-3. upsert those days into the metrics table, published as a new snapshot.
+1. landed under the number of the micro-batch (a replayed batch overwrites its own folder);
+2. added to the figures per day and customer, of which only the touched days are read and written;
+3. summed up per touched day, whose row in the metrics table is replaced.
+
+Tables are changed in one step per micro-batch (``operators.parts``).  Site metrics, whose distinct counts need all events of a
+day, are computed again for the days that a batch touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerloom.functions import text
+from ledgerloom.functions.rules import ORDER_STATUSES
 from ledgerloom.operators import reporting, warehouse
-from ledgerloom.operators.keys import latest_per_key
-from ledgerloom.plans.shop import RULE_COLUMNS, valid_orders
+from ledgerloom.operators.parts import PartTable, bucket
+from ledgerloom.plans.shop import keeps_order_rules
 from ledgerloom.plans.web import daily_web_metrics, unique_events
+from ledgerloom.streaming.ingest import use_rocksdb_state
 
 
 def _touched(batch: DataFrame, day_col: str) -> list:
@@ -33,8 +40,8 @@ def _landed_days(spark: SparkSession, landed: str, day_col: str, days: list) ->
     return spark.read.parquet(landed).where(F.col(day_col).isin(days))
 
 
-def _run(spark, stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(spark, stream: DataFrame, handler, checkpoint: str, output: str = "append") -> StreamingQuery:
+    q = (stream.writeStream.foreachBatch(handler).options(checkpointLocation=checkpoint).outputMode(output)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return q
@@ -44,48 +51,87 @@ ORDER_KPI_COLUMNS = ["analytics_date", "total_orders", "total_revenue", "avg_ord
                      "orders_processing", "orders_shipped", "orders_delivered", "orders_cancelled", "unique_customers"]
 
 
-def order_kpis_for_days(landed_rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Order KPIs of the given days from the landed order versions (zero rows for days left empty)."""
-    return reporting.daily_order_kpis(valid_orders(landed_rows), days).select(*ORDER_KPI_COLUMNS)
+#: What of an order version counts: nothing at all (``counts`` is 0) if it breaks the order rules.
+ORDER_STATE = "version long, counts int, day int, customer_id long, cents long, status string"
+CHANGES = "sign int, day int, customer_id long, cents long, status string"
+
+
+def order_changes(versions: DataFrame) -> DataFrame:
+    """What each order's newest version adds to its day, and what it takes off the day of the version before it."""
+    counts = F.coalesce(keeps_order_rules() & F.col("order_date").isNotNull(), F.lit(False))
+    rows = versions.withColumn("status", text.lower_strip(F.col("status"))).select(
+        "order_id", F.unix_micros(F.coalesce("updated_at", F.lit("1970-01-01")).cast("timestamp")).alias("version"), counts.cast("int").alias("counts"),
+        *[F.when(counts, value).otherwise(none).alias(name) for name, value, none in (
+            ("day", F.unix_date(F.to_date("order_date")), F.lit(0)), ("customer_id", F.col("customer_id"), F.lit(0)),
+            ("cents", (F.when(counts, F.col("total_amount")).cast("decimal(12,2)") * 100).cast("long"), F.lit(0)), ("status", F.col("status"), F.lit("")))])
 
+    def replace(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = max((row for frame in frames for row in frame.drop(columns="order_id").itertuples(index=False, name=None)), default=None)
+        old = state.get if state.exists else None
+        if new is not None and (old is None or new[0] > old[0]):
+            state.update(new)
+            changes = [(sign, *row[2:]) for sign, row in ((-1, old), (1, new)) if row is not None and row[1]]
+            if changes:
+                yield pd.DataFrame(changes, columns=["sign", "day", "customer_id", "cents", "status"])
 
-def versions_for_days(landed: DataFrame, days: list) -> DataFrame:
-    """All versions of the orders that have one on these days: a later version may lie on another day."""
-    known = landed.where(F.col("order_day").isin(days)).select("order_id").distinct()
-    return landed.join(known, "order_id", "left_semi")
+    return rows.groupBy("order_id").applyInPandasWithState(replace, CHANGES, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def order_tables(spark: SparkSession, target_root: str) -> tuple[PartTable, PartTable]:
+    """Order figures per day and customer, one part per day, and the metrics per day, one part per year."""
+    root = target_root.rstrip("/")
+    return PartTable(spark, f"{root}/customer_days", F.col("analytics_date")), PartTable(spark, f"{root}/daily_order_kpis", F.year("analytics_date"))
 
 
 def stream_order_kpis(spark: SparkSession, landing: str, schema, target_root: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the daily order KPI table current from a stream of order versions."""
-    landed = f"{target_root.rstrip('/')}/_landed_orders"
-    kpi_root = f"{target_root.rstrip('/')}/daily_order_kpis"
+    use_rocksdb_state(spark)
+    landed = f"{target_root.rstrip('/')}/_order_changes"
+    by_customer, kpis = order_tables(spark, target_root)
+    figures = ["total_orders", "cents", *[f"orders_{s}" for s in ORDER_STATUSES]]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("order_day", F.to_date("order_date"))
-        # few files per day and batch, and a large day is written by several tasks
-        rows.hint("rebalance", "order_day").write.mode("overwrite").partitionBy("order_day").parquet(
-            f"{landed}/batch_id={batch_id}")
-        if rows.isEmpty():
+        batch.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
+        changes = spark.read.schema(CHANGES).parquet(f"{landed}/batch_id={batch_id}").select(
+            F.date_from_unix_date("day").alias("analytics_date"), "customer_id", F.col("sign").cast("long").alias("total_orders"),
+            (F.col("sign") * F.col("cents")).alias("cents"), *[F.when(F.col("status") == s, F.col("sign")).otherwise(0).cast("long").alias(f"orders_{s}") for s in ORDER_STATUSES])
+        days = by_customer.parts_of(changes)
+        if not days:
             return
-        versions = spark.read.parquet(landed).select(*RULE_COLUMNS, "order_day")
-        # the days of earlier versions, too: an order may have moved away from them
-        days = _touched(versions.join(rows.select("order_id").distinct(), "order_id", "left_semi"), "order_day")
-        day_df = spark.createDataFrame([(d,) for d in days], "analytics_date date")
-        fresh = order_kpis_for_days(versions_for_days(versions, days), day_df)
-        kpis = warehouse.upsert(warehouse.read_current(spark, kpi_root), fresh, ["analytics_date"],
-                                refreshed_at=dt.datetime.now())
-        warehouse.publish(spark, kpis, kpi_root)
+        label = f"{checkpoint}/{batch_id}"
+        held = by_customer.read(days)
+        both = changes if held is None else held.unionByName(changes)
+        fresh = both.groupBy("analytics_date", "customer_id").agg(*[F.sum(c).alias(c) for c in figures]).where("total_orders > 0")
+        by_customer.replace(fresh, days, label)
+        touched = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "analytics_date date")
+        fresh = day_figures(by_customer.read(days), touched)
+        years = kpis.parts_of(touched)
+        held = kpis.read(years)
+        if held is not None:
+            fresh = held.join(touched, "analytics_date", "left_anti").unionByName(fresh)
+        kpis.replace(fresh, years, label)
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _run(spark, reader.parquet(landing), handle, checkpoint)
+    return _run(spark, order_changes(reader.parquet(landing)), handle, checkpoint, output="update")
+
+
+def day_figures(by_customer: DataFrame, days: DataFrame) -> DataFrame:
+    """The KPI rows of ``days`` from the figures per customer; zeros for days that have lost all orders."""
+    counts = ["total_orders", *[f"orders_{s}" for s in ORDER_STATUSES]]
+    summed = by_customer.groupBy("analytics_date").agg(*[F.sum(c).alias(c) for c in (*counts, "cents")], F.count("*").alias("unique_customers"))
+    zero = {c: F.coalesce(F.col(c), F.lit(0)) for c in (*counts, "cents", "unique_customers")}
+    revenue = (F.col("cents").cast("decimal(14,0)") / 100).cast("decimal(12,2)")
+    mean = F.when(F.col("total_orders") > 0, reporting.round_even(revenue / F.col("total_orders"), 2, "decimal(10,2)"))
+    return days.join(summed, "analytics_date", "left").withColumns(zero).withColumn("total_revenue", revenue).withColumn(
+        "avg_order_value", F.coalesce(mean, F.lit(0).cast("decimal(10,2)"))).select(*ORDER_KPI_COLUMNS)
 
 
 def current_order_kpis(spark: SparkSession, target_root: str) -> DataFrame:
     """The KPI table as daily KPIs present it: every day from the first to the last day with orders."""
-    k = warehouse.read_current(spark, f"{target_root.rstrip('/')}/daily_order_kpis").select(*ORDER_KPI_COLUMNS)
+    k = order_tables(spark, target_root)[1].read()
     active = k.where(F.col("total_orders") > 0)
     spine = reporting.date_spine(active, "analytics_date", "analytics_date")
     j = spine.join(k, "analytics_date", "left")
@@ -95,17 +141,17 @@ def current_order_kpis(spark: SparkSession, target_root: str) -> DataFrame:
 
 
 def stream_current_rows(spark: SparkSession, landing: str, schema, target_root: str, checkpoint: str, keys: list[str],
-                        version: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        version: str, max_files_per_trigger: int | None = None, buckets: int = 16) -> StreamingQuery:
     """Keep one row per key, its newest ``version``, current from a stream of row versions.
 
-    Each batch is reduced to one row per key, merged with the table and published as a new snapshot.  An older
+    The table is dealt to ``buckets`` by key; a batch writes those of its changed keys, all at once.  An older
     or repeated version changes nothing, so neither batching nor replays matter.
     """
+    table = PartTable(spark, target_root, bucket(keys, buckets))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        incoming = latest_per_key(batch, keys, [version])
-        warehouse.publish(spark, warehouse.merge_newer(warehouse.read_current(spark, target_root), incoming, keys, version), target_root)
+        if not batch.isEmpty():
+            table.merge_newer(batch, keys, version, f"{checkpoint}/{batch_id}")
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
