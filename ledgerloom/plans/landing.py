@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning, quality, scd2, transforms
 from ledgerloom.operators.keys import latest_per_key
+from ledgerloom.operators.parts import PartTable, bucket
 from ledgerloom.plans.warehouse import version_integrity
 from ledgerloom.sources import lines as landed
 from ledgerloom.sources.tables import read_table
@@ -131,30 +132,37 @@ from {_CUST_LINES}
 """
 
 
+def customer_batches_table(spark: SparkSession, dim_root: str, buckets: int = 16) -> PartTable:
+    """The timestamp dimension as the batch loads keep it."""
+    return PartTable(spark, dim_root, bucket(["customer_id"], buckets))
+
+
 def load_customer_batches(spark: SparkSession, data_dir: str, staging_path: str, dim_root: str, log_path: str) -> list[dict]:
     """Operational form of the timestamp dimension load, one landed batch at a time.
 
-    For each batch in the order of its time: overwrite the staging
-    table with the batch, apply it to the current dimension, publish the
-    result as a new snapshot and append rows and duration to the load log.
-    Rerunning the same batches adds no versions.
+    For each batch in the order of its time: overwrite the staging table with the batch, apply it to the
+    dimension and append rows and duration to the load log.  The dimension is dealt to buckets of its key
+    (``customer_batches_table``), of which a batch reads and writes only those of its customers.
+    Batches loaded before are skipped.
     """
     import datetime as dt
-    from ledgerloom.operators import warehouse
     batches = customer_csv_batches(_lines(spark, data_dir))
     order = batches.groupBy("file_modified").agg(F.array_join(F.array_sort(F.collect_set("file_name")), ",").alias("files")).orderBy(
         "file_modified").collect()
     log = []
     validity = scd2.Validity("valid_from", "valid_to", by_day=False)
+    dim = customer_batches_table(spark, dim_root)
     for modified, names in order:
+        if dim.done(str(modified)):
+            continue
         started = time.time()
         batch = batches.where(F.col("file_modified") == F.lit(modified))
         batch.select("customer_id", *SCD_TRACKED).write.mode("overwrite").parquet(staging_path)
         staged = spark.read.parquet(staging_path)
-        current = warehouse.read_current(spark, dim_root)
-        new_dim, stats = scd2.apply_batch(current, staged, "customer_id", modified, SCD_TRACKED, [], validity,
+        touched = dim.parts_of(staged)
+        new_dim, stats = scd2.apply_batch(dim.read(touched), staged, "customer_id", modified, SCD_TRACKED, [], validity,
                                           null_as_empty=False)
-        warehouse.publish(spark, new_dim, dim_root)
+        dim.replace(new_dim, touched, str(modified))
         s = stats.first()
         rows = s["inserted"] + s["updated"] + s["unchanged"]
         entry = {"batch": names, "batch_time": modified, "rows": rows, "inserted": s["inserted"],

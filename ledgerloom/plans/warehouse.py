@@ -376,13 +376,28 @@ def _with_product_key(dim: DataFrame) -> DataFrame:
         *PRODUCT_DIM_COLUMNS)
 
 
+def orders_of_days(orders: DataFrame, day: dt.date) -> tuple[list[dt.date], DataFrame]:
+    """The days to load with ``day``, and all versions of the orders that lie or have lain on them.
+
+    An order's later version may name another day; the day that it left must lose its lines.
+    """
+    def with_versions_on(days: list) -> DataFrame:
+        on = orders.where(F.to_date("order_date").isin(days)).select("order_id").distinct()
+        return orders.join(on, "order_id", "left_semi")
+
+    moved = with_versions_on([day]).select(F.to_date("order_date").alias("d")).where("d is not null").distinct()
+    days = sorted({day, *(r["d"] for r in moved.collect())})
+    return days, with_versions_on(days)
+
+
 def load_business_day(spark: SparkSession, data_dir: str, warehouse_root: str, day: str) -> dict:
     """Load one business day: customer and product dimension batches, daily KPIs (upsert) and order facts.
 
     Dimensions are published as new snapshot versions; an empty warehouse is
     first filled by replaying all earlier batches.  KPIs are upserted by date
     with a refreshed ``updated_at``; the day's facts replace their
-    ``order_date`` partition, so a rerun of the day changes nothing.
+    ``order_date`` partition, so a rerun of the day changes nothing.  Days that an order has left or
+    moved to since are loaded again.
     """
     d = dt.date.fromisoformat(day)
     root = warehouse_root.rstrip("/")
@@ -423,12 +438,13 @@ def load_business_day(spark: SparkSession, data_dir: str, warehouse_root: str, d
                             refreshed_at=dt.datetime.now())
     kpi_path = warehouse.publish(spark, kpis, kpi_root)
 
-    cand = order_fact_candidates(orders.where(on_day("order_date", d)),
-                                 read_table(spark, data_dir, "order_items"),
-                                 spark.read.parquet(cust_path), spark.read.parquet(prod_path))
-    warehouse.replace_partition(order_facts(cand), f"{root}/fact_orders", "order_date", day)
-    rejected = cand.where(F.col("reject_reason").isNotNull()).select("item_id", "order_id", "customer_id", "product_id", "reject_reason")
-    warehouse.replace_partition(rejected, f"{root}/fact_orders_rejected", "order_date", day)
+    days, versions = orders_of_days(orders, d)
+    cand = order_fact_candidates(versions, read_table(spark, data_dir, "order_items"),
+                                 spark.read.parquet(cust_path), spark.read.parquet(prod_path)).where(F.col("order_day").isin(days))
+    partition, names = F.col("order_day").alias("order_date"), [str(x) for x in days]
+    warehouse.replace_partitions(order_facts(cand, keep=[partition]), f"{root}/fact_orders", "order_date", names)
+    rejected = cand.where(F.col("reject_reason").isNotNull()).select(partition, "item_id", "order_id", "customer_id", "product_id", "reject_reason")
+    warehouse.replace_partitions(rejected, f"{root}/fact_orders_rejected", "order_date", names)
     return {"dim_customers": cust_path, "dim_products": prod_path, "daily_business_analytics": kpi_path,
             "fact_orders": f"{root}/fact_orders"}
 

@@ -29,6 +29,25 @@ def test_daily_load_matches_batch_and_is_idempotent(spark, sf001):
         wh.read_current(spark, f"{root}/daily_business_analytics").select("analytics_date").distinct().count()
 
 
+def test_an_order_that_changed_its_day_leaves_the_old_one(spark, sf0001, tmp_path):
+    """A made-up version moves one order to the next day after its day was loaded."""
+    data, root = tmp_path / "data", str(tmp_path / "dwh")
+    for name in ("customer_feed", "product_files", "feedback", "order_items"):
+        read_table(spark, sf0001, name).write.parquet(str(data / f"{name}.parquet"))
+    table = read_table(spark, sf0001, "shop_orders")
+    table.write.parquet(str(data / "shop_orders.parquet"))
+    by_day = warehouse.fact_orders(spark, sf0001).groupBy("date_key").agg(F.max("order_id").alias("order_id")).orderBy(F.desc("date_key")).limit(5).collect()[-1]
+    day = dt.datetime.strptime(str(by_day["date_key"]), "%Y%m%d")
+    lines = lambda: {str(r[0]) for r in spark.read.parquet(f"{root}/fact_orders").where(F.col("order_id") == by_day["order_id"]).select("order_date").collect()}
+    warehouse.load_business_day(spark, str(data), root, str(day.date()))
+    assert lines() == {str(day.date())}
+    later = table.where(F.col("order_id") == by_day["order_id"]).orderBy(F.desc("updated_at")).limit(1).withColumns({
+        "order_date": F.lit(day + dt.timedelta(days=1)), "updated_at": F.lit(dt.datetime(2025, 6, 1))})
+    spark.createDataFrame(later.collect(), table.schema).write.mode("append").parquet(str(data / "shop_orders.parquet"))
+    warehouse.load_business_day(spark, str(data), root, str((day + dt.timedelta(days=1)).date()))
+    assert lines() == {str((day + dt.timedelta(days=1)).date())}
+
+
 def test_schema_findings(spark, sf001):
     got = {r["column_name"]: (r["severity"], r["expected"], r["actual"]) for r in orders.check_schema(spark, sf001).collect()}
     assert got == {"discount": ("error", None, None), "customer_id": ("warning", "int", "bigint"),

@@ -117,18 +117,17 @@ def test_point_in_time_fact_keys(spark):
 
 def test_timestamp_batches_load_equals_replay_and_rerun_adds_nothing(spark, data_root):
     import tempfile
-    from ledgerloom.operators import warehouse as wh
     from ledgerloom.plans import landing
     sf = str(data_root / "sf0.1")
     root = tempfile.mkdtemp(prefix="tsload-")
     args = (spark, sf, f"{root}/staging", f"{root}/dim", f"{root}/log")
     landing.load_customer_batches(*args)
-    first = wh.read_current(spark, f"{root}/dim")
+    first = landing.customer_batches_table(spark, f"{root}/dim").read()
     cols = ["customer_id", *landing.SCD_TRACKED, "valid_from", "valid_to", "is_current"]
     want = canon(landing.scd2_timestamp_load(spark, sf).select(*cols).collect())
     assert canon(first.select(*cols).collect()) == want
     landing.load_customer_batches(*args)
-    assert canon(wh.read_current(spark, f"{root}/dim").select(*cols).collect()) == want
+    assert canon(landing.customer_batches_table(spark, f"{root}/dim").read().select(*cols).collect()) == want
     assert spark.read.parquet(f"{root}/log").count() > 0
 
 
