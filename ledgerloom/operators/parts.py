@@ -42,11 +42,18 @@ class PartTable:
         self.spark, self.root = spark, root.rstrip("/")
         self.part = F.coalesce(part.cast("string"), F.lit(NO_PART))
 
-    def commits(self) -> list[int]:
-        """Numbers of all states, ascending."""
-        fs, folder = file_system(self.spark, f"{self.root}/commits")
-        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        return sorted(int(n) for n in names if n.isdigit())
+    def commits(self) -> int:
+        """The number of states; they are numbered from 0."""
+        fs, _ = file_system(self.spark, self.root)
+        there = lambda n: fs.exists(file_system(self.spark, f"{self.root}/commits/{n:012d}")[1])
+        upto = 1
+        while there(upto - 1):
+            upto *= 2
+        low = upto // 2  # so many states at least, fewer than ``upto``
+        while low + 1 < upto:
+            middle = (low + upto) // 2
+            low, upto = (middle, upto) if there(middle - 1) else (low, middle)
+        return low
 
     def commit_at(self, number: int) -> dict:
         fs, path = file_system(self.spark, f"{self.root}/commits/{number:012d}")
@@ -57,8 +64,8 @@ class PartTable:
             stream.close()
 
     def latest(self) -> dict | None:
-        numbers = self.commits()
-        return self.commit_at(numbers[-1]) if numbers else None
+        count = self.commits()
+        return self.commit_at(count - 1) if count else None
 
     def read(self, parts: Iterable[str] | None = None, label: str | None = None) -> DataFrame | None:
         """The current rows, those of some ``parts`` only, or those as of the commit ``label``; None before the first commit."""
@@ -66,7 +73,7 @@ class PartTable:
         if label is not None and state and state["label"] != label:
             if label not in state["labels"]:
                 raise KeyError(label)
-            state = self.commit_at(self.commits()[state["labels"].index(label)])
+            state = self.commit_at(state["labels"].index(label))
         if state is None:
             return None
         wanted = state["parts"] if parts is None else set(parts) & set(state["parts"])
@@ -82,13 +89,20 @@ class PartTable:
         """Write rows to new folders, not yet visible; the folder of each part."""
         load = f"rows/{uuid.uuid4().hex}"
         rows.withColumn(PART, self.part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{load}")
+        return self.folders(load)
+
+    def folders(self, load: str) -> dict[str, str]:
+        """The folder of each part that a load has written below ``load``."""
         fs, folder = file_system(self.spark, f"{self.root}/{load}")
-        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
         return {unquote(n.split("=", 1)[1]): f"{load}/{n}" for n in names if n.startswith(f"{PART}=")}
 
-    def commit(self, written: dict[str, str], replaced: Iterable[str], label: str, schema: StructType) -> None:
-        """Make ``written`` the content of the parts ``replaced``; those without rows are gone."""
-        state = self.latest() or {"parts": {}, "labels": []}
+    def commit(self, written: dict[str, str], replaced: Iterable[str], label: str, schema: StructType, after: dict | None = None) -> dict:
+        """Make ``written`` the content of the parts ``replaced``; those without rows are gone.  Returns the new state.
+
+        ``after`` is the newest state, if the caller knows it.
+        """
+        state = after or self.latest() or {"parts": {}, "labels": []}
         parts = {p: f for p, f in state["parts"].items() if p not in set(replaced)} | written
         entry = {"label": label, "labels": [*state["labels"], label], "parts": parts, "schema": schema.jsonValue()}
         number = len(state["labels"])
@@ -99,6 +113,7 @@ class PartTable:
         _, path = file_system(self.spark, f"{self.root}/commits/{number:012d}")
         if fs.exists(path) or not fs.rename(draft, path):
             raise RuntimeError(f"another load has changed {self.root}")
+        return entry
 
     def replace(self, rows: DataFrame, parts: Iterable[str], label: str) -> None:
         """Make ``rows`` the whole content of ``parts``, all at once."""
@@ -118,7 +133,8 @@ class PartTable:
         incoming = latest_per_key(incoming, keys, [version])
         current = self.read(None if moves else self.parts_of(incoming))
         if current is None:
-            return self.commit(self.write_parts(incoming), [], label, incoming.schema)
+            self.commit(self.write_parts(incoming), [], label, incoming.schema)
+            return
         held = current.select(*keys, F.col(version).alias("_held"), self.part.alias("_from"))
         changed = incoming.join(held, keys, "left").where(F.col("_held").isNull() | (F.col(version) > F.col("_held"))).cache()
         touched = {p for r in changed.select("_from", self.part).distinct().collect() for p in r if p is not None}
@@ -132,5 +148,5 @@ class PartTable:
 
     def unused(self, keep: int = 1) -> list[str]:
         """Folders that none of the ``keep`` newest states needs."""
-        states = [set(self.commit_at(n)["parts"].values()) for n in self.commits()]
+        states = [set(self.commit_at(n)["parts"].values()) for n in range(self.commits())]
         return sorted(f"{self.root}/{f}" for f in set().union(*states) - set().union(*states[len(states) - keep:]))

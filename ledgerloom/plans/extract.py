@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators import warehouse
+from ledgerloom.operators import drift, warehouse
 from ledgerloom.operators.keys import latest_per_key
+from ledgerloom.operators.parts import PartTable, bucket
+from ledgerloom.session import checkpoint_root
 from ledgerloom.sources import sinks
 from ledgerloom.sources.incremental import MarkStore, closed_window, extract_since_mark
 from ledgerloom.sources.tables import read_table, scan
@@ -92,6 +95,23 @@ def merge_increment(spark: SparkSession, increment: DataFrame, table_root: str)
     return warehouse.publish(spark, merged, table_root)
 
 
+def payments_drift_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Payments that the loaded table misses or holds in an older version than the source; the table is then mended.
+
+    Daily extraction passes over versions that become visible late, so the merged table drifts from its source.
+    """
+    source = latest_per_key(read_table(spark, data_dir, "payments"), ["payment_id"], ["updated_at"])
+    root = root or f"{checkpoint_root(spark)}/payments-{uuid.uuid4().hex}"
+    table = PartTable(spark, f"{root}/payments", bucket(["payment_id"], 16))
+    if table.latest() is None:
+        table.replace(payments_current_merge(spark, data_dir), [], "merged increments")
+    path = f"{root}/differences-{uuid.uuid4().hex}"
+    drift.differences(source, table.read(), ["payment_id"]).write.parquet(path)
+    found = spark.read.parquet(path)
+    drift.repair(table, source, found, ["payment_id"], f"repair {path}")
+    return found
+
+
 # --- descriptions, staging, documents ----------------------------------------
 
 def describe(df: DataFrame, table_name: str) -> DataFrame:
@@ -173,6 +193,17 @@ qualify row_number() over (partition by payment_id order by updated_at desc) = 1
 """
 
 
+_PAYMENT_VALUES = ["amount", "created_at", "currency", "ingested_at", "method", "order_id", "payment_date", "status", "updated_at"]
+PAYMENTS_DRIFT_REPAIR_SQL = f"""
+with s as (select * from payments qualify row_number() over (partition by payment_id order by updated_at desc) = 1),
+t as ({PAYMENTS_CURRENT_MERGE_SQL}),
+j as (select coalesce(s.payment_id, t.payment_id) payment_id, case when t.payment_id is null then 'missing' when s.payment_id is null then 'extra' else 'changed' end state,
+  list_filter([{", ".join(f"case when s.{c} is distinct from t.{c} then '{c}' end" for c in _PAYMENT_VALUES)}], lambda x: x is not null) c
+  from s full join t on s.payment_id = t.payment_id)
+select payment_id, state, case when state = 'changed' then c else [] end changed_columns from j where state <> 'changed' or len(c) > 0
+"""
+
+
 def scan_table(spark: SparkSession, data_dir: str, table: str = "payments",
                columns: Sequence[str] = ("payment_id", "order_id", "amount", "status", "updated_at", "discount"),
                time_column: str = "updated_at", start: str = "2024-06-01 00:00:00", end: str = "2024-06-30 23:59:59.999999",

@@ -14,7 +14,6 @@ day, are computed again for the days that a batch touches.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -52,43 +51,58 @@ ORDER_KPI_COLUMNS = ["analytics_date", "total_orders", "total_revenue", "avg_ord
 
 
 #: What of an order version counts: nothing at all (``counts`` is 0) if it breaks the order rules.
-ORDER_STATE = "version long, counts int, day int, customer_id long, cents long, status string"
+VERSION = "order_id long, version long, counts int, day int, customer_id long, cents long, status string"
 CHANGES = "sign int, day int, customer_id long, cents long, status string"
+#: Orders whose ids differ only below this number share a state; they tend to change in the same batches.
+ORDERS_PER_STATE = 256
 
 
 def order_changes(versions: DataFrame) -> DataFrame:
     """What each order's newest version adds to its day, and what it takes off the day of the version before it."""
     counts = F.coalesce(keeps_order_rules() & F.col("order_date").isNotNull(), F.lit(False))
     rows = versions.withColumn("status", text.lower_strip(F.col("status"))).select(
-        "order_id", F.unix_micros(F.coalesce("updated_at", F.lit("1970-01-01")).cast("timestamp")).alias("version"), counts.cast("int").alias("counts"),
+        F.coalesce("order_id", F.lit(-1)).alias("order_id"),
+        F.unix_micros(F.coalesce("updated_at", F.lit("1970-01-01")).cast("timestamp")).alias("version"), counts.cast("int").alias("counts"),
         *[F.when(counts, value).otherwise(none).alias(name) for name, value, none in (
             ("day", F.unix_date(F.to_date("order_date")), F.lit(0)), ("customer_id", F.col("customer_id"), F.lit(0)),
             ("cents", (F.when(counts, F.col("total_amount")).cast("decimal(12,2)") * 100).cast("long"), F.lit(0)), ("status", F.col("status"), F.lit("")))])
+    names = [f.split()[0] for f in VERSION.split(", ")]
 
     def replace(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = max((row for frame in frames for row in frame.drop(columns="order_id").itertuples(index=False, name=None)), default=None)
-        old = state.get if state.exists else None
-        if new is not None and (old is None or new[0] > old[0]):
-            state.update(new)
-            changes = [(sign, *row[2:]) for sign, row in ((-1, old), (1, new)) if row is not None and row[1]]
-            if changes:
-                yield pd.DataFrame(changes, columns=["sign", "day", "customer_id", "cents", "status"])
-
-    return rows.groupBy("order_id").applyInPandasWithState(replace, CHANGES, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def order_tables(spark: SparkSession, target_root: str) -> tuple[PartTable, PartTable]:
-    """Order figures per day and customer, one part per day, and the metrics per day, one part per year."""
+        before = {row[0]: row for row in zip(*state.get)} if state.exists else {}
+        newest = dict(before)
+        for frame in frames:
+            for row in zip(*(frame[name].tolist() for name in names)):
+                held = newest.get(row[0])
+                if held is None or row[1:] > held[1:]:
+                    newest[row[0]] = row
+        changed = [order for order, row in newest.items() if row != before.get(order)]
+        if changed:
+            state.update(tuple(map(list, zip(*newest.values()))))
+            rows = [(sign, *row[3:]) for order in changed for sign, row in ((-1, before.get(order)), (1, newest[order])) if row is not None and row[2]]
+            yield pd.DataFrame(rows, columns=["sign", *names[3:]])
+
+    kinds = ", ".join(f"{name} array<{kind}>" for name, kind in (f.split() for f in VERSION.split(", ")))
+    blocks = rows.withColumn("block", F.floor(F.col("order_id") / ORDERS_PER_STATE)).groupBy("block")
+    return blocks.applyInPandasWithState(replace, CHANGES, kinds, "update", GroupStateTimeout.NoTimeout)
+
+
+def order_tables(spark: SparkSession, target_root: str, period: str = "yyyy-MM-dd") -> tuple[PartTable, PartTable]:
+    """Order figures per day and customer, one part per ``period``, and the metrics per day, one part per year."""
     root = target_root.rstrip("/")
-    return PartTable(spark, f"{root}/customer_days", F.col("analytics_date")), PartTable(spark, f"{root}/daily_order_kpis", F.year("analytics_date"))
+    return PartTable(spark, f"{root}/customer_days", F.date_format("analytics_date", period)), PartTable(spark, f"{root}/daily_order_kpis", F.year("analytics_date"))
 
 
 def stream_order_kpis(spark: SparkSession, landing: str, schema, target_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the daily order KPI table current from a stream of order versions."""
+                      max_files_per_trigger: int | None = None, period: str = "yyyy-MM-dd") -> StreamingQuery:
+    """Keep the daily order KPI table current from a stream of order versions.
+
+    ``period`` is the date pattern by which the figures are dealt to parts: days suit frequent batches, months
+    such as hold many days.
+    """
     use_rocksdb_state(spark)
     landed = f"{target_root.rstrip('/')}/_order_changes"
-    by_customer, kpis = order_tables(spark, target_root)
+    by_customer, kpis = order_tables(spark, target_root, period)
     figures = ["total_orders", "cents", *[f"orders_{s}" for s in ORDER_STATUSES]]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -96,16 +110,17 @@ def stream_order_kpis(spark: SparkSession, landing: str, schema, target_root: st
         changes = spark.read.schema(CHANGES).parquet(f"{landed}/batch_id={batch_id}").select(
             F.date_from_unix_date("day").alias("analytics_date"), "customer_id", F.col("sign").cast("long").alias("total_orders"),
             (F.col("sign") * F.col("cents")).alias("cents"), *[F.when(F.col("status") == s, F.col("sign")).otherwise(0).cast("long").alias(f"orders_{s}") for s in ORDER_STATUSES])
-        days = by_customer.parts_of(changes)
+        days = [r[0] for r in changes.select("analytics_date").distinct().collect()]
         if not days:
             return
         label = f"{checkpoint}/{batch_id}"
-        held = by_customer.read(days)
+        touched = spark.createDataFrame([(d,) for d in days], "analytics_date date")
+        parts = by_customer.parts_of(touched)
+        held = by_customer.read(parts)
         both = changes if held is None else held.unionByName(changes)
         fresh = both.groupBy("analytics_date", "customer_id").agg(*[F.sum(c).alias(c) for c in figures]).where("total_orders > 0")
-        by_customer.replace(fresh, days, label)
-        touched = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "analytics_date date")
-        fresh = day_figures(by_customer.read(days), touched)
+        by_customer.replace(fresh, parts, label)
+        fresh = day_figures(by_customer.read(parts), touched)
         years = kpis.parts_of(touched)
         held = kpis.read(years)
         if held is not None:

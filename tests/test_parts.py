@@ -38,7 +38,7 @@ def test_rows_move_between_parts_and_every_state_stays_readable(spark, tmp_path)
         for _ in range(2):  # a repeated load changes nothing
             table.merge_newer(spark.createDataFrame(batch + batch, SCHEMA), ["id"], "version", f"load {load}", moves=True)
         states[f"load {load}"] = sorted(held.values(), key=str)
-    assert len(table.commits()) == 6
+    assert table.commits() == 6
     assert {label: rows(table.read(label=label)) for label in states} == states
     with pytest.raises(KeyError):
         table.read(label="load 9")
