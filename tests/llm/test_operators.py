@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -331,6 +332,11 @@ TEXT = ("A title The first of the paragraphs is long enough to have many of the
         "And the last of them is as long as the first one was, with words that are not links but text for the reader.")
 
 
+@pytest.fixture(scope="module")
+def sf01_pages(spark, data_root):
+    return [r["html"] for r in spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet")).select("html").collect()]
+
+
 def test_main_text_of_pages(spark):
     header = "<header><form>Search the site for all that is in it <input></form></header>"
     pages = [(1, PAGE.format(header=header, open="<article>", close="</article>")), (2, PAGE.format(header=header, open="<div>", close="</div>")),
@@ -349,11 +355,36 @@ def test_main_text_of_pages(spark):
     ('<article><p>One <span class="ad">buy <span>this</span> now</span> two.</p><div class="ad">Buy.</div><p>Three.</p></article>', "One two. Three."),
     ('<article><p>One.</p></article><div id="comments"><article class="comment"><p>Two.</p></article></div>', "One."),
     ('<article><p>One.</p><div class="ad-slot">Buy.</div><div class="related-posts">Two.</div></article>', "One."),
+    ('<main><ul><li><a href="/">World</a></li><li><a href="/">Sports</a></li></ul><article><p>One.</p></article></main>', "One."),
+    ('<article><p>One.</p><div class="reader-comments"><p>Two.</p></div><ol id="user-comments-list"><li>Three.</li></ol></article>', "One."),
 ])
 def test_a_declared_article_loses_only_declared_regions(page, text):
     assert main_text.main_text(page) == text
 
 
+def test_block_rules_find_the_text_of_pages_that_declare_no_article(sf01_pages):
+    plain = [re.sub(r"<(/?)(article|main)\b", r"<\1div", html) for html in sf01_pages]
+    same = [main_text.main_text(a) == main_text.main_text(b) for a, b in zip(sf01_pages, plain)]
+    assert sum(same) >= 0.95 * len(same)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<script ", "<!", "<div>", '<a "', "<div></p>"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    times = []
+    for size in (100_000, 800_000):
+        began = time.process_time()
+        main_text.main_text(piece * (size // len(piece)))
+        times.append(time.process_time() - began)
+    assert times[1] < 30 * times[0] + 1
+
+
+def test_rows_without_an_id_repeat_all_others(spark):
+    text = "".join(f"{k} and " for k in range(40))
+    docs = spark.createDataFrame([(None, text), (9, text + "more"), (None, "short"), (None, text)], "doc_id long, text string")
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in repeats.remove_repeats(docs).collect())
+    assert kept == [(0, ""), (0, ""), (0, "short"), (9, text + "more")]
+
+
 def test_digest_of_kept_bytes_is_stable(odd_docs):
     digest = lambda: {r["doc_id"]: hashlib.sha256(r["kept"]).hexdigest() for r in repeats.remove_repeats(odd_docs.repartition(7)).collect()}
     assert digest() == digest()
