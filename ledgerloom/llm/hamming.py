@@ -25,6 +25,8 @@ SEGMENTS, WIDTH = 4, 16
 BLOCK_CODES = 1 << 20
 QUERY_BLOCK = 1 << 14
 TOGETHER = 64
+#: Parts into which the codes are dealt.
+CODE_PARTS = 64
 SEGMENT_MASK = np.uint64((1 << WIDTH) - 1)
 FOUND = "query_id long, neighbor_id long, distance int"
 
@@ -129,12 +131,14 @@ def packed_codes(rows: DataFrame, size: int) -> DataFrame:
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` codes nearest to each query; both tables have the columns ``id`` and ``code``.
 
-    Every block of codes meets every block of queries; only each pair's k best matches leave a task.
+    Every block of codes meets every block of queries; only each pair's k best matches leave a task.  Codes and queries
+    are dealt to parts of their own, and each pair of parts is a task.
     """
     asked = packed_codes(queries.filter("code is not null"), QUERY_BLOCK).select(F.col("ids").alias("query_ids"), F.col("codes").alias("query_codes"))
     spread = min(64, 1 + queries.count() // QUERY_BLOCK)
-    numbered = asked.withColumn("part", F.pmod(F.xxhash64("query_ids"), F.lit(spread)))
+    numbered = asked.withColumn("part", F.pmod(F.xxhash64("query_ids"), F.lit(spread))).withColumn("code_part", F.explode(F.sequence(F.lit(0), F.lit(CODE_PARTS - 1))))
     blocks = packed_codes(codes.filter("code is not null"), BLOCK_CODES)
+    blocks = blocks.withColumn("code_part", F.pmod(F.xxhash64("ids"), F.lit(CODE_PARTS)).cast("int"))
     parts = blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +152,6 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
                     q, c, d = block.nearest(query_codes[at:at + TOGETHER], k)
                     yield pa.RecordBatch.from_arrays([pa.array(query_ids[at + q]), pa.array(block.ids[c]), pa.array(d.astype(np.int32))], ["query_id", "neighbor_id", "distance"])
 
-    found = parts.join(numbered, "part").select("ids", "codes", "query_ids", "query_codes").mapInArrow(search, FOUND)
+    found = parts.join(numbered, ["part", "code_part"]).select("ids", "codes", "query_ids", "query_codes").mapInArrow(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k)
