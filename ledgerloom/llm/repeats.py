@@ -15,7 +15,8 @@ in every document costs one entry per block of documents.
 A byte is removed if a 100-byte string that covers it also starts earlier: in a document of
 smaller id, or in the same one further ahead.  Matches never span documents.  Null and empty
 texts are returned with nothing removed.  Ids name documents: rows that share an id must share
-the text, count as one document and get the same result.  Names have 64 bits.
+the text, count as one document and get the same result.  Rows without an id are documents of their own and come
+after all others, in the order of their files.  Names have 64 bits.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.hashing import BYTE, STEP, U, mix, text_blocks
-from ledgerloom.llm.storage import stored
+from ledgerloom.llm.storage import numbered, stored
 
 LENGTH, PREFIX = 100, 32
+#: Rows without an id are numbered from here.
+NO_ID = 1 << 62
 BLOCK_BYTES, PART_BYTES = 1 << 20, 8 << 20
 ENTRY = np.dtype([("bucket", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("n", "<u4")])
@@ -120,7 +123,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Per document its bytes, the removed ``spans`` and the ``kept`` bytes."""
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total, nameless = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(F.col("doc_id").isNull())).first()
+    if nameless:
+        docs = numbered(docs, "row").select(F.coalesce("doc_id", F.col("row") + NO_ID).alias("doc_id"), "text")
     parts = max(61, total // PART_BYTES) | 1
 
     def initial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,4 +206,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     strings = texts.cogroup(runs.filter("undecided is not null").groupBy("part")).applyInArrow(name_strings, NAMED)
     later = strings.groupBy("part").applyInArrow(by_string, PACKED)
     removed = runs.filter("removed is not null").unionByName(later)
-    return texts.cogroup(removed.groupBy("part")).applyInArrow(cut, RESULT)
+    cleaned = texts.cogroup(removed.groupBy("part")).applyInArrow(cut, RESULT)
+    return cleaned.withColumn("doc_id", F.when(F.col("doc_id") < NO_ID, F.col("doc_id")))
