@@ -28,12 +28,12 @@ BYTE = mix(np.arange(1, 257, dtype=U) * STEP)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the polynomial's base and of its inverse modulo 2^64."""
+    """The first ``n`` powers of the polynomial's base and of its inverse modulo 2^64; those for longer texts are not kept."""
     held = POWERS.get("all")
     if held is None or len(held[0]) <= n:
         size = max(n + 1, 1 << 20)
         held = tuple(np.cumprod(np.r_[U(1), np.full(size, base, U)]) for base in (STEP, U(pow(int(STEP), -1, 1 << 64))))
-        if n < 1 << 24:
+        if n < 1 << 20:
             POWERS["all"] = held
     return held[0][:n], held[1][:n + 1]
 

@@ -32,7 +32,7 @@ BLANK = " \t\n\r\x0b\x0c\x85\xa0  -     　"
 CUT = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-CACHED_CUTS = 500_000
+CACHED_CUTS = 200_000
 BLOCK_TOKENS = 3_000_000
 STEP_WINDOWS = 16
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
