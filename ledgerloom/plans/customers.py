@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules, text
-from ledgerloom.operators import cleaning, quality, validation
+from ledgerloom.operators import cleaning, day_profiles, quality, validation
+from ledgerloom.operators.day_profiles import month_of_day
+from ledgerloom.operators.parts import PartTable
 from ledgerloom.plans.shop import current_customers
+from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.incremental import on_day
 from ledgerloom.sources.tables import read_table
 
@@ -164,6 +169,21 @@ def dq_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile(_feed(spark, data_dir))
 
 
+def feed_profile(spark: SparkSession, data_dir: str, days: int | None = 30, root: str | None = None) -> DataFrame:
+    """Profile of the newest ``days`` feed days (all without a number), merged from a stored summary per day.
+
+    A later batch is added with ``day_profiles.store_days`` and reads only its own day.
+    """
+    table = PartTable(spark, root or f"{checkpoint_root(spark)}/ledgerloom/feed_profile/{time.time_ns()}", month_of_day())
+    summaries = day_profiles.day_summaries(_feed(spark, data_dir), F.col("feed_date"))
+    table.commit(table.write_parts(summaries), [], "history", summaries.schema)
+    kept = table.read()
+    if days is not None:
+        newest = kept.agg(F.max("day").alias("newest"))
+        kept = kept.join(F.broadcast(newest), F.col("day") > F.date_sub("newest", days)).drop("newest")
+    return day_profiles.profile(kept)
+
+
 def dq_row_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row quality score from filled fields and two rules."""
     f = _feed(spark, data_dir)

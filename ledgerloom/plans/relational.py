@@ -103,11 +103,12 @@ def scale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current order with the customer version valid on its order date (null when none)."""
-    from ledgerloom.plans.warehouse import as_of_join, dim_customers
+    from ledgerloom.operators.as_of import join_versions
+    from ledgerloom.plans.warehouse import dim_customers
     cur = current_orders(read_table(spark, data_dir, "shop_orders").select(*ORDER_COLUMNS)).select(
         "order_id", "customer_id", F.to_date("order_date").alias("order_day"))
     dim = dim_customers(spark, data_dir).select("customer_id", "effective_date", "expiration_date", "city")
-    j = as_of_join(cur, dim, "customer_id", "order_day", "c_")
+    j = join_versions(cur, dim, "customer_id", "order_day", "effective_date", "expiration_date", "c_")
     return j.select("order_id", "customer_id", "order_day", F.col("c_effective_date").alias("customer_effective_date"),
                     F.col("c_city").alias("city_at_order"))
 
