@@ -96,16 +96,28 @@ def courier_days(deliveries: DataFrame, windows: DataFrame) -> DataFrame:
     return g.withColumn("late_share", reporting.share(F.col("late"), F.col("timed")))
 
 
+#: The folder name that readers of partitioned tables take for null.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
 def courier_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per courier and day with the share that came later than promised."""
     return courier_days(_deliveries(spark, data_dir), read_table(spark, data_dir, "delivery_windows"))
 
 
-def write_courier_daily_load(spark: SparkSession, data_dir: str, target: str, day: str) -> None:
-    """Load one day into the table at ``target``; what the table held for that day is replaced."""
-    of_day = _deliveries(spark, data_dir).where(F.col("pickup_time").startswith(day))
-    rows = courier_days(of_day, read_table(spark, data_dir, "delivery_windows")).where(F.col("day") == F.lit(day).cast("date"))
-    warehouse.replace_partition(rows, target, "day", day)
+def write_courier_daily_load(spark: SparkSession, data_dir: str, target: str, day: str | None) -> None:
+    """Load one day into the table at ``target``; what the table held for that day is replaced.
+
+    The day None stands for the deliveries without a readable pickup time, which have a partition of their own.
+    """
+    deliveries, promised = _deliveries(spark, data_dir), read_table(spark, data_dir, "delivery_windows")
+    if day is None:
+        rows = courier_days(deliveries, promised).where(F.col("day").isNull())
+        warehouse.replace_partition(rows, target, "day", NO_DAY)
+    else:
+        of_day = deliveries.where(F.col("pickup_time").startswith(day))
+        rows = courier_days(of_day, promised).where(F.col("day") == F.lit(day).cast("date"))
+        warehouse.replace_partition(rows, target, "day", day)
 
 
 _CLOCK = "case when regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') then try_cast({0} as timestamp) end"
