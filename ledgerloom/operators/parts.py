@@ -7,7 +7,8 @@ the cost of a load follows the parts it touches, not the size of the table.  Ear
 earlier state.
 
 A commit has a label, such as a day or the number of a micro-batch.  A load whose label is known already does nothing, so
-loads can be repeated.  A table has one writer at a time.  Nothing is deleted: ``unused`` names the folders that
+loads can be repeated.  A load that takes in several such labels at once names them all; only its own has a state.  A table
+has one writer at a time.  Nothing is deleted: ``unused`` names the folders that
 only states before the ``keep`` newest need, for whoever looks after the storage.
 """
 
@@ -81,9 +82,13 @@ class PartTable:
         folders = [f"{self.root}/{state['parts'][p]}" for p in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def loaded(self) -> set[str]:
+        """The labels of all loads, and those that loads took in besides."""
+        state = self.latest() or {"labels": []}
+        return {*state["labels"], *state.get("included", [])}
+
     def done(self, label: str) -> bool:
-        state = self.latest()
-        return state is not None and label in state["labels"]
+        return label in self.loaded()
 
     def write_parts(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to new folders, not yet visible; the folder of each part."""
@@ -97,14 +102,16 @@ class PartTable:
         names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
         return {unquote(n.split("=", 1)[1]): f"{load}/{n}" for n in names if n.startswith(f"{PART}=")}
 
-    def commit(self, written: dict[str, str], replaced: Iterable[str], label: str, schema: StructType, after: dict | None = None) -> dict:
+    def commit(self, written: dict[str, str], replaced: Iterable[str], label: str, schema: StructType, after: dict | None = None,
+               including: Iterable[str] = ()) -> dict:
         """Make ``written`` the content of the parts ``replaced``; those without rows are gone.  Returns the new state.
 
-        ``after`` is the newest state, if the caller knows it.
+        ``after`` is the newest state, if the caller knows it.  ``including`` are further labels that are done with this state.
         """
         state = after or self.latest() or {"parts": {}, "labels": []}
         parts = {p: f for p, f in state["parts"].items() if p not in set(replaced)} | written
-        entry = {"label": label, "labels": [*state["labels"], label], "parts": parts, "schema": schema.jsonValue()}
+        entry = {"label": label, "labels": [*state["labels"], label], "included": [*state.get("included", []), *including],
+                 "parts": parts, "schema": schema.jsonValue()}
         number = len(state["labels"])
         fs, draft = file_system(self.spark, f"{self.root}/commits/_{uuid.uuid4().hex}")
         stream = fs.create(draft, False)

@@ -12,9 +12,9 @@ Two forms share the same rules:
   the batch is left-joined to the current versions of its own keys and
   classified into insert, close-and-open, same-day replace and unchanged;
   versions of keys outside the batch pass through untouched.
-* ``apply_batches`` adds all batches of one day at once: it replays them on top
+* ``apply_batches`` adds many batches at once: it replays them on top
   of the current versions of their keys, so the dimension is read equally often
-  for one batch and for many.
+  for one batch and for many.  ``count_batches`` says what each of them changes.
 
 Tracked values compare null-safely; text columns can treat null as ``''``.
 Validity is by day (a closed version ends the day before the change, the open
@@ -156,22 +156,41 @@ def apply_batch(dim: DataFrame | None, batch: DataFrame, key: str, start_value,
     return new_dim, stats
 
 
+def _on_current(dim: DataFrame, batches: DataFrame, key: str, batch_order: Sequence[str], start_value, cols: Sequence[str],
+                validity: Validity) -> DataFrame:
+    """The batch rows that are not older than their key's current version, and those current versions as rows without a batch."""
+    cur = dim.where("is_current")
+    later = cur.select(F.col(key).alias("_key"), F.col(validity.start).alias("_later"))
+    new = batches.withColumn("_start", F.lit(start_value)).join(
+        later, (F.col(key) == F.col("_key")) & (F.col("_later") > F.col("_start")), "left_anti")
+    # without a batch of its own, the current version sorts before the new rows of its key
+    before = cur.join(new.select(key).distinct(), key, "left_semi").select(
+        *cols, validity.start, *[F.lit(None).cast(batches.schema[c].dataType).alias(c) for c in batch_order])
+    return before.unionByName(new.select(*cols, F.col("_start").alias(validity.start), *batch_order))
+
+
 def apply_batches(dim: DataFrame, batches: DataFrame, key: str, batch_order: Sequence[str], start_value, tracked: Sequence[str],
                   carried: Sequence[str], validity: Validity = Validity(), null_as_empty: bool = True) -> DataFrame:
-    """The dimension after applying ``batches`` (one row per key and batch) in order, all from ``start_value``.
+    """The dimension after applying ``batches`` (one row per key and batch) in order.
 
+    ``start_value`` is the start of their versions: one for all, or a column of ``batches`` that rises with their order.
     Gives what ``apply_batch`` gives batch by batch.
     """
-    start_lit = F.lit(start_value)
     cols = [key, *tracked, *[c for c in carried if c not in tracked]]
     out_cols = [*cols, validity.start, validity.end, "is_current"]
-    cur = dim.where("is_current")
-    new = batches.join(cur.where(F.col(validity.start) > start_lit).select(key), key, "left_anti")
-    keys = new.select(key).distinct()
-    # without a batch of its own, the current version sorts before the new rows of its key
-    before = cur.join(keys, key, "left_semi").select(
-        *cols, validity.start, *[F.lit(None).cast(batches.schema[c].dataType).alias(c) for c in batch_order])
-    rows = before.unionByName(new.select(*cols, start_lit.alias(validity.start), *batch_order))
+    rows = _on_current(dim, batches, key, batch_order, start_value, cols, validity)
     versions = replay(rows, key, batch_order, F.col(validity.start), tracked, validity, null_as_empty, replace_same_start=True)
     return (dim.where(~F.col("is_current")).select(*out_cols)
-            .unionByName(cur.join(keys, key, "left_anti").select(*out_cols)).unionByName(versions.select(*out_cols)))
+            .unionByName(dim.where("is_current").join(rows.select(key).distinct(), key, "left_anti").select(*out_cols))
+            .unionByName(versions.select(*out_cols)))
+
+
+def count_batches(dim: DataFrame, batches: DataFrame, key: str, batch_order: Sequence[str], start_value, tracked: Sequence[str],
+                  validity: Validity = Validity(), null_as_empty: bool = True) -> DataFrame:
+    """Per batch its ``rows`` and how many of them ``apply_batches`` takes as ``inserted`` and as ``updated``."""
+    rows = _on_current(dim, batches, key, batch_order, start_value, [key, *tracked], validity)
+    actions = classify_batches(rows, key, batch_order, tracked, null_as_empty).groupBy(*batch_order).agg(
+        *[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "updated")])
+    none = F.lit(0).cast("bigint")
+    return batches.groupBy(*batch_order).agg(F.count("*").alias("rows")).join(actions, list(batch_order), "left").select(
+        *batch_order, "rows", *[F.coalesce(a, none).alias(a) for a in ("inserted", "updated")])

@@ -114,7 +114,7 @@ def join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_reload(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the landed customer batches one by one through a staging table; returns the load log."""
+    """Load the landed customer batches in the order of their time through a staging table; returns the load log."""
     import time
     from ledgerloom.plans.landing import load_customer_batches
     from ledgerloom.session import checkpoint_root

@@ -152,3 +152,35 @@ def test_batches_of_a_day_together_equal_one_by_one(spark):
         dim, _ = scd2.apply_batch(dim, batches.where(F.col("no") == no), "k", day, ["name", "price"], ["note"])
         dim = spark.createDataFrame(dim.collect(), dim.schema)
     assert canon(together.select(*dim.columns).collect()) == canon(dim.collect())
+
+
+def test_many_landed_batches_are_one_load_with_the_result_of_single_ones(spark, tmp_path):
+    # made-up customers: cities change and change back, one batch arrives after later ones were loaded
+    from ledgerloom.plans import landing
+    r = random.Random(8)
+    start = dt.datetime(2024, 1, 1)
+    lines = []
+    for no in range(12):
+        rows = [f"{k},Ann,{k},a@x.example,1,,,,,,{r.choice(['Oslo', 'Rome', ''])},NO" for k in range(20) if r.random() < 0.5]
+        lines += [(f"landing/customers/c{no:02d}.csv", start + dt.timedelta(hours=no), "utf-8", n, line)
+                  for n, line in enumerate(["header", *rows, "bad,line"], 1)]
+    schema = "file_name string, file_modified timestamp_ntz, encoding string, line_no int, line string"
+    root = str(tmp_path)
+    arrived = {"first": [line for line in lines if line[0][-6:-4] not in ("03", "11")], "second": lines}
+    for name, landed in arrived.items():
+        spark.createDataFrame(landed, schema).write.parquet(f"{root}/{name}/file_lines.parquet")
+        landing.load_customer_batches(spark, f"{root}/{name}", f"{root}/staging", f"{root}/dim", f"{root}/log")
+    table = landing.customer_batches_table(spark, f"{root}/dim")
+    assert table.commits() == 2 and len(table.loaded()) == 12
+
+    batches = landing.customer_csv_batches(spark.createDataFrame(lines, schema))
+    dim, want = None, {}
+    for no in [n for n in range(12) if n not in (3, 11)] + [3, 11]:
+        at = start + dt.timedelta(hours=no)
+        dim, counts = scd2.apply_batch(dim, batches.where(F.col("file_modified") == F.lit(at)), "customer_id", at, landing.SCD_TRACKED, [],
+                                       scd2.Validity("valid_from", "valid_to", by_day=False), null_as_empty=False)
+        dim, c = spark.createDataFrame(dim.collect(), dim.schema), counts.first()
+        want[at] = (c["inserted"] + c["updated"] + c["unchanged"], c["inserted"], c["updated"])
+    log = spark.read.parquet(f"{root}/log").collect()
+    assert len(log) == 12 and {e["batch_time"]: (e["rows"], e["inserted"], e["updated"]) for e in log} == want
+    assert canon(table.read().select(*dim.columns).collect()) == canon(dim.collect())
