@@ -15,7 +15,6 @@ Null and empty texts consist of the closing id alone.
 from __future__ import annotations
 
 import base64
-import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,48 +26,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOWS = (2048, 1024, 512, 256)
-#: Unicode white space; a token never continues from another character into it.
-BLANK = " \t\n\r\x0b\x0c\x85\xa0  -     　"
-CUT = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-CACHED_CUTS = 200_000
 BLOCK_TOKENS = 3_000_000
 STEP_WINDOWS = 16
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "window long, step_group long")
 
 
-class CutIds(dict):
-    """Ids of cuts seen before as little-endian 32-bit integers."""
-
-    def __init__(self, ranks_file: str):
-        import tiktoken
-
-        super().__init__()
-        lines = Path(ranks_file).read_bytes().splitlines()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-    def __missing__(self, cut: str) -> bytes:
-        import numpy as np
-
-        special = {END_OF_TEXT} if END_OF_TEXT in cut else set()
-        ids = np.array(self.encoding.encode(cut, allowed_special=special, disallowed_special=()), dtype="<u4").tobytes()
-        if len(cut) < 64:
-            if len(self) >= CACHED_CUTS:
-                self.clear()
-            self[cut] = ids
-        return ids
-
-
 @lru_cache(maxsize=2)
-def cut_ids(ranks_file: str) -> CutIds:
-    return CutIds(ranks_file)
+def encoding(ranks_file: str):
+    """The tokenizer of a vocabulary given as ranks."""
+    import tiktoken
+
+    lines = Path(ranks_file).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def encode(text: str | None, ids: CutIds) -> bytes:
-    return b"".join(map(ids.__getitem__, CUT.findall(text))) if text else b""
+def encode(text: str | None, tokenizer) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return tokenizer.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes() if text else b""
 
 
 def pack_block(lengths: list[int], windows: tuple[int, ...] = WINDOWS) -> list[tuple[int, list[tuple[int, int, int]]]]:
@@ -141,13 +119,13 @@ def pack(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str
         return out, first + len(sequences)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = cut_ids(ranks_file)
+        tokenizer = encoding(ranks_file)
         first = TaskContext.get().partitionId() << 33
         names, tokens, held = [], [], 0
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 names.append(name)
-                tokens.append(encode(text.as_py(), ids) + closing)
+                tokens.append(encode(text.as_py(), tokenizer) + closing)
                 held += len(tokens[-1]) // 4
                 if held >= BLOCK_TOKENS:
                     out, first = packed_rows(names, tokens, first)

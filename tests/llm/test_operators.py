@@ -388,3 +388,15 @@ def test_rows_without_an_id_repeat_all_others(spark):
 def test_digest_of_kept_bytes_is_stable(odd_docs):
     digest = lambda: {r["doc_id"]: hashlib.sha256(r["kept"]).hexdigest() for r in repeats.remove_repeats(odd_docs.repartition(7)).collect()}
     assert digest() == digest()
+
+
+def test_rare_words_are_tokenised_in_a_third_of_the_librarys_time():
+    from tokenizers import Tokenizer
+    r = random.Random(9)
+    text = " ".join("".join(r.choices("aeioulnrst", k=9)) for _ in range(150_000))
+    library, tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), packing.encoding(vocabulary("byte_bpe_50k.tiktoken"))
+    began = time.process_time()
+    ids = packing.encode(text, tokenizer)
+    took = time.process_time() - began
+    want = library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == want and 3 * took < time.process_time() - began - took
