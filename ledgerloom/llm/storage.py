@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import checkpoint_root
 
-#: Small row groups let tables of large binary values be read in small portions.
-ROW_GROUP_BYTES = 16 << 20
+#: Small row groups and pages let tables of large binary values be written and read in small portions.  Sizes must be
+#: looked at from the first row on: Parquet's writer otherwise keeps a hundred rows, whatever their size, in one page.
+SMALL_PORTIONS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 #: Where tables are stored; None stands for the shared folder itself.
 FOLDER: ContextVar[str | None] = ContextVar("folder", default=None)
 
@@ -26,7 +27,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps neither repeat it nor depend on lost executors."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    df.write.options(**SMALL_PORTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -400,3 +400,18 @@ def test_rare_words_are_tokenised_in_a_third_of_the_librarys_time():
     took = time.process_time() - began
     want = library.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(ids, "<u4").tolist() == want and 3 * took < time.process_time() - began - took
+
+
+def test_tables_of_large_values_are_stored_in_small_portions(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    def large(batches):
+        for batch in batches:
+            for _ in range(batch.num_rows):
+                yield pa.RecordBatch.from_arrays([pa.array([os.urandom(2 << 20)])], ["value"])
+
+    df = stored(spark.range(0, 24, 1, 1).mapInArrow(large, "value binary"), "large")
+    file = pq.ParquetFile(df.inputFiles()[0].removeprefix("file:").replace("///", "/"))
+    groups = [file.metadata.row_group(k).total_byte_size for k in range(file.metadata.num_row_groups)]
+    assert df.count() == 24 and max(groups) < 20 << 20
